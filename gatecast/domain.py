@@ -1,5 +1,7 @@
 """Codes, keys and market rules shared by all jobs."""
 
+from dataclasses import dataclass
+
 # Meter types (id_mt) of time-series documents and series definitions.
 TELEMETRY_POWER = 1
 METERED_ENERGY = 2
@@ -35,15 +37,7 @@ GATES = (DAY_AHEAD, *INTRADAY_GATE_HOURS)
 # and the forecast column that is traded on them.
 MARKET_GATES = {"at": (), "i2": ("i12",), "i3": ("i8", "i16"), "i4": ("i6", "i12", "i18")}
 MARKET_FORECASTS = {"at": "v_at", "i2": "v_iint2", "i3": "v_iint3", "i4": "v_iint4"}
-
-# Scored variants: the suffix of their error columns, and the forecast behind them.
-VARIANT_FORECASTS = {
-    "baf": "v_baf",
-    "da": "forecast_at",
-    "i2": "forecast_i2",
-    "i3": "forecast_i3",
-    "i4": "forecast_i4",
-}
+FORECAST_VALUES = (*MARKET_FORECASTS.values(), "v_baf")
 
 GROUP_HOUR = ("id_fg", "ts_h")
 POINT_HOUR = ("id_mp", "ts_h")
@@ -52,3 +46,39 @@ GROUP_PROVIDER = ("id_fg", "id_pr")
 FEED = ("id_fg", "id_pr", "id_ft")
 FORECAST_KEY = ("id_fg", "ts_h", "id_pr", "id_ft")
 DOCUMENT_KEY = ("id_fg", "id_mp", "id_mt", "ts")
+
+
+@dataclass(frozen=True)
+class Variant:
+    """A scored forecast. Its `name` is the suffix of its error columns."""
+
+    name: str
+    forecast: str
+    availability: str | None = None
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.forecast, self.availability) if self.availability else (self.forecast,)
+
+
+# The best available forecast is scored as delivered, the others as they could be traded.
+VARIANTS = (
+    Variant("baf", "v_baf"),
+    Variant("da", "forecast_at", "availability_at"),
+    Variant("i2", "forecast_i2", "availability_i2"),
+    Variant("i3", "forecast_i3", "availability_i3"),
+    Variant("i4", "forecast_i4", "availability_i4"),
+)
+
+
+@dataclass(frozen=True)
+class Clocks:
+    """Two timing quirks that published results carry. They are on unless switched off."""
+
+    hour_at_slot_end: bool = True
+    """An availability hour is named after the end of its first slot: hourly data is one ahead."""
+    slot_per_hour: bool = True
+    """Each further slot of a metered hour counts a whole hour later."""
+
+
+TRUE_CLOCKS = Clocks(hour_at_slot_end=False, slot_per_hour=False)

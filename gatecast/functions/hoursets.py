@@ -1,0 +1,65 @@
+"""Sets of the hours of one day, held as the 24 low bits of an integer.
+
+A row with a set stands for up to 24 hourly rows, so range joins and point-in-time lookups can
+shuffle days instead of hours. Such a row has a column `origin`, the instant of its hour 0. That
+is midnight UTC, except in series whose hours do not begin on the full hour.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatecast.functions.instants import HOUR, shift
+
+HOURS_PER_DAY = 24
+
+
+def day_origin(instant: str) -> Column:
+    """The `origin` of the day that has the given instant among its hours."""
+    micros = f"unix_micros({instant})"
+    return F.expr(
+        f"timestamp_micros({micros} - pmod({micros}, {HOURS_PER_DAY * HOUR}) + pmod({micros}, {HOUR}))"
+    )
+
+
+def hours_between(start: str, end: str, bounds: str = "[]") -> Column:
+    """The day's hours from one instant to another; none if a bound is null.
+
+    `bounds` is written as in mathematics: "[)" includes the start but not the end.
+    """
+    too_early = _hours_before(start, inclusive=bounds[0] == "(")
+    early_enough = _hours_before(end, inclusive=bounds[1] == "]")
+    return F.expr(f"coalesce({early_enough} & ~{too_early}, 0)")
+
+
+def collect_hours() -> Column:
+    """Aggregate: the set of the rows' `hour_of_day`."""
+    return F.expr("bit_or(shiftleft(1, hour_of_day))")
+
+
+def hourly_list(aggregate: Callable[[Column], Column], value: str) -> Column:
+    """Aggregate: a list of 24 figures, each over the rows with that `hour_of_day`."""
+    return F.array(
+        *(aggregate(F.expr(f"if(hour_of_day = {hour}, {value}, NULL)")) for hour in range(HOURS_PER_DAY))
+    )
+
+
+def each_hour(days: DataFrame, hours: str = "hours") -> DataFrame:
+    """One copy of each row for every hour in its set, with `hour_of_day` and `ts_h`."""
+    return (
+        days.selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour_of_day")
+        .where(has_hour(hours))
+        .withColumn("ts_h", shift("origin", F.col("hour_of_day"), HOUR))
+    )
+
+
+def has_hour(hours: str) -> Column:
+    """Whether the row's `hour_of_day` is in a set."""
+    return F.expr(f"getbit({hours}, hour_of_day) = 1")
+
+
+def _hours_before(instant: str, inclusive: bool) -> str:
+    elapsed = f"unix_micros({instant}) - unix_micros(origin) + {int(inclusive)}"
+    count = f"int(least(greatest(ceil(({elapsed}) / {HOUR}), 0), {HOURS_PER_DAY}))"
+    return f"if({instant} IS NULL, NULL, shiftleft(1, {count}) - 1)"

@@ -1,12 +1,9 @@
 """Null tests over several columns."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed down to the source."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

@@ -14,7 +14,7 @@ from gatecast.functions.instants import day_number
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
-# The most bins that `overlap_join` files one interval under.
+# The most bins that `day_join` files one interval under.
 _MAX_BINS = 16
 
 
@@ -36,47 +36,27 @@ def lookup(
     return facts.join(details.hint("merge"), list(key), how)
 
 
-def overlap_join(
-    spans: DataFrame,
-    intervals: DataFrame,
-    key: Sequence[str],
-    span: tuple[str, str],
-    interval: tuple[str, str],
+def day_join(
+    rows: DataFrame, intervals: DataFrame, key: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:
-    """Pair short spans, such as documents, with the intervals of their key that they overlap.
-
-    `span` and `interval` name the first and last instant of a row, both included. Rows with a
-    null or reversed pair of bounds match nothing.
+    """Pair each row with the intervals of its key that reach into the UTC day of its instant.
 
     The join runs on key and day, so a long history is not compared with itself and a busy key is
     spread out. An interval too long to list under each of its days, such as an open-ended one,
-    is listed under each day of a repeating cycle instead; a span looks in both places.
+    is listed under each day of a repeating cycle instead; a row looks in both places.
     """
-    (span_start, span_end), (start, end) = span, interval
-    day = F.col("_day")
-    places = F.array(
-        F.struct(F.lit(False).alias("_cyclic"), day.alias("_bin")),
-        F.struct(F.lit(True).alias("_cyclic"), F.pmod(day, F.lit(_MAX_BINS)).alias("_bin")),
-    )
-    binned_spans = (
-        spans.where(F.col(span_start) <= F.col(span_end))
-        .withColumn("_day", F.explode(F.sequence(day_number(span_start), day_number(span_end))))
-        .select("*", F.inline(places))
+    binned_rows = rows.withColumn("_day", day_number(at)).selectExpr(
+        "*", f"stack(2, false, _day, true, pmod(_day, {_MAX_BINS})) AS (_cyclic, _bin)"
     )
-
-    first_day, last_day = day_number(start), day_number(end)
-    cycle = F.sequence(F.lit(0), F.lit(_MAX_BINS - 1))
-    bins = F.when(F.col("_cyclic"), cycle).otherwise(F.sequence(first_day, last_day))
+    bins = f"if(_cyclic, sequence(0, {_MAX_BINS - 1}), sequence(_first_day, _last_day))"
     binned_intervals = (
-        intervals.where(F.col(start) <= F.col(end))
-        .withColumn("_cyclic", last_day - first_day >= _MAX_BINS)
-        .withColumn("_bin", F.explode(bins))
+        intervals.withColumns({"_first_day": day_number(start), "_last_day": day_number(end)})
+        .where("_first_day <= _last_day")
+        .withColumn("_cyclic", F.expr(f"_last_day - _first_day >= {_MAX_BINS}"))
+        .withColumn("_bin", F.explode(F.expr(bins)))
     )
-
-    # A pair meets once per day of the span; it is kept on the day its overlap begins.
-    overlap_start = F.greatest(span_start, start)
     return (
-        binned_spans.join(binned_intervals.hint("merge"), [*key, "_cyclic", "_bin"])
-        .where((overlap_start <= F.least(span_end, end)) & (day == day_number(overlap_start)))
-        .drop("_day", "_cyclic", "_bin")
+        binned_rows.join(binned_intervals.hint("merge"), [*key, "_cyclic", "_bin"])
+        .where("_day BETWEEN _first_day AND _last_day")
+        .drop("_day", "_first_day", "_last_day", "_cyclic", "_bin")
     )

@@ -1,61 +1,62 @@
-"""The availability that was known when each market gate closed.
-
-All closures travel side by side as struct columns named after them, so the point-in-time lookup
-runs once for all of them and the gates never have to be joined to each other.
-"""
+"""Availability curves per market, composed from what each of its gates knew."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import (
-    DAY_AHEAD,
-    GATES,
-    GROUP_HOUR,
-    GROUP_POINT_HOUR,
-    INTRADAY_GATE_HOURS,
-    MARKET_GATES,
-)
-from gatecast.functions.instants import HOUR, MILLISECOND, seconds_between
+from gatecast.domain import DAY_AHEAD, GATES, GROUP_HOUR, INTRADAY_GATE_HOURS, MARKET_GATES, Clocks
 from gatecast.operators.joins import side_by_side
-from gatecast.plans.outages import envelopes, pair_with_schedules, spoken_hours
+from gatecast.plans.gates import known_by_group
+from gatecast.plans.outages import envelopes
 from gatecast.plans.series import actual_availability
-from gatecast.plans.spine import CLOSURES, Closure, closures_of, schedules
+from gatecast.plans.spine import reported_days
 from gatecast.sources.tables import Tables
 
 
-def last_announcements(
-    documents: DataFrame, enveloped: DataFrame, closures: Sequence[Closure] = CLOSURES
+def known_at_gates(
+    tables: Tables, gates: Sequence[str] = GATES, clocks: Clocks = Clocks()
 ) -> DataFrame:
-    """Per point and hour, the last event filed by each closure; null where there is none.
+    """`known_by_group` over the stored documents and events."""
+    enveloped = envelopes(tables.outage_events, tables.series_definitions)
+    return known_by_group(reported_days(tables.planned_series, clocks), enveloped, gates)
+
+
+def day_ahead_availability(tables: Tables) -> DataFrame:
+    """The lowest availability `av_da` known a day ahead, per group and hour; may be null."""
+    lowest = F.array_min(f"{DAY_AHEAD}.availability")
+    return known_at_gates(tables, [DAY_AHEAD]).select(*GROUP_HOUR, lowest.alias("av_da"))
+
+
+def gates_abreast(known: DataFrame, actual: DataFrame) -> DataFrame:
+    """A column `av_<gate>` for each gate and the actual `v_av`, for hours known a day ahead.
 
-    Filing times count in whole seconds. Ties go to the lowest outage start, outage end,
-    availability, event and document, nulls last.
+    Where gates have two serving closures, there is a row for each combination of them.
     """
-    same_schedule = [column for column in documents.columns if column != "doc_id"]
-    first_copies = documents.groupBy(*same_schedule).agg(F.min("doc_id").alias("doc_id"))
-    leads = {c.name: seconds_between("modified", c.instant()) for c in closures}
-    pairs = pair_with_schedules(first_copies, enveloped).withColumns(leads)
-
-    tie_break = [
-        part
-        for column in ("start_validity", "end_validity", "pct")
-        for part in (F.isnull(column).alias(f"lacks_{column}"), F.col(column))
-    ]
-    details = [F.col(name) for name in ("event_id", "doc_id", "clock_hour", "offset_ms")]
-
-    def last_filed(lead: Column) -> Column:
-        return F.min(F.when(lead >= 0, F.struct(lead.alias("lead_s"), *tie_break, *details)))
-
-    return (
-        spoken_hours(pairs)
-        .groupBy(*GROUP_POINT_HOUR)
-        .agg(*(last_filed(F.col(name)).alias(name) for name in leads))
+    rows = side_by_side([known, actual], GROUP_HOUR, "left").selectExpr(
+        "*", f"inline({DAY_AHEAD}) AS (closure_no, av_{DAY_AHEAD}, local_hour)"
     )
+    for gate in INTRADAY_GATE_HOURS:
+        rows = rows.selectExpr("*", f"explode_outer({gate}.availability) AS av_{gate}")
+    return rows.select(*GROUP_HOUR, "local_hour", *(f"av_{gate}" for gate in GATES), "v_av")
 
 
-def known_by_point(tables: Tables, closures: Sequence[Closure] = CLOSURES) -> DataFrame:
-    """`last_announcements` over the stored documents and events."""
-    enveloped = envelopes(tables.outage_events, tables.series_definitions)
-    return last_announcements(schedules(tables.planned_series), enveloped, closures)
+def market_curves(abreast: DataFrame) -> DataFrame:
+    """For each market, `availability_<market>`: that of its last gate before the local hour."""
+    curves = (_curve(gates).alias(f"availability_{name}") for name, gates in MARKET_GATES.items())
+    return abreast.select(*GROUP_HOUR, "v_av", *curves)
+
+
+def market_availability(tables: Tables, clocks: Clocks = Clocks()) -> DataFrame:
+    """`market_curves` over the stored documents and events."""
+    known = known_at_gates(tables, clocks=clocks)
+    return market_curves(gates_abreast(known, actual_availability(tables.planned_series)))
+
+
+def _curve(gates: Sequence[str]) -> Column:
+    """Hours before the first intraday gate, or on the next local day, are traded a day ahead."""
+    curve = F.col(f"av_{DAY_AHEAD}")
+    for gate in gates:
+        is_open = F.expr(f"local_hour >= {INTRADAY_GATE_HOURS[gate]} AND local_hour < 24")
+        curve = F.when(is_open, F.col(f"av_{gate}")).otherwise(curve)
+    return curve

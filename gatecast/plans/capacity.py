@@ -4,39 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import GROUP_HOUR, GROUP_POINT_HOUR, INSTALLED_CAPACITY
-from gatecast.functions.instants import HOUR, shift
+from gatecast.functions.hoursets import (
+    collect_hours,
+    day_origin,
+    each_hour,
+    hourly_list,
+    hours_between,
+)
+from gatecast.functions.instants import utc_hour
 from gatecast.functions.nulls import present
 from gatecast.operators.documents import of_points, unnest_hours
-from gatecast.operators.joins import overlap_join
+from gatecast.operators.joins import day_join
 from gatecast.plans.points import validity_steps
 from gatecast.sources.tables import Tables
 
 
 def point_capacity(raw: DataFrame) -> DataFrame:
     """A point's greatest capacity slot in each hour that has slots; null if all are null."""
-    hours = _hourly_peaks(_capacity_documents(raw))
-    return hours.groupBy(*GROUP_POINT_HOUR).agg(F.max("peak").alias("capacity"))
+    return _hourly_peaks(raw).groupBy(*GROUP_POINT_HOUR).agg(F.max("peak").alias("capacity"))
 
 
 def valid_capacity(raw: DataFrame, details: DataFrame) -> DataFrame:
     """A group's capacity per hour, counting a point once for each period that is valid then.
 
-    Periods are first reduced to disjoint steps with a count, and matched with whole documents,
-    so each hour meets one step however many periods overlap.
+    Periods are first reduced to disjoint steps with a count, so each hour meets one step however
+    many periods overlap. Points are shuffled as days, and become hours only to be summed.
     """
-    documents = _capacity_documents(raw).withColumn(
-        "last_hour", shift("ts", F.size("vals.v") - 1, HOUR)
+    days = (
+        _hourly_peaks(raw)
+        .withColumns({"origin": day_origin("ts_h"), "hour_of_day": utc_hour("ts_h")})
+        .groupBy("id_fg", "id_mp", "origin")
+        .agg(collect_hours().alias("hours"), hourly_list(F.max, "peak").alias("peaks"))
     )
-    steps = validity_steps(details).where(F.col("cover") > 0)
-    matched = overlap_join(documents, steps, ["id_mp"], ("ts", "last_hour"), ("at", "until"))
-    return (
-        _hourly_peaks(matched)
-        .where((F.col("ts_h") >= F.col("at")) & (F.col("ts_h") < F.col("until")))
-        .groupBy(*GROUP_POINT_HOUR)
-        .agg(F.max(F.col("peak") * F.col("cover")).alias("capacity"))
-        .groupBy(*GROUP_HOUR)
-        .agg(F.sum("capacity").alias("capacity"))
+    steps = validity_steps(details).where("cover > 0")
+    valid = day_join(days, steps, ["id_mp"], "origin", "at", "until").withColumn(
+        "hours", F.col("hours").bitwiseAND(hours_between("at", "until", "[)"))
     )
+    capacity = F.expr("sum(peaks[hour_of_day] * cover) AS capacity")
+    return each_hour(valid).groupBy(*GROUP_HOUR).agg(capacity)
 
 
 def group_capacity(tables: Tables) -> DataFrame:
@@ -44,10 +49,7 @@ def group_capacity(tables: Tables) -> DataFrame:
     return valid_capacity(tables.raw_series, tables.meter_point_details)
 
 
-def _capacity_documents(raw: DataFrame) -> DataFrame:
-    return of_points(raw, INSTALLED_CAPACITY).where(present("id_fg", "ts", "gr"))
-
-
-def _hourly_peaks(documents: DataFrame) -> DataFrame:
-    hours = unnest_hours(documents).where(F.size("slots") > 0)
+def _hourly_peaks(raw: DataFrame) -> DataFrame:
+    documents = of_points(raw, INSTALLED_CAPACITY).where(present("id_fg", "ts", "gr"))
+    hours = unnest_hours(documents).where("size(slots) > 0")
     return hours.withColumn("peak", F.array_max("slots.v"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import GROUP_HOUR, POINT_HOUR
+from gatecast.domain import GROUP_HOUR, POINT_HOUR, Clocks
 from gatecast.functions.nulls import present
 from gatecast.operators.documents import of_points, unnest_readings
 from gatecast.plans.points import active_points
@@ -31,7 +31,7 @@ def point_hours(stamped_documents: DataFrame) -> DataFrame:
 
 
 def sum_by_group(
-    documents: DataFrame, points: DataFrame, *measures: Column, hours_per_slot: int = 1
+    documents: DataFrame, points: DataFrame, *measures: Column, clocks: Clocks = Clocks()
 ) -> DataFrame:
     """Sum the readings of active points to `v_metered`, with any further aggregates of them.
 
@@ -39,10 +39,10 @@ def sum_by_group(
     """
     usable = of_points(documents).where(present("id_fg", "ts"))
     counted = usable.join(active_points(points).select("id_mp"), "id_mp", "left_semi")
-    readings = unnest_readings(counted, hours_per_slot)
+    readings = unnest_readings(counted, hours_per_slot=1 if clocks.slot_per_hour else 0)
     return readings.groupBy(*GROUP_HOUR).agg(F.sum("v").alias("v_metered"), *measures)
 
 
-def group_production(tables: Tables, *measures: Column) -> DataFrame:
+def group_production(tables: Tables, *measures: Column, clocks: Clocks = Clocks()) -> DataFrame:
     """`sum_by_group` over all stored meter documents."""
-    return sum_by_group(tables.metered_series, tables.meter_points, *measures)
+    return sum_by_group(tables.metered_series, tables.meter_points, *measures, clocks=clocks)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import OUTAGE_EVENTS
-from gatecast.operators.joins import lookup, overlap_join
-from gatecast.plans.spine import with_hours
+from gatecast.functions.hoursets import each_hour, has_hour, hours_between
+from gatecast.operators.joins import day_join, lookup
 
 PLAN_KEY = ("id_series", "start_reference", "end_reference")
 
@@ -44,42 +44,31 @@ def envelopes(events: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def pair_with_schedules(schedules: DataFrame, enveloped: DataFrame) -> DataFrame:
-    """Pair each schedule with the events of its point that may speak about one of its hours."""
-    reaching = enveloped.withColumns(
-        {
-            "reach_start": F.least("start_reference", "start_validity", "max_end"),
-            "reach_end": F.greatest("min_start", "end_validity", "end_reference"),
-        }
-    )
-    return overlap_join(
-        schedules, reaching, ["id_mp"], ("day_start", "last_hour"), ("reach_start", "reach_end")
-    )
-
+def spoken_hours(days: DataFrame, enveloped: DataFrame) -> DataFrame:
+    """Pair reported days with their point's events, and narrow `hours` to what each speaks about.
 
-def spoken_hours(pairs: DataFrame) -> DataFrame:
-    """Unnest schedule and event pairs to the hours that the event speaks about."""
-    hour = F.col("ts_h")
-    tests = {
-        "is_before": (hour >= F.col("start_reference")) & (hour < F.col("min_start")),
-        "is_inside": hour.between(F.col("start_validity"), F.col("end_validity")),
-        "is_after": (hour > F.col("max_end")) & (hour <= F.col("end_reference")),
+    The sets `before`, `inside` and `after` tell why. The narrowed set may be empty.
+    """
+    reaching = enveloped.selectExpr(
+        "*",
+        "least(start_reference, start_validity, max_end) AS reach_start",
+        "greatest(min_start, end_validity, end_reference) AS reach_end",
+    )
+    parts = {
+        "before": hours_between("start_reference", "min_start", "[)"),
+        "inside": hours_between("start_validity", "end_validity", "[]"),
+        "after": hours_between("max_end", "end_reference", "(]"),
     }
-    flags = {name: F.coalesce(test, F.lit(False)) for name, test in tests.items()}
-    return with_hours(pairs).withColumns(flags).where("is_before OR is_inside OR is_after")
+    return (
+        day_join(days, reaching, ["id_mp"], "origin", "reach_start", "reach_end")
+        .withColumns(parts)
+        .withColumn("hours", F.expr("hours & (before | inside | after)"))
+    )
 
 
-def candidates(schedules: DataFrame, enveloped: DataFrame) -> DataFrame:
+def candidates(days: DataFrame, enveloped: DataFrame) -> DataFrame:
     """One row per document hour and event that speaks about it."""
-    return spoken_hours(pair_with_schedules(schedules, enveloped)).select(
-        "doc_id",
-        "ts_h",
-        "event_id",
-        "id_fg",
-        "id_mp",
-        "is_before",
-        "is_inside",
-        "is_after",
-        "pct",
-        "modified",
+    reasons = (has_hour(part).alias(f"is_{part}") for part in ("before", "inside", "after"))
+    return each_hour(spoken_hours(days, enveloped)).select(
+        "doc_id", "ts_h", "event_id", "id_fg", "id_mp", *reasons, "pct", "modified"
     )

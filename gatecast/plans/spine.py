@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import AVAILABILITY, DAY_AHEAD, GATES, INTRADAY_GATE_HOURS
-from gatecast.functions.instants import HOUR, MILLISECOND, MINUTE, shift, utc_hour
+from gatecast.domain import AVAILABILITY, DAY_AHEAD, GATES, INTRADAY_GATE_HOURS, Clocks
+from gatecast.functions.hoursets import day_origin, each_hour, hours_between
+from gatecast.functions.instants import DAY, HOUR, MILLISECOND, MINUTE, shift, utc_hour
 from gatecast.functions.nulls import present
 from gatecast.operators.documents import of_points
 
@@ -31,17 +32,15 @@ class Closure:
         return f"{self.gate}_{self.number}"
 
     def instant(self) -> Column:
-        """When it closes, for a row of `schedules`."""
+        """When it closes, for a row of `reported_days`."""
         if self.gate == DAY_AHEAD:
-            hours, millis = -24, F.col("lat_fg") - F.col("offset_ms")
+            local_time = f"lat_fg * {MILLISECOND} - {DAY}"
         else:
-            hours, millis = INTRADAY_GATE_HOURS[self.gate], -F.col("offset_ms")
-        hours += 24 * (self.number - 1)
-        return shift("day_start", millis + hours * HOUR // MILLISECOND, MILLISECOND)
-
-    def serves(self, local_hour: Column) -> Column:
-        """Whether a local hour lies in the market day that it closes."""
-        return local_hour.between(*SERVED_HOURS[self.number])
+            local_time = INTRADAY_GATE_HOURS[self.gate] * HOUR
+        local_midnight = f"unix_micros(day_start) - offset_ms * {MILLISECOND}"
+        return F.expr(
+            f"timestamp_micros({local_midnight} + {(self.number - 1) * DAY} + {local_time})"
+        )
 
 
 def closures_of(*gates: str) -> tuple[Closure, ...]:
@@ -49,49 +48,44 @@ def closures_of(*gates: str) -> tuple[Closure, ...]:
     return tuple(Closure(gate, number) for gate in gates for number in SERVED_HOURS)
 
 
-CLOSURES = closures_of(*GATES)
-
+def reported_days(planned: DataFrame, clocks: Clocks = Clocks()) -> DataFrame:
+    """One row per availability document and UTC day it reaches, with the set of its `hours`.
 
-def schedules(planned: DataFrame, clock_at_slot_end: bool = True) -> DataFrame:
-    """One row per availability document, with all that its hours and closures follow from.
-
-    An hour's clock time is read `clock_minutes` after its start: at the end of its first slot,
-    or at the start itself if `clock_at_slot_end` is off.
+    The row has all that the closures follow from. An hour's clock time is read `clock_minutes`
+    after its start.
     """
-    n_hours = F.size("vals.v")
-    documents = of_points(planned, AVAILABILITY).where(present("id_fg", "ts") & (n_hours > 0))
-    return documents.select(
-        "doc_id",
-        "id_fg",
-        "id_mp",
-        F.col("ts").alias("day_start"),
-        shift("ts", n_hours - 1, HOUR).alias("last_hour"),
-        (F.col("gr") if clock_at_slot_end else F.lit(0)).alias("clock_minutes"),
-        "offset_ms",
-        "lat_fg",
+    documents = of_points(planned, AVAILABILITY).where(present("id_fg", "ts"))
+    origins = F.sequence(
+        F.unix_micros(day_origin("ts")), F.unix_micros(day_origin("last_hour")), F.lit(DAY)
     )
-
-
-def with_hours(rows: DataFrame) -> DataFrame:
-    """One copy of each schedule row for each of its hours, with `ts_h` and `clock_hour`."""
-    micros = F.sequence(F.unix_micros("day_start"), F.unix_micros("last_hour"), F.lit(HOUR))
     return (
-        rows.withColumn("ts_h", F.explode(micros))
-        .withColumn("ts_h", F.timestamp_micros("ts_h"))
-        .withColumn("clock_hour", utc_hour(shift("ts_h", F.col("clock_minutes"), MINUTE)))
+        documents.where("size(vals.v) > 0")
+        .withColumn("last_hour", shift("ts", F.expr("size(vals.v) - 1"), HOUR))
+        .withColumn("origin", F.explode(origins))
+        .withColumn("origin", F.timestamp_micros("origin"))
+        .select(
+            "doc_id",
+            "id_fg",
+            "id_mp",
+            "origin",
+            hours_between("ts", "last_hour").alias("hours"),
+            F.col("ts").alias("day_start"),
+            (F.col("gr") if clocks.hour_at_slot_end else F.lit(0)).alias("clock_minutes"),
+            "offset_ms",
+            "lat_fg",
+        )
     )
 
 
+def clocked_hours(days: DataFrame) -> DataFrame:
+    """One copy of each row for every hour in its set, with `ts_h` and `clock_hour`."""
+    clock_time = shift("ts_h", F.col("clock_minutes"), MINUTE)
+    return each_hour(days).withColumn("clock_hour", utc_hour(clock_time))
+
+
 def hourly_closures(planned: DataFrame) -> DataFrame:
     """Every hour of every availability document with its twelve closing times."""
-    return with_hours(schedules(planned)).select(
-        "doc_id",
-        "ts_h",
-        "id_fg",
-        "id_mp",
-        "clock_hour",
-        "day_start",
-        "offset_ms",
-        "lat_fg",
-        *(closure.instant().alias(closure.name) for closure in CLOSURES),
+    instants = {closure.name: closure.instant() for closure in closures_of(*GATES)}
+    return clocked_hours(reported_days(planned).withColumns(instants)).select(
+        "doc_id", "ts_h", "id_fg", "id_mp", "clock_hour", "day_start", "offset_ms", "lat_fg", *instants
     )
