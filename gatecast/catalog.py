@@ -6,12 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.plans import queries as plans
+from gatecast.quality import queries as quality
+from gatecast.reports import queries as reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans,)
+    for module in (plans, reports, quality)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

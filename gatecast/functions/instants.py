@@ -36,6 +36,11 @@ def day_number(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int")
 
 
+def is_whole_hour(instant: Column | str) -> Column:
+    """Whether the instant is the start of a UTC hour."""
+    return F.unix_micros(instant) == hour_number(instant) * HOUR
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(hour_number(instant), F.lit(24)).cast("int")

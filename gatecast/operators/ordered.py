@@ -6,7 +6,7 @@ what that carries over from the other blocks is joined back.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,6 +58,22 @@ def following(value: str) -> BlockFunction:
     )
 
 
+def preceding(value: str) -> BlockFunction:
+    """The previous row's value; null in the first row."""
+    boxed = F.struct(value)  # Tells a null value from the lack of a row.
+    return BlockFunction(
+        within=lambda window: F.lag(boxed).over(window),
+        summary=lambda order: F.max_by(value, order),
+        carried=lambda summary, window: F.lag(summary).over(window),
+        combine=lambda own, carried: F.when(own.isNull(), carried).otherwise(own[value]),
+    )
+
+
+def rank() -> BlockFunction:
+    """1 plus the number of rows that come strictly earlier. The order need not be unique."""
+    return replace(running_sum(F.lit(1)), within=lambda window: F.rank().over(window))
+
+
 def key_total(value: Column | str) -> BlockFunction:
     """The sum over all rows of the key."""
     return BlockFunction(
@@ -81,6 +97,7 @@ def blocked_window(
     """Add the named window functions over the rows of each key, in ascending `order`.
 
     Key and order must be non-null and together unique. `block` must never fall as `order` rises.
+    The rows are read twice, so materialize them if they are costly or hold rounded sums.
     """
     block_key = [*key, "_block"]
     rows = rows.withColumn("_block", block)

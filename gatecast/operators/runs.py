@@ -1,4 +1,4 @@
-"""Find runs in hourly series.
+"""Find neighbours and runs in hourly series.
 
 The input has at most one row per key and `ts_h`, so the calendar bounds the size of a window.
 Each run is one row with `first_hour`, `last_hour`, `n_hours` and the given aggregates.
@@ -6,12 +6,18 @@ Each run is one row with `first_hour`, `last_hour`, `n_hours` and the given aggr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatecast.functions.instants import HOUR, micros_between
 
 
+def hours_around(key: Sequence[str], first: int, last: int) -> WindowSpec:
+    """The key's rows from `first` to `last` hours after the current one; negative is earlier."""
+    in_time = Window.partitionBy(*key).orderBy(F.unix_micros("ts_h"))
+    return in_time.rangeBetween(first * HOUR, last * HOUR)
+
+
 def consecutive_hours(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """The longest runs in which each row is exactly one hour after the one before."""
     micros = F.unix_micros("ts_h")
