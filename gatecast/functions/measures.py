@@ -9,11 +9,6 @@ def mean_absolute(value: Column | str) -> Column:
     return F.avg(F.abs(value))
 
 
-def mean_square(value: Column) -> Column:
-    """Aggregate: the mean of the squares, ignoring nulls."""
-    return F.avg(value * value)
-
-
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0.0))

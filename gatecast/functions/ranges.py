@@ -1,8 +1,8 @@
 """Instants and time ranges as job parameters."""
 
 import re
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, time
 from typing import Self
 
 from pyspark.sql import Column
@@ -28,10 +28,11 @@ def parse_instant(text: str | None) -> datetime:
 
 @dataclass(frozen=True)
 class TimeRange:
-    """The instants from `start` to `end`, both included. A reversed range is empty."""
+    """The instants from `start` to `end`, both included if `closed`. A reversed range is empty."""
 
     start: datetime
     end: datetime
+    closed: bool = True
 
     def __post_init__(self) -> None:
         if self.start.tzinfo is None or self.end.tzinfo is None:
@@ -57,13 +58,16 @@ class TimeRange:
 
     def whole_seconds(self) -> Self:
         """The range with both bounds cut to whole seconds."""
-        return type(self)(self.start.replace(microsecond=0), self.end.replace(microsecond=0))
+        start, end = (bound.replace(microsecond=0) for bound in (self.start, self.end))
+        return replace(self, start=start, end=end)
 
     def interior(self) -> Self:
         """The range without its two bounds."""
-        tick = timedelta(microseconds=1)
-        return type(self)(self.start + tick, self.end - tick)
+        return replace(self, closed=False)
 
     def contains(self, column: str) -> Column:
         """A filter that Spark can push down to the source."""
-        return F.col(column).between(self.start, self.end)
+        instant = F.col(column)
+        if self.closed:
+            return instant.between(self.start, self.end)
+        return (instant > self.start) & (instant < self.end)

@@ -8,6 +8,7 @@ from gatecast.operators.joins import lookup
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.forecasts import median_forecasts, with_adjusted, with_capped
 from gatecast.plans.metered import group_production
+from gatecast.sources.schemas import figures_by_forecast
 from gatecast.sources.tables import Tables
 
 # The error measures of a forecast, as templates of SQL expressions.
@@ -26,9 +27,7 @@ def _figures() -> list[str]:
     return names
 
 
-SCHEMA = "id_fg bigint, ts_h timestamp, id_pr bigint, id_ft int, " + ", ".join(
-    f"{figure} double" for figure in _figures()
-)
+SCHEMA = figures_by_forecast(_figures())
 
 
 def evaluate(

@@ -18,10 +18,15 @@ from gatecast.functions.nulls import present
 from gatecast.operators.joins import lookup
 from gatecast.operators.ranking import summarize_with_median
 from gatecast.plans.metered import group_production
+from gatecast.sources.schemas import figures_by_forecast
 from gatecast.sources.tables import Tables
 
 AVAILABILITIES = ("v_av", *(f"availability_{market}" for market in MARKET_FORECASTS))
 
+_VOLUMES = tuple(f"forecast_{market}" for market in MARKET_FORECASTS)
+_TRADABLE_FIGURES = ("v_baf", *AVAILABILITIES, "capacity", "grid_limit", *_VOLUMES)
+TRADABLE_SCHEMA = figures_by_forecast(_TRADABLE_FIGURES)
+
 
 def median_forecasts(forecasts: DataFrame) -> DataFrame:
     """The timed forecasts of the two types that are traded."""
@@ -57,10 +62,7 @@ def adjusted_forecasts(forecasts: DataFrame, availability: DataFrame) -> DataFra
 def tradable_forecasts(forecasts: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each median forecast adjusted and capped under the conditions of its group and hour."""
     rows = lookup(median_forecasts(forecasts), conditions, GROUP_HOUR, "left")
-    volumes = (f"forecast_{market}" for market in MARKET_FORECASTS)
-    return with_capped(with_adjusted(rows)).select(
-        *FORECAST_KEY, "v_baf", *AVAILABILITIES, "capacity", "grid_limit", *volumes
-    )
+    return with_capped(with_adjusted(rows)).select(*FORECAST_KEY, *_TRADABLE_FIGURES)
 
 
 def day_ahead_values(forecasts: DataFrame, types: Sequence[int] | None = None) -> DataFrame:

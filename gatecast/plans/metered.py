@@ -43,6 +43,11 @@ def sum_by_group(
     return readings.groupBy(*GROUP_HOUR).agg(F.sum("v").alias("v_metered"), *measures)
 
 
+def known_before(instant: datetime) -> Column:
+    """Aggregate for `sum_by_group`: the sum over documents last changed before an instant."""
+    return F.sum(F.when(F.col("last_m") < instant, F.col("v")))
+
+
 def group_production(tables: Tables, *measures: Column, clocks: Clocks = Clocks()) -> DataFrame:
     """`sum_by_group` over all stored meter documents."""
     return sum_by_group(tables.metered_series, tables.meter_points, *measures, clocks=clocks)

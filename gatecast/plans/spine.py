@@ -19,6 +19,11 @@ from gatecast.operators.documents import of_points
 # The local hours, ends included and not wrapped at 24, that each closure number serves.
 SERVED_HOURS = {1: (0, 23), 2: (24, 48)}
 
+REPORTED_DAYS_SCHEMA = """
+    doc_id bigint, id_fg bigint, id_mp bigint, origin timestamp, hours int,
+    day_start timestamp, clock_minutes int, offset_ms bigint, lat_fg bigint
+"""
+
 
 @dataclass(frozen=True)
 class Closure:

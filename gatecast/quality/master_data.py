@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.nulls import present
+from gatecast.operators.components import component_roots
 from gatecast.operators.documents import of_points
 from gatecast.operators.intervals import with_stretch_start
-from gatecast.operators.joins import side_by_side
+from gatecast.operators.joins import lookup, side_by_side
 from gatecast.plans.points import validity_steps
 from gatecast.sources.tables import Tables
+from gatecast.sources.workspace import materialize
 
 
 def dangling_ids(tables: Tables) -> DataFrame:
@@ -46,6 +48,27 @@ def overlaps_and_gaps(details: DataFrame) -> DataFrame:
     )
 
 
+def group_families(documents: DataFrame, points: DataFrame) -> DataFrame:
+    """The families of groups that share meter points, directly or through a chain of others.
+
+    The groups of a point are each linked to its lowest group, not to one another.
+    """
+    uses = documents.select("id_fg", "id_mp").unionByName(points.select("id_fg", "id_mp"))
+    memberships = materialize(of_points(uses).where(present("id_fg")).distinct(), "memberships")
+    homes = memberships.groupBy("id_mp").agg(F.min("id_fg").alias("home"))
+    links = lookup(memberships, homes, ["id_mp"])
+    roots = component_roots(links, "id_fg", "home").withColumnRenamed("node", "id_fg")
+
+    groups = links.groupBy("id_fg").agg(F.expr("count_if(id_fg = home) AS n_home_points"))
+    members = side_by_side([groups, roots], ["id_fg"], "left").withColumn(
+        "family_id", F.coalesce("root", "id_fg")
+    )
+    families = members.groupBy("family_id").agg(
+        F.count("*").alias("n_groups"), F.sum("n_home_points").alias("n_points")
+    )
+    return lookup(members, families, ["family_id"]).select("id_fg", *families.columns)
+
+
 def _without_master(column: str, users: dict[str, DataFrame], master: DataFrame) -> DataFrame:
     uses = (rows.select(F.lit(name).alias("source_table"), column) for name, rows in users.items())
     counts = reduce(DataFrame.unionByName, uses).where(present(column)).groupBy("source_table", column).count()

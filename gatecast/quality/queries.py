@@ -47,6 +47,12 @@ def validity_overlaps_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return master_data.overlaps_and_gaps(Tables(spark, folder).meter_point_details)
 
 
+def linked_group_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The families of groups between which meter points moved, to be restated together."""
+    tables = Tables(spark, folder)
+    return master_data.group_families(tables.metered_series, tables.meter_points)
+
+
 def metered_gaps(
     spark: SparkSession, folder: str, period: TimeRange = REPORTING_PERIOD
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from gatecast.plans.availability import market_availability
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.evaluation import score
 from gatecast.plans.forecasts import with_adjusted
-from gatecast.plans.metered import group_production
+from gatecast.plans.metered import group_production, known_before
 from gatecast.plans.points import LABELS, active_points
 from gatecast.plans.series import actual_availability, grid_limit_by_group
 from gatecast.sources.tables import Tables
@@ -171,8 +171,7 @@ def restatements(tables: Tables, published_at: datetime) -> DataFrame:
     Only metered production differs between the two results, so both come from one evaluation,
     and that covers only the hours that changed.
     """
-    known_then = F.sum(F.when(F.col("last_m") < published_at, F.col("v"))).alias("old_metered")
-    changed = group_production(tables, known_then).where(
+    changed = group_production(tables, known_before(published_at).alias("old_metered")).where(
         f"old_metered IS NULL OR abs(v_metered - old_metered) > {RESTATEMENT_KWH}"
     )
     return (

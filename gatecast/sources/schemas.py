@@ -1,5 +1,7 @@
 """Declared schemas of the input tables."""
 
+from collections.abc import Iterable
+
 FORECASTS = """
     id_fg bigint, ts_h timestamp, hour_no int, id_pr bigint, id_ft int,
     v_at double, v_iint2 double, v_iint3 double, v_iint4 double, v_baf double
@@ -18,6 +20,12 @@ METERED_FEED = "message_id bigint, published_at timestamp, body string"
 JOB_REQUESTS = "request_id bigint, args array<string>"
 
 
+def figures_by_forecast(figures: Iterable[str]) -> str:
+    """The schema of a table with the key of a forecast and the given numbers."""
+    key = "id_fg bigint, ts_h timestamp, id_pr bigint, id_ft int"
+    return ", ".join([key, *(f"{figure} double" for figure in figures)])
+
+
 def nested_values(slot: str) -> str:
     """The type of a document's values: a list of hours, each with a list of such slots."""
     return f"struct<v: array<struct<v: array<struct<{slot}>>>>>"

@@ -13,25 +13,30 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatecast.functions.instants import utc_day
 from gatecast.functions.ranges import TimeRange
 from gatecast.sources import files
+from gatecast.sources.workspace import cached, no_rows
 
 _PARTITION = "part"
+_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    last_written: list[str] = field(default_factory=list)
     last_batch: int | None = None
 
     def successor(self, added: dict[str, str], dropped: Collection[str], batch: int | None) -> Self:
         folders = {name: list(paths) for name, paths in self.folders.items() if name not in dropped}
         for name, path in added.items():
             folders.setdefault(name, []).append(path)
-        return type(self)(self.number + 1, folders, self.last_batch if batch is None else batch)
+        last_batch = self.last_batch if batch is None else batch
+        return type(self)(self.number + 1, folders, sorted(added), last_batch)
 
 
 class VersionedTable:
@@ -42,11 +47,14 @@ class VersionedTable:
     a batch that is already recorded is skipped, so a job can safely repeat its last steps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ) -> None:
+        partition = F.lit(0) if partition is None else partition
         self.spark = spark
         self.path = path
         self._partition = partition.cast("string").alias(_PARTITION)
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = no_rows(spark, schema)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
@@ -66,6 +74,14 @@ class VersionedTable:
         """The names of the partitions that the given rows belong in."""
         return sorted(name for (name,) in rows.select(self._partition).distinct().collect())
 
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of the named partitions."""
+        return self._partition.isin(*partitions)
+
+    def last_written(self) -> list[str]:
+        """The names of the partitions that the latest change wrote rows to."""
+        return self._current().last_written
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch, or a later one, has been recorded."""
         if batch is None:
@@ -77,28 +93,29 @@ class VersionedTable:
         """Add rows."""
         self.replace_partitions((), rows, batch)
 
+    def fill_once(self, compute: Callable[[], DataFrame]) -> None:
+        """Compute and add the first rows, unless the table has been written before."""
+        if not self._current().number:
+            self.append(compute())
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key their partition does not hold yet."""
-        self.append(rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti"))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
-        """Remove the stored rows that match a row of `keys`, and add `rows`."""
-        self.update(
-            keys,
-            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows),
-            batch,
-        )
+        if self.partitions():
+            rows = rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti")
+        self.append(rows)
 
-    def update(
-        self,
-        touched: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Pass the partitions that the `touched` rows belong in through `change`."""
-        if not self.has_batch(batch):
-            partitions = self.partitions_of(touched)
-            self.replace_partitions(partitions, change(self.read(partitions)), batch)
+        """Rewrite the partitions that rows belong in as `combine` of old and new rows together."""
+        if self.has_batch(batch):
+            return
+        if not self.partitions():
+            self.append(combine(rows), batch)
+            return
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, batch: int | None = None
@@ -124,8 +141,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         (
-            rows.to(self._empty.schema)
-            .select("*", self._partition)
+            rows.select(*self._empty.columns, self._partition)
             .hint("rebalance", _PARTITION)
             .write.partitionBy(_PARTITION)
             .parquet(f"{self.path}/{folder}")
@@ -144,6 +160,13 @@ class VersionedTable:
         return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
 
 
+class BucketedTable(VersionedTable):
+    """A versioned table that keeps all rows of an id in one of a fixed number of partitions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str) -> None:
+        super().__init__(spark, path, schema, F.pmod(F.xxhash64(id_column), F.lit(_BUCKETS)))
+
+
 class DailyTable(VersionedTable):
     """A versioned table with one partition for each UTC day of a timestamp column."""
 
@@ -151,12 +174,20 @@ class DailyTable(VersionedTable):
         super().__init__(spark, path, schema, utc_day(instant))
         self._instant = instant
 
+    def read_range(self, period: TimeRange) -> DataFrame:
+        """The current rows in a time range. Other days are not opened."""
+        return self.read(self._days_in(period)).where(period.contains(self._instant))
+
     def replace_range(self, period: TimeRange, rows: DataFrame) -> None:
         """Remove the stored rows in a time range and add `rows`, in one step.
 
         Only the first and last day of the range are read; those between are simply dropped.
         """
-        first, last = period.first_day.isoformat(), period.last_day.isoformat()
-        days = {day for day in self.partitions() if first <= day <= last}
-        kept = self.read(days & {first, last}).where(~period.contains(self._instant))
+        days = self._days_in(period)
+        ends = days & {period.first_day.isoformat(), period.last_day.isoformat()}
+        kept = self.read(ends).where(~period.contains(self._instant))
         self.replace_partitions(days, kept.unionByName(rows))
+
+    def _days_in(self, period: TimeRange) -> set[str]:
+        first, last = period.first_day.isoformat(), period.last_day.isoformat()
+        return {day for day in self.partitions() if first <= day <= last}
