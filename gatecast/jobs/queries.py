@@ -13,10 +13,10 @@ from gatecast.domain import Clocks
 from gatecast.functions.ranges import TimeRange, utc
 from gatecast.jobs import exports, requests, scheduled
 from gatecast.jobs.backfill import Backfill
+from gatecast.jobs.environment import Environment
 from gatecast.jobs.feed_loads import DocumentStore, ReadingStore, land
 from gatecast.jobs.incremental import IncrementalEvaluation
 from gatecast.jobs.publish import publish, republish, result_table
-from gatecast.jobs.runlog import RunLog
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.evaluation import score
 from gatecast.plans.metered import group_production, known_before
@@ -54,10 +54,9 @@ def evaluation_scheduled_run(
 
 def evaluation_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Handle the scheduler's stored requests, and return the run log."""
-    path = fresh_folder(spark, "requests")
-    run_log = RunLog(spark, f"{path}/log")
-    requests.handle_queue(Tables(spark, folder), result_table(spark, f"{path}/results"), run_log)
-    return run_log.runs().drop("started", "ended")
+    environment = Environment.in_folders(spark, folder, fresh_folder(spark, "requests"))
+    requests.handle_queue(environment)
+    return environment.run_log.runs().drop("started", "ended")
 
 
 def evaluation_range_republish(

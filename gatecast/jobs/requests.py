@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from gatecast.functions.ranges import TimeRange, parse_instant
-from gatecast.jobs.runlog import RunEntry, RunLog, now
-from gatecast.jobs.scheduled import Results, RunParameters, run
-from gatecast.sources.tables import Tables
+from gatecast.jobs.environment import Environment
+from gatecast.jobs.runlog import RunEntry, now
+from gatecast.jobs.scheduled import RunParameters, run
 
 log = logging.getLogger(__name__)
 
@@ -44,28 +44,27 @@ def parse_arguments(args: Arguments) -> RunParameters:
         raise InvalidRequest(str(error)) from error
 
 
-def handle(
-    request_id: int, args: Arguments, tables: Tables, results: Results, run_log: RunLog
-) -> None:
+def handle(environment: Environment, request_id: int, args: Arguments) -> None:
     """Check a request, run it and log it. A failure is logged and then raised."""
+    run_log = environment.run_log
     entry = RunEntry(request_id, process_id=args[0] if args else None, debug=_wants_debug(args))
     run_log.record(entry)
     try:
-        entry = replace(entry, table_rows=results.read().count())
-        counts = run(tables, results, parse_arguments(args))
+        entry = replace(entry, table_rows=environment.results.read().count())
+        counts = run(environment.tables, environment.results, parse_arguments(args))
     except Exception as error:
         run_log.record_error(entry, error)
         run_log.record(replace(entry, status="failed", error_text=repr(error), ended=now()))
         raise
-    table_rows = entry.table_rows - counts.rows_deleted + counts.rows_written
-    run_log.record(replace(entry, status="ok", table_rows=table_rows, ended=now(), **asdict(counts)))
+    total = entry.table_rows - counts.rows_deleted + counts.rows_written
+    run_log.record(replace(entry, status="ok", table_rows=total, ended=now(), **asdict(counts)))
 
 
-def handle_queue(tables: Tables, results: Results, run_log: RunLog) -> None:
-    """Handle the stored requests in order. An invalid one does not stop those after it."""
-    for request_id, args in tables.job_requests.orderBy("request_id").collect():
+def handle_queue(environment: Environment) -> None:
+    """Handle the few stored requests in order. An invalid one does not stop those after it."""
+    for request_id, args in environment.tables.job_requests.orderBy("request_id").collect():
         try:
-            handle(request_id, args, tables, results, run_log)
+            handle(environment, request_id, args)
         except InvalidRequest as error:
             log.warning("request %d was refused: %s", request_id, error)
 
