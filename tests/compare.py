@@ -63,5 +63,9 @@ def _ordered(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that noise in a number cannot change the order."""
     fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
     keys = {f.name: table[f.name] for f in fields if not pa.types.is_floating(f.type)}
-    keys |= {f.name: pc.round(table[f.name], 7) for f in fields if pa.types.is_floating(f.type)}
+    keys |= {f.name: _rounded(table[f.name]) for f in fields if pa.types.is_floating(f.type)}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def _rounded(numbers: pa.ChunkedArray) -> np.ndarray:
+    return numbers.to_numpy().clip(-1e300, 1e300).round(7)
