@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gatecast.domain import DAY_AHEAD, GATES, GROUP_HOUR, INTRADAY_GATE_HOURS, MARKET_GATES, Clocks
 from gatecast.operators.joins import side_by_side
-from gatecast.plans.gates import known_by_group
+from gatecast.plans.gates import known_by_group, serves
 from gatecast.plans.outages import envelopes
 from gatecast.plans.series import actual_availability
-from gatecast.plans.spine import reported_days
+from gatecast.plans.spine import closures_of, reported_days
 from gatecast.sources.tables import Tables
 
 
@@ -24,8 +24,8 @@ def known_at_gates(
 
 def day_ahead_availability(tables: Tables) -> DataFrame:
     """The lowest availability `av_da` known a day ahead, per group and hour; may be null."""
-    lowest = F.array_min(f"{DAY_AHEAD}.availability")
-    return known_at_gates(tables, [DAY_AHEAD]).select(*GROUP_HOUR, lowest.alias("av_da"))
+    lowest = f"array_min({_served_values(DAY_AHEAD)}) AS av_da"
+    return known_at_gates(tables, [DAY_AHEAD]).selectExpr(*GROUP_HOUR, lowest)
 
 
 def gates_abreast(known: DataFrame, actual: DataFrame) -> DataFrame:
@@ -33,11 +33,14 @@ def gates_abreast(known: DataFrame, actual: DataFrame) -> DataFrame:
 
     Where gates have two serving closures, there is a row for each combination of them.
     """
-    rows = side_by_side([known, actual], GROUP_HOUR, "left").selectExpr(
-        "*", f"inline({DAY_AHEAD}) AS (closure_no, av_{DAY_AHEAD}, local_hour)"
+    day_ahead = ", ".join(f"{c.name}, {c.name}_hour, {serves(c)}" for c in closures_of(DAY_AHEAD))
+    rows = (
+        side_by_side([known, actual], GROUP_HOUR, "left")
+        .selectExpr("*", f"stack(2, {day_ahead}) AS (av_da, local_hour, serves)")
+        .where("serves")
     )
     for gate in INTRADAY_GATE_HOURS:
-        rows = rows.selectExpr("*", f"explode_outer({gate}.availability) AS av_{gate}")
+        rows = rows.selectExpr("*", f"explode_outer({_served_values(gate)}) AS av_{gate}")
     return rows.select(*GROUP_HOUR, "local_hour", *(f"av_{gate}" for gate in GATES), "v_av")
 
 
@@ -53,6 +56,16 @@ def market_availability(tables: Tables, clocks: Clocks = Clocks()) -> DataFrame:
     return market_curves(gates_abreast(known, actual_availability(tables.planned_series)))
 
 
+def _served_values(gate: str) -> str:
+    """SQL for the list of what a gate's serving closures knew; null if neither serves."""
+    first, second = closures_of(gate)
+    return f"""CASE
+        WHEN {serves(first)} AND {serves(second)} THEN array({first.name}, {second.name})
+        WHEN {serves(first)} THEN array({first.name})
+        WHEN {serves(second)} THEN array({second.name})
+    END"""
+
+
 def _curve(gates: Sequence[str]) -> Column:
     """Hours before the first intraday gate, or on the next local day, are traded a day ahead."""
     curve = F.col(f"av_{DAY_AHEAD}")

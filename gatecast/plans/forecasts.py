@@ -16,7 +16,7 @@ from gatecast.domain import (
 from gatecast.functions.measures import capped
 from gatecast.functions.nulls import present
 from gatecast.operators.joins import lookup
-from gatecast.operators.ranking import summarize_with_median
+from gatecast.operators.ranking import has_crowded_group, summarize_with_median
 from gatecast.plans.metered import group_production
 from gatecast.sources.schemas import figures_by_forecast
 from gatecast.sources.tables import Tables
@@ -85,13 +85,16 @@ def provider_pairs(tables: Tables, types: Sequence[int] | None = None) -> DataFr
 
 def consensus(forecasts: DataFrame) -> DataFrame:
     """Per group and hour, the mean, exact median and spread of the providers' plain medians."""
+    deliveries = forecasts.where((F.col("id_ft") == MEDIAN) & present(*GROUP_HOUR))
     summary = summarize_with_median(
-        day_ahead_values(forecasts, [MEDIAN]),
+        day_ahead_values(deliveries),
         GROUP_HOUR,
         "v_at",
+        F.count("*").alias("n_providers"),
         F.avg("v_at").alias("mean_kwh"),
         F.expr("max(v_at) - min(v_at) AS spread_kwh"),
+        crowded=has_crowded_group(deliveries, GROUP_HOUR),
     )
     return summary.selectExpr(
-        *GROUP_HOUR, "n_values AS n_providers", "mean_kwh", "median AS median_kwh", "spread_kwh"
+        *GROUP_HOUR, "n_providers", "mean_kwh", "median AS median_kwh", "spread_kwh"
     )

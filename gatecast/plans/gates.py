@@ -5,6 +5,7 @@ Only the winning announcements are unnested to hours, straight into the aggregat
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,11 +75,14 @@ def known_by_point(days: DataFrame, enveloped: DataFrame) -> DataFrame:
     )
 
 
-def known_by_group(days: DataFrame, enveloped: DataFrame, gates: Sequence[str] = GATES) -> DataFrame:
-    """One row per group and hour, with a column for each gate that lists what it knew.
+def known_by_group(
+    days: DataFrame, enveloped: DataFrame, gates: Sequence[str] = GATES
+) -> DataFrame:
+    """One row per group and hour, with what each closure of the gates knew about it.
 
-    The list has an entry (`closure_no`, `availability`, `local_hour`) for each closure that
-    serves the hour. That is usually one, but can be both where the points' clocks differ.
+    A closure such as `da_1` has a column of that name, the mean availability of the points with
+    an event, and a column `da_1_hour`, their latest local hour. It counts only if it `serves`
+    that hour. Usually one closure of a gate does, but both can where the points' clocks differ.
     """
     closures = closures_of(*gates)
     # Most closures of a day know the same, so they are unnested together, as a set of bits.
@@ -87,35 +91,32 @@ def known_by_group(days: DataFrame, enveloped: DataFrame, gates: Sequence[str] =
         .groupBy(*_POINT_DAY, "hours", "pct", "clock_minutes", "offset_ms")
         .agg(F.expr("bit_or(shiftleft(1, closure)) AS closures"))
     )
-    return (
-        clocked_hours(outcomes)
-        .groupBy(*GROUP_HOUR)
-        .agg(*(_group_view(closure, position) for position, closure in enumerate(closures)))
-        .select(
-            *GROUP_HOUR,
-            *(F.concat(*map(_if_served, closures_of(gate))).alias(gate) for gate in gates),
-        )
-    )
+    views = (_group_view(closure, position) for position, closure in enumerate(closures))
+    return clocked_hours(outcomes).groupBy(*GROUP_HOUR).agg(*chain.from_iterable(views))
 
 
 def gate_rows(known: DataFrame) -> DataFrame:
-    """Unnest `known_by_group` to one row per group, hour, gate and serving closure."""
-    gates = {gate: gate.upper() for gate in GATES if gate in known.columns}
-    lists = known.withColumnsRenamed(gates).unpivot(GROUP_HOUR, [*gates.values()], "gate", "views")
-    return lists.select(*GROUP_HOUR, "gate", F.inline("views"))
-
-
-def _group_view(closure: Closure, position: int) -> Column:
-    """Aggregate: the mean availability and latest local hour of the points with an event."""
-    known = f"FILTER (WHERE getbit(closures, {position}) = 1)"
-    return F.expr(f"""struct(
-        {closure.number} AS closure_no,
-        avg(pct) {known} AS availability,
-        max(clock_hour) {known} + max(offset_ms) {known} / {HOUR // MILLISECOND} AS local_hour
-    ) AS {closure.name}""")
+    """Turn `known_by_group` into one row per group, hour, gate and serving closure."""
+    rows = [
+        f"'{c.gate.upper()}', {c.number}, {c.name}, {c.name}_hour, {serves(c)}"
+        for c in closures_of(*GATES)
+        if c.name in known.columns
+    ]
+    columns = "gate, closure_no, availability, local_hour, serves"
+    stacked = known.selectExpr(*GROUP_HOUR, f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+    return stacked.where("serves").drop("serves")
+
+
+def serves(closure: Closure) -> str:
+    """The SQL test whether a row of `known_by_group` lies in the market day of a closure."""
+    first, last = SERVED_HOURS[closure.number]
+    return f"({closure.name}_hour BETWEEN {first} AND {last})"
 
 
-def _if_served(closure: Closure) -> Column:
-    first, last = SERVED_HOURS[closure.number]
-    view = closure.name
-    return F.expr(f"if({view}.local_hour BETWEEN {first} AND {last}, array({view}), array())")
+def _group_view(closure: Closure, position: int) -> tuple[Column, Column]:
+    known = f"FILTER (WHERE closures & {1 << position} != 0)"
+    local_hour = f"max(clock_hour) {known} + max(offset_ms) {known} / {HOUR // MILLISECOND}"
+    return (
+        F.expr(f"avg(pct) {known} AS {closure.name}"),
+        F.expr(f"{local_hour} AS {closure.name}_hour"),
+    )

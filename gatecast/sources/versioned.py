@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.instants import utc_day
 from gatecast.functions.ranges import TimeRange
 from gatecast.sources import files
-from gatecast.sources.workspace import cached, no_rows
+from gatecast.sources.workspace import PARQUET_OPTIONS, cached, no_rows
 
 _PARTITION = "part"
 _BUCKETS = 16
@@ -53,7 +53,7 @@ class VersionedTable:
         partition = F.lit(0) if partition is None else partition
         self.spark = spark
         self.path = path
-        self._partition = partition.cast("string").alias(_PARTITION)
+        self._partition = partition.alias(_PARTITION)
         self._empty = no_rows(spark, schema)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -72,11 +72,11 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the given rows belong in."""
-        return sorted(name for (name,) in rows.select(self._partition).distinct().collect())
+        return sorted(str(name) for (name,) in rows.select(self._partition).distinct().collect())
 
     def lies_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs in one of the named partitions."""
-        return self._partition.isin(*partitions)
+        return self._partition.cast("string").isin(*partitions)
 
     def last_written(self) -> list[str]:
         """The names of the partitions that the latest change wrote rows to."""
@@ -143,7 +143,8 @@ class VersionedTable:
         (
             rows.select(*self._empty.columns, self._partition)
             .hint("rebalance", _PARTITION)
-            .write.partitionBy(_PARTITION)
+            .write.options(**PARQUET_OPTIONS)
+            .partitionBy(_PARTITION)
             .parquet(f"{self.path}/{folder}")
         )
         return self._partition_folders(folder)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Measurements seldom repeat: a dictionary makes writing them a third slower and saves little.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may do without one."""
@@ -29,7 +32,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return them as read from it."""
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatecast.operators import intervals, joins, ordered, runs
 from gatecast.operators.components import component_roots
 from gatecast.operators.linear import conjugate_gradients
-from gatecast.operators.ranking import summarize_with_median
+from gatecast.operators.ranking import MAX_SORTED_ROWS, has_crowded_group, summarize_with_median
 from tests.compare import assert_same_rows
 from tests.rows import at, listed
 
@@ -57,19 +57,25 @@ def test_ties_share_a_rank_across_magnitudes(spark):
     assert listed(ranked, "value", "place") == [(v, values.index(v) + 1) for v in values]
 
 
-@pytest.mark.parametrize("in_memory_values", [0, 4, 1000])
-def test_median_is_exact_for_small_and_large_groups(spark, dice, in_memory_values):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_median_is_exact_for_small_and_large_groups(spark, dice, crowded):
     groups = {n: [dice.randrange(-9, 9) / 2 for _ in range(n)] for n in (1, 2, 3, 4, 5, 6, 50, 51)}
     groups[0] = [3.0] * 20
     rows = spark.createDataFrame(
         [(key, value) for key, values in groups.items() for value in values], "key int, value double"
     )
-    summary = summarize_with_median(rows, ["key"], "value", in_memory_values=in_memory_values)
+    summary = summarize_with_median(rows, ["key"], "value", F.count("*"), crowded=crowded)
     assert listed(summary) == [
         (key, len(values), statistics.median(values)) for key, values in sorted(groups.items())
     ]
 
 
+def test_only_a_group_beyond_the_limit_is_crowded(spark):
+    rows = spark.range(MAX_SORTED_ROWS + 1).withColumn("key", F.lit(1))
+    assert has_crowded_group(rows, ["key"])
+    assert not has_crowded_group(rows.where("id > 0"), ["key"])
+
+
 def test_day_join_finds_each_overlap_once(spark, dice):
     days = [(key, 24 * day + 5) for key in (1, 2, None) for day in range(-20, 40)]
     lengths = [-30, 0, 7, 24 * 15, 24 * 16, 24 * 17, 700_000]
