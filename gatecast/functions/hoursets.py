@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.instants import HOUR, shift
+from gatecast.functions.instants import DAY, HOUR, shift
 
 HOURS_PER_DAY = 24
 
@@ -18,9 +18,7 @@ HOURS_PER_DAY = 24
 def day_origin(instant: str) -> Column:
     """The `origin` of the day that has the given instant among its hours."""
     micros = f"unix_micros({instant})"
-    return F.expr(
-        f"timestamp_micros({micros} - pmod({micros}, {HOURS_PER_DAY * HOUR}) + pmod({micros}, {HOUR}))"
-    )
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {DAY}) + pmod({micros}, {HOUR}))")
 
 
 def hours_between(start: str, end: str, bounds: str = "[]") -> Column:
@@ -40,9 +38,8 @@ def collect_hours() -> Column:
 
 def hourly_list(aggregate: Callable[[Column], Column], value: str) -> Column:
     """Aggregate: a list of 24 figures, each over the rows with that `hour_of_day`."""
-    return F.array(
-        *(aggregate(F.expr(f"if(hour_of_day = {hour}, {value}, NULL)")) for hour in range(HOURS_PER_DAY))
-    )
+    by_hour = (f"if(hour_of_day = {hour}, {value}, NULL)" for hour in range(HOURS_PER_DAY))
+    return F.array(*(aggregate(F.expr(values)) for values in by_hour))
 
 
 def each_hour(days: DataFrame, hours: str = "hours") -> DataFrame:

@@ -17,6 +17,8 @@ from gatecast.sources import files
 from gatecast.sources.tables import Tables
 from gatecast.sources.versioned import DailyTable
 
+_HOURS = f"{conditions.SCHEMA}, v_metered double"
+
 
 class Backfill:
     """One attempt at the backfill whose state is kept under `path`. Weeks go by their Monday.
@@ -29,7 +31,7 @@ class Backfill:
         self._tables = tables
         self._attempt = attempt
         self._finished = f"{path}/finished"
-        self._hours = DailyTable(tables.spark, f"{path}/hours", f"{conditions.SCHEMA}, v_metered double")
+        self._hours = DailyTable(tables.spark, f"{path}/hours", _HOURS)
         self.results = result_table(tables.spark, f"{path}/results", "attempt int")
 
     def run(self) -> None:
@@ -40,8 +42,7 @@ class Backfill:
 
     def pending_weeks(self) -> list[date]:
         """The weeks that have rows and are not finished, earliest first."""
-        if not self._hours.has_batch(0):
-            self._hours.append(self._forecast_hours(), batch=0)
+        self._hours.fill_once(self._forecast_hours)
         days = map(date.fromisoformat, self._hours.partitions())
         finished = map(date.fromisoformat, files.list_names(self._tables.spark, self._finished))
         return sorted({day - timedelta(days=day.weekday()) for day in days} - set(finished))
@@ -55,7 +56,8 @@ class Backfill:
 
     def mark_finished(self, week: date) -> None:
         """Record that a week is written, so that no later attempt touches it."""
-        files.create_text(self._tables.spark, f"{self._finished}/{week}", f"attempt {self._attempt}\n")
+        note = f"attempt {self._attempt}\n"
+        files.create_text(self._tables.spark, f"{self._finished}/{week}", note)
 
     def control_totals(self) -> DataFrame:
         """Daily totals of the stored rows, to reconcile the finished table with."""

@@ -14,15 +14,14 @@ from gatecast.functions.ranges import TimeRange, utc
 from gatecast.jobs import exports, requests, scheduled
 from gatecast.jobs.backfill import Backfill
 from gatecast.jobs.environment import Environment
-from gatecast.jobs.feed_loads import DocumentStore, ReadingStore, land
+from gatecast.jobs.feed_loads import DocumentStore, ReadingStore, land, validate
 from gatecast.jobs.incremental import IncrementalEvaluation
 from gatecast.jobs.publish import publish, republish, result_table
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.evaluation import score
 from gatecast.plans.metered import group_production, known_before
-from gatecast.sources.feed import Quarantine, check_messages
 from gatecast.sources.tables import Tables
-from gatecast.sources.workspace import fresh_folder, materialize, store
+from gatecast.sources.workspace import fresh_folder, materialize
 
 WEEKLY_RUN = scheduled.RunParameters(
     forecasts=TimeRange(utc(2024, 3, 25), utc(2024, 4, 1)),
@@ -85,9 +84,10 @@ def evaluation_incremental_upsert(
     tables = Tables(spark, folder)
     evaluation = IncrementalEvaluation(tables, fresh_folder(spark, "incremental"))
     last_load = len(deadlines) + 1
-    deadlines_met = sum((F.when(F.col("last_m") < at, 1).otherwise(0) for at in deadlines), F.lit(0))
+    in_time = (F.when(F.col("last_m") < due, load) for load, due in enumerate(deadlines, start=1))
+    arrives_in = F.coalesce(*in_time, F.lit(last_load))
     for load in (*range(1, last_load + 1), last_load):
-        evaluation.apply(tables.metered_series.where(deadlines_met == last_load - load), load)
+        evaluation.apply(tables.metered_series.where(arrives_in == load), load)
     return evaluation.results.read()
 
 
@@ -108,10 +108,7 @@ def evaluation_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def metered_feed_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Check the raw meter documents of the feed, and quarantine the bad ones with a reason."""
-    path = fresh_folder(spark, "feed-check")
-    checked = store(check_messages(Tables(spark, folder).metered_feed).drop("vals"), f"{path}/checked")
-    Quarantine(spark, f"{path}/quarantine").add_rejected(checked)
-    return checked.drop("published_at", "body", "n_deliveries")
+    return validate(Tables(spark, folder).metered_feed, fresh_folder(spark, "feed-check"))
 
 
 def metered_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

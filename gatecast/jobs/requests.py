@@ -32,7 +32,7 @@ class InvalidRequest(ValueError):
 def parse_arguments(args: Arguments) -> RunParameters:
     """The parameters that the arguments stand for; raise InvalidRequest if there are none."""
     if len(args) < REQUIRED_ARGUMENTS:
-        raise InvalidRequest(f"{REQUIRED_ARGUMENTS} arguments are needed, but there are {len(args)}")
+        raise InvalidRequest(f"{REQUIRED_ARGUMENTS} arguments are needed, not {len(args)}")
     try:
         return RunParameters(
             forecasts=TimeRange.parse(args[4], args[5]).whole_seconds(),

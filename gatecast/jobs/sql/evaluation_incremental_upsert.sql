@@ -7,5 +7,7 @@ WITH loaded AS (
 )
 FROM {{forecast_evaluation}}
 JOIN (
-    SELECT id_fg, ts_h, min(load_no) AS first_load, max(load_no) AS last_load FROM loaded GROUP BY ALL
+    SELECT id_fg, ts_h, min(load_no) AS first_load, max(load_no) AS last_load
+    FROM loaded
+    GROUP BY ALL
 ) USING (id_fg, ts_h)

@@ -18,7 +18,10 @@ def fit_provider_weights(pairs: DataFrame) -> DataFrame:
     """Each provider's `weight` within a group, which falls with its mean squared error."""
     return (
         pairs.groupBy(*GROUP_PROVIDER)
-        .agg(F.count("*").alias("n_train"), F.expr("1 / (1 + avg(error_kwh * error_kwh)) AS weight"))
+        .agg(
+            F.count("*").alias("n_train"),
+            F.expr("1 / (1 + avg(error_kwh * error_kwh)) AS weight"),
+        )
         .where(F.col("n_train") >= MIN_HOURS)
     )
 

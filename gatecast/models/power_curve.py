@@ -12,15 +12,16 @@ BINS_PER_METRE_PER_SECOND = 2
 
 # Pool adjacent violators. A pool is kept as the running totals at its end and its mean `level`.
 # Each bin ends a new pool, which swallows the earlier ones that are not below it.
-_POOLS = """aggregate(
+_MEAN_AFTER_POOL = "(bin.energy - pool.energy) / (bin.hours - pool.hours)"
+_POOLS = f"""aggregate(
     bins,
     array(struct(0L AS hours, 0D AS energy, double('-inf') AS level)),
     (pools, bin) -> array_append(
-        filter(pools, p -> p.level < (bin.energy - p.energy) / (bin.hours - p.hours)),
+        filter(pools, pool -> pool.level < {_MEAN_AFTER_POOL}),
         struct(
             bin.hours AS hours,
             bin.energy AS energy,
-            array_max(transform(pools, p -> (bin.energy - p.energy) / (bin.hours - p.hours))) AS level
+            array_max(transform(pools, pool -> {_MEAN_AFTER_POOL})) AS level
         )
     )
 )"""

@@ -52,7 +52,8 @@ class ProductionModel:
         """Learn from the hours in which the grid limit hid nothing, and store the factors."""
         free = training.where("baseline_kwh > 0 AND (baseline_kwh >= grid_limit) IS NOT TRUE")
         by_band = store(_median_factor(free, "band", "baseline_kwh"), f"{path}/by_band")
-        by_group = _median_factor(_with_band_factor(free, by_band), "id_fg", "baseline_kwh * band_factor")
+        banded = _with_band_factor(free, by_band)
+        by_group = _median_factor(banded, "id_fg", "baseline_kwh * band_factor")
         return cls(by_band, store(by_group, f"{path}/by_group"))
 
     @classmethod
@@ -63,7 +64,8 @@ class ProductionModel:
     def predict(self, hours: DataFrame) -> DataFrame:
         """Each example with `predicted_kwh`, which is never null or negative."""
         scaled = "baseline_kwh * band_factor * coalesce(factor, 1)"
-        return lookup(_with_band_factor(hours, self.by_band), self.by_group, ["id_fg"], "left").selectExpr(
+        banded = _with_band_factor(hours, self.by_band)
+        return lookup(banded, self.by_group, ["id_fg"], "left").selectExpr(
             *GROUP_HOUR,
             "v_metered",
             "capacity",

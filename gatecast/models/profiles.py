@@ -32,7 +32,8 @@ def day_shapes(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_hours"), hourly_list(F.avg, "greatest(v, 0)").alias("means"))
         .withColumn("total", F.expr("aggregate(means, 0D, (sum, mean) -> sum + coalesce(mean, 0))"))
         .where("total > 0")
-        .selectExpr("id_mp", "n_hours", "transform(means, mean -> coalesce(mean, 0) / total) AS profile")
+        .withColumn("profile", F.expr("transform(means, mean -> coalesce(mean, 0) / total)"))
+        .select("id_mp", "n_hours", "profile")
     )
 
 
@@ -82,8 +83,10 @@ def fit_usual_output(readings: DataFrame) -> DataFrame:
 
 def anomalies(usual: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings that lie far outside what is usual for their point and hour of day."""
+    timed = readings.withColumn("hour_of_day", utc_hour("ts_h"))
+    score = F.expr("abs(v - usual_kwh) / mad_kwh AS score")
     return (
-        lookup(readings.withColumn("hour_of_day", utc_hour("ts_h")), usual, ["id_mp", "hour_of_day"])
-        .selectExpr(*POINT_HOUR, "v", "usual_kwh", "mad_kwh", "abs(v - usual_kwh) / mad_kwh AS score")
+        lookup(timed, usual, ["id_mp", "hour_of_day"])
+        .select(*POINT_HOUR, "v", "usual_kwh", "mad_kwh", score)
         .where(F.col("score") > ANOMALY_SCORE)
     )

@@ -46,7 +46,7 @@ def provider_blend_forecast(
     tables = Tables(spark, folder)
     training, _ = split(provider_pairs(tables, [MEDIAN]), cutoff)
     _, later_values = split(day_ahead_values(tables.forecasts, [MEDIAN]), cutoff)
-    weights = store(blending.fit_provider_weights(training), fresh_folder(spark, "provider-weights"))
+    weights = store(blending.fit_provider_weights(training), fresh_folder(spark, "blend-weights"))
     blend = blending.blend_providers(weights, later_values)
     return side_by_side([blend, group_production(tables)], GROUP_HOUR, "left")
 

@@ -11,6 +11,7 @@ WITH pairs AS (
     HAVING n_train >= 24 AND count(DISTINCT v_at) > 1
 )
 SELECT id_fg, id_pr, n_train, count(ts_h) AS n_test, slope, intercept,
-       avg(abs(error_kwh)) AS mae_before, avg(abs(slope * v_at + intercept - v_metered)) AS mae_after
+       avg(abs(error_kwh)) AS mae_before,
+       avg(abs(slope * v_at + intercept - v_metered)) AS mae_after
 FROM lines LEFT JOIN (FROM pairs WHERE NOT trains) USING (id_fg, id_pr)
 GROUP BY ALL

@@ -39,7 +39,8 @@ def lookup(
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that are not among the known ones, where null equals null."""
     same = [F.expr(f"fresh.{column} <=> known.{column}") for column in rows.columns]
-    return rows.distinct().alias("fresh").join(known.hint("merge").alias("known"), same, "left_anti")
+    fresh = rows.distinct().alias("fresh")
+    return fresh.join(known.hint("merge").alias("known"), same, "left_anti")
 
 
 def day_join(

@@ -30,10 +30,13 @@ def conjugate_gradients(
     A pass stores its vectors and collects five sums. It ends when the residual's length is at
     most `tolerance`.
     """
-    state = equations.selectExpr("*", "0D AS solution", "target AS residual", "target / scale AS direction")
+    products = [sum_or_zero(F.expr(product)).alias(name) for name, product in _PRODUCTS.items()]
+    state = equations.selectExpr(
+        "*", "0D AS solution", "target AS residual", "target / scale AS direction"
+    )
     for _ in range(max_passes):
         state = materialize(with_image(state), "gradients")
-        sums = state.agg(*(sum_or_zero(F.expr(p)).alias(name) for name, p in _PRODUCTS.items())).first()
+        sums = state.agg(*products).first()
         if sums.squared_residual <= tolerance**2:
             return state.select(*equations.columns, "solution")
 

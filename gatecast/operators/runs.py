@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatecast.functions.instants import HOUR, micros_between
+from gatecast.functions.instants import HOUR, micros_between, shift
 
 
 def hours_around(key: Sequence[str], first: int, last: int) -> WindowSpec:
@@ -18,6 +18,28 @@ def hours_around(key: Sequence[str], first: int, last: int) -> WindowSpec:
     return in_time.rangeBetween(first * HOUR, last * HOUR)
 
 
+def with_next(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """Add `next_ts_h` and `next_<column>` of the key's next row, and its `distance` in hours."""
+    in_time = Window.partitionBy(*key).orderBy("ts_h")
+    upcoming = {f"next_{name}": F.lead(name).over(in_time) for name in ("ts_h", *columns)}
+    distance = micros_between("ts_h", "next_ts_h") / HOUR
+    return rows.withColumns(upcoming).withColumn("distance", distance)
+
+
+def gaps_between(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs of hours that are missing between rows on whole hours."""
+    return (
+        with_next(rows, key)
+        .where("distance > 1")
+        .select(
+            *key,
+            shift("ts_h", 1, HOUR).alias("first_hour"),
+            shift("next_ts_h", -1, HOUR).alias("last_hour"),
+            F.expr("bigint(distance) - 1 AS n_hours"),
+        )
+    )
+
+
 def consecutive_hours(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """The longest runs in which each row is exactly one hour after the one before."""
     micros = F.unix_micros("ts_h")

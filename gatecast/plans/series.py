@@ -65,4 +65,5 @@ def actual_availability(planned: DataFrame) -> DataFrame:
 
 def hourly_mean(documents: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """The mean non-null slot value for each `key`, which is made of ids and `ts_h`."""
-    return unnest_slots(documents).where(present(*key, "v")).groupBy(*key).agg(F.avg("v").alias(name))
+    slots = unnest_slots(documents).where(present(*key, "v"))
+    return slots.groupBy(*key).agg(F.avg("v").alias(name))

@@ -91,6 +91,6 @@ def clocked_hours(days: DataFrame) -> DataFrame:
 def hourly_closures(planned: DataFrame) -> DataFrame:
     """Every hour of every availability document with its twelve closing times."""
     instants = {closure.name: closure.instant() for closure in closures_of(*GATES)}
-    return clocked_hours(reported_days(planned).withColumns(instants)).select(
-        "doc_id", "ts_h", "id_fg", "id_mp", "clock_hour", "day_start", "offset_ms", "lat_fg", *instants
-    )
+    hours = clocked_hours(reported_days(planned).withColumns(instants))
+    clock = ("clock_hour", "day_start", "offset_ms", "lat_fg")
+    return hours.select("doc_id", "ts_h", "id_fg", "id_mp", *clock, *instants)

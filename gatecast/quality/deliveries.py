@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import FORECAST_KEY, FORECAST_VALUES, GROUP_HOUR, MEDIAN_TYPES
+from gatecast.domain import FEED, FORECAST_KEY, FORECAST_VALUES, GROUP_HOUR, MEDIAN_TYPES
+from gatecast.functions.instants import is_whole_hour
 from gatecast.functions.nulls import present
 from gatecast.operators.joins import lookup, side_by_side
+from gatecast.operators.runs import gaps_between
+from gatecast.plans.forecasts import day_ahead_values
 
 
 def coverage(forecasts: DataFrame, production: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -44,7 +47,8 @@ def coverage(forecasts: DataFrame, production: DataFrame, capacity: DataFrame) -
 
 def conflicts(forecasts: DataFrame) -> DataFrame:
     """The keys that were delivered more than once, and whether their values disagree."""
-    versions = forecasts.where(present(*FORECAST_KEY)).groupBy(*FORECAST_KEY, *FORECAST_VALUES).count()
+    keyed = forecasts.where(present(*FORECAST_KEY))
+    versions = keyed.groupBy(*FORECAST_KEY, *FORECAST_VALUES).count()
     return (
         versions.groupBy(*FORECAST_KEY)
         .agg(
@@ -56,3 +60,9 @@ def conflicts(forecasts: DataFrame) -> DataFrame:
         )
         .where("n_rows > 1")
     )
+
+
+def missing_hours(forecasts: DataFrame) -> DataFrame:
+    """The runs of whole hours without a day-ahead value, between a feed's first and last one."""
+    hours = day_ahead_values(forecasts.where(is_whole_hour("ts_h")))
+    return gaps_between(hours, FEED)

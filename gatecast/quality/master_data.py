@@ -1,5 +1,6 @@
 """Checks on the master data that facts and documents rely on."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,23 +15,23 @@ from gatecast.plans.points import validity_steps
 from gatecast.sources.tables import Tables
 from gatecast.sources.workspace import materialize
 
+_DOCUMENT_TABLES = ("planned_series", "raw_series", "metered_series")
+
+# Each id column with its master table and the tables that use it.
+_FOREIGN_KEYS = (
+    ("id_mp", "meter_points", (*_DOCUMENT_TABLES, "series_definitions", "meter_point_details")),
+    ("id_series", "series_definitions", ("outage_events",)),
+    ("id_fg", "meter_points", ("forecasts",)),
+)
+
 
 def dangling_ids(tables: Tables) -> DataFrame:
-    """The ids that some table uses although they have no master row, with their row counts."""
-    point_users = {
-        "planned_series": tables.planned_series,
-        "raw_series": tables.raw_series,
-        "metered_series": tables.metered_series,
-        "series_definitions": tables.series_definitions,
-        "meter_point_details": tables.meter_point_details,
-    }
-    point_users = {name: of_points(rows) for name, rows in point_users.items()}
-    findings = [
-        _without_master("id_mp", point_users, tables.meter_points),
-        _without_master("id_series", {"outage_events": tables.outage_events}, tables.series_definitions),
-        _without_master("id_fg", {"forecasts": tables.forecasts}, tables.meter_points),
-    ]
-    return reduce(DataFrame.unionByName, findings)
+    """The ids that some table uses although they have no master row, with their row counts.
+
+    A negative `id_mp` marks a group-level series and needs none.
+    """
+    findings = (_without_master(tables, *foreign_key) for foreign_key in _FOREIGN_KEYS)
+    return reduce(DataFrame.unionByName, findings).where("id_column != 'id_mp' OR missing_id >= 0")
 
 
 def overlaps_and_gaps(details: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def group_families(documents: DataFrame, points: DataFrame) -> DataFrame:
     return lookup(members, families, ["family_id"]).select("id_fg", *families.columns)
 
 
-def _without_master(column: str, users: dict[str, DataFrame], master: DataFrame) -> DataFrame:
-    uses = (rows.select(F.lit(name).alias("source_table"), column) for name, rows in users.items())
-    counts = reduce(DataFrame.unionByName, uses).where(present(column)).groupBy("source_table", column).count()
-    missing = side_by_side([counts, master.select(column).distinct()], [column], "left_anti")
-    return missing.selectExpr(
+def _without_master(tables: Tables, column: str, master: str, users: Sequence[str]) -> DataFrame:
+    uses = (getattr(tables, name).selectExpr(f"'{name}' AS source_table", column) for name in users)
+    counts = reduce(DataFrame.unionByName, uses).groupBy("source_table", column).count()
+    known = getattr(tables, master).select(column).distinct()
+    return side_by_side([counts.where(present(column)), known], [column], "left_anti").selectExpr(
         "source_table", f"{column} AS missing_id", f"'{column}' AS id_column", "count AS n_rows"
     )

@@ -3,17 +3,17 @@
 `readings` have one row per meter point and hour, so the calendar bounds every window here.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import POINT_HOUR, TELEMETRY_POWER
-from gatecast.functions.instants import HOUR, is_whole_hour, micros_between, shift, utc_day
+from gatecast.functions.instants import DAY, HOUR, is_whole_hour, micros_between, shift, utc_day
 from gatecast.functions.measures import sum_or_zero
 from gatecast.functions.nulls import present
 from gatecast.functions.ranges import TimeRange
 from gatecast.operators.documents import of_points
 from gatecast.operators.joins import lookup, side_by_side
-from gatecast.operators.runs import consecutive_hours
+from gatecast.operators.runs import consecutive_hours, gaps_between, with_next
 from gatecast.plans.capacity import point_capacity
 from gatecast.plans.points import active_points
 from gatecast.plans.series import hourly_mean
@@ -24,6 +24,9 @@ MAX_FILLED_HOURS = 6
 # A meter that shows the same value for this many hours may be stuck.
 STUCK_HOURS = 6
 
+# A meter document is due this many hours after the end of its day.
+DUE_HOURS = 24
+
 
 def gaps(readings: DataFrame, points: DataFrame, period: TimeRange) -> DataFrame:
     """The runs of whole hours that an active point lacks; `period` names the first and last.
@@ -39,22 +42,14 @@ def gaps(readings: DataFrame, points: DataFrame, period: TimeRange) -> DataFrame
         .select(*POINT_HOUR)
         .join(active, "id_mp", "left_semi")
     )
-    return (
-        _with_next(seen.unionByName(markers), "ts_h")
-        .where("distance > 1")
-        .select(
-            "id_mp",
-            shift("ts_h", 1, HOUR).alias("first_hour"),
-            shift("next_ts_h", -1, HOUR).alias("last_hour"),
-            F.expr("bigint(distance) - 1 AS n_hours"),
-        )
-    )
+    return gaps_between(seen.unionByName(markers), ["id_mp"])
 
 
 def interpolated(readings: DataFrame) -> DataFrame:
     """The readings, with short gaps filled hour by hour along a straight line."""
     n_filled = f"if(distance <= {MAX_FILLED_HOURS + 1}, ceil(distance) - 1, 0)"
-    steps = _with_next(readings, "ts_h", "v").selectExpr("*", f"explode(sequence(0, {n_filled})) AS step")
+    step = F.explode(F.expr(f"sequence(0, {n_filled})"))
+    steps = with_next(readings, ["id_mp"], "v").withColumn("step", step)
     return steps.select(
         "id_mp",
         shift("ts_h", F.col("step"), HOUR).alias("ts_h"),
@@ -66,15 +61,14 @@ def interpolated(readings: DataFrame) -> DataFrame:
 def flatlines(readings: DataFrame, raw: DataFrame) -> DataFrame:
     """Long runs of one positive value. Those that begin `at_capacity` are just full load."""
     runs = consecutive_hours(readings.where("v > 0"), ["id_mp", "v"])
-    full_loads = (
-        point_capacity(raw)
-        .selectExpr("id_mp", "ts_h AS first_hour", "capacity AS v", "true AS at_capacity")
-        .distinct()
+    long_runs = runs.where(F.col("n_hours") >= STUCK_HOURS)
+    full_loads = point_capacity(raw).selectExpr(
+        "id_mp", "ts_h AS first_hour", "capacity AS v", "true AS at_capacity"
     )
     return (
-        lookup(runs.where(F.col("n_hours") >= STUCK_HOURS), full_loads, ["id_mp", "first_hour", "v"], "left")
-        .fillna(False, "at_capacity")
-        .select("id_mp", "first_hour", "last_hour", "n_hours", "v", "at_capacity")
+        lookup(long_runs, full_loads, ["id_mp", "first_hour", "v"], "left")
+        .groupBy("id_mp", "first_hour", "last_hour", "n_hours", "v")
+        .agg(F.expr("count(at_capacity) > 0 AS at_capacity"))
     )
 
 
@@ -94,12 +88,22 @@ def against_telemetry(readings: DataFrame, raw: DataFrame) -> DataFrame:
             sum_or_zero(F.expr("abs(v - power)")).alias("abs_diff_kwh"),
         )
     )
-    telemetry_hours = F.expr("sum(n_both + n_telemetry_only) OVER (PARTITION BY id_mp)")
-    return days.withColumn("n_telemetry", telemetry_hours).where("n_telemetry > 0").drop("n_telemetry")
+    has_telemetry = F.expr("sum(n_both + n_telemetry_only) OVER (PARTITION BY id_mp) > 0")
+    return days.withColumn("counts", has_telemetry).where("counts").drop("counts")
 
 
-def _with_next(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add `next_<column>` from the point's next row, and the `distance` to it in hours."""
-    in_time = Window.partitionBy("id_mp").orderBy("ts_h")
-    rows = rows.withColumns({f"next_{name}": F.lead(name).over(in_time) for name in columns})
-    return rows.withColumn("distance", micros_between("ts_h", "next_ts_h") / HOUR)
+def arrival_delays(documents: DataFrame) -> DataFrame:
+    """Per group, how many hours after the end of their day meter documents last changed."""
+    delay = (micros_between("ts", "last_m") - DAY) / HOUR
+    return (
+        of_points(documents)
+        .where(present("id_fg", "ts"))
+        .groupBy("id_fg")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.count_if(F.isnull("last_m")).alias("n_undated"),
+            F.count_if(delay > DUE_HOURS).alias("n_late"),
+            F.avg(delay).alias("mean_delay_hours"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+    )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.ranges import TimeRange, utc
+from gatecast.jobs.queries import WEEKLY_RUN
+from gatecast.jobs.scheduled import RunParameters
 from gatecast.plans.capacity import group_capacity
 from gatecast.plans.metered import group_production, point_hours
-from gatecast.quality import deliveries, master_data, meters, shapes
+from gatecast.quality import blind_spots, deliveries, master_data, meters, shapes
 from gatecast.sources.tables import Tables
 
 REPORTING_PERIOD = TimeRange(utc(2024, 3, 18), utc(2024, 4, 7, 23))
@@ -25,6 +27,24 @@ def forecast_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.conflicts(Tables(spark, folder).forecasts)
 
 
+def forecast_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of hours for which a running feed delivered no day-ahead value."""
+    return deliveries.missing_hours(Tables(spark, folder).forecasts)
+
+
+def unserved_outage_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The announced outage hours that no day-ahead gate serves, and so count as available."""
+    return blind_spots.unserved_outages(Tables(spark, folder))
+
+
+def scheduled_run_losses(
+    spark: SparkSession, folder: str, run: RunParameters = WEEKLY_RUN
+) -> DataFrame:
+    """A dry run: the metered hours that a scheduled run would lose or score only in part."""
+    deleted = run.forecasts.interior()
+    return blind_spots.unseen_production(Tables(spark, folder), deleted, run.metered_since)
+
+
 def document_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The time-series documents with missing headers, odd lists, no values or a repeated key."""
     tables = Tables(spark, folder)
@@ -61,6 +81,11 @@ def metered_gaps(
     return meters.gaps(point_hours(tables.stamped_metered_series), tables.meter_points, period)
 
 
+def metered_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each group's meter documents come, and so how far back runs have to reach."""
+    return meters.arrival_delays(Tables(spark, folder).metered_series)
+
+
 def metered_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter point's hourly series, interpolated across short gaps."""
     return meters.interpolated(point_hours(Tables(spark, folder).stamped_metered_series))

@@ -3,8 +3,11 @@ WITH periods AS (
 ), pieces AS (
     SELECT *, lead(since) OVER (PARTITION BY id_mp ORDER BY since) AS till,
            (SELECT count(*) FROM periods
-            WHERE id_mp = bounds.id_mp AND start_validity <= since AND since < end_validity) AS cover
-    FROM (SELECT DISTINCT id_mp, unnest([start_validity, end_validity]) AS since FROM periods) bounds
+            WHERE id_mp = bounds.id_mp AND start_validity <= since AND since < end_validity)
+               AS cover
+    FROM (
+        SELECT DISTINCT id_mp, unnest([start_validity, end_validity]) AS since FROM periods
+    ) bounds
 ), stretches AS (
     SELECT *, row_number() OVER (PARTITION BY id_mp ORDER BY since)
               - row_number() OVER (PARTITION BY id_mp, kind ORDER BY since) AS stretch

@@ -123,7 +123,7 @@ def intraday_gain(evaluation: DataFrame, planned: DataFrame) -> DataFrame:
 
 
 def attribution(tables: Tables) -> DataFrame:
-    """A provider's day-ahead error as delivered, adjusted, capped, and with hindsight on outages."""
+    """A provider's day-ahead error as delivered, adjusted, capped, and knowing the outages."""
     planned = tables.planned_series
     hourly = [
         group_production(tables),
@@ -165,6 +165,17 @@ def worst_hours(evaluation: DataFrame, count: int) -> DataFrame:
     return worst.select("id_fg", "place", "ts_h", "id_pr", "id_ft", "abserror_da")
 
 
+def compare_by_group(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Each group's number of day-ahead errors, and their mean size, in two evaluations."""
+    summaries = [
+        rows.groupBy("id_fg").agg(
+            F.count("error_da").alias(f"n_{name}"), F.avg("abserror_da").alias(f"mae_{name}")
+        )
+        for name, rows in (("published", published), ("corrected", corrected))
+    ]
+    return side_by_side(summaries, ["id_fg"], "full").fillna(0, ["n_published", "n_corrected"])
+
+
 def restatements(tables: Tables, published_at: datetime) -> DataFrame:
     """The group-hours that meter documents changed since a publication add or restate.
 

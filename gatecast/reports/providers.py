@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatecast.domain import FEED, GROUP_HOUR, GROUP_PROVIDER, P10, P90
 from gatecast.functions.instants import HOUR, shift, utc_day, utc_week
-from gatecast.functions.measures import mean_absolute, share
+from gatecast.functions.measures import capped, mean_absolute, share
 from gatecast.functions.nulls import present
 from gatecast.operators.joins import lookup, side_by_side
 from gatecast.operators.ordered import blocked_window, magnitude_block, rank
@@ -37,9 +37,8 @@ def weekly_ranking(pairs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_hours"), mean_absolute("error_kwh").alias("mae"))
         .where(F.col("n_hours") >= MIN_RANKED_HOURS)
     )
-    ranked = blocked_window(
-        materialize(weeks, "weeks"), ["id_fg", "week_start"], "mae", magnitude_block("mae"), place=rank()
-    )
+    league, block = ["id_fg", "week_start"], magnitude_block("mae")
+    ranked = blocked_window(materialize(weeks, "weeks"), league, "mae", block, place=rank())
     week_before = (
         Window.partitionBy(*GROUP_PROVIDER).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )
@@ -77,6 +76,7 @@ def netting(pairs: DataFrame) -> DataFrame:
         .agg(F.sum("error_kwh").alias("net"), F.sum(F.abs("error_kwh")).alias("gross"))
     )
     over_hours = "FILTER (WHERE ts_h IS NOT NULL)"
+    net_share = F.expr("try_divide(short_kwh + long_kwh, gross_kwh)")
     return (
         sums.groupBy(*day)
         .agg(
@@ -85,7 +85,7 @@ def netting(pairs: DataFrame) -> DataFrame:
             F.expr(f"sum(greatest(net, 0)) {over_hours} AS short_kwh"),
             F.expr(f"sum(greatest(-net, 0)) {over_hours} AS long_kwh"),
         )
-        .selectExpr("*", "try_divide(least(short_kwh + long_kwh, gross_kwh), gross_kwh) AS net_share")
+        .withColumn("net_share", capped(net_share, F.lit(1.0)))
     )
 
 
@@ -139,16 +139,14 @@ def ramp_skill(values: DataFrame, production: DataFrame, capacity: DataFrame) ->
     steps = (
         pairs.withColumns({"actual": _ramp("v_metered"), "forecast": _ramp("v_at")})
         .where("capacity > 0 AND actual IS NOT NULL")
-        .withColumns(
-            {"foreseen": _matched("actual", "forecast"), "borne_out": _matched("forecast", "actual")}
-        )
+        .withColumns({"hit": _matched("actual", "forecast"), "met": _matched("forecast", "actual")})
     )
     return steps.groupBy(*GROUP_PROVIDER).agg(
         F.count("*").alias("n_steps"),
         F.expr("count_if(actual != 0) AS n_actual"),
         F.expr("count_if(forecast != 0) AS n_forecast"),
-        F.expr("count_if(actual != 0 AND foreseen) AS n_hit"),
-        F.expr("count_if(forecast != 0 AND NOT borne_out) AS n_false"),
+        F.expr("count_if(actual != 0 AND hit) AS n_hit"),
+        F.expr("count_if(forecast != 0 AND NOT met) AS n_false"),
     )
 
 

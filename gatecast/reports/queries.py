@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.domain import MEDIAN, MEDIAN_TYPES
+from gatecast.domain import MEDIAN, MEDIAN_TYPES, TRUE_CLOCKS
 from gatecast.functions.ranges import utc
 from gatecast.plans.capacity import group_capacity, point_capacity
 from gatecast.plans.evaluation import evaluate
@@ -53,6 +53,12 @@ def evaluation_restatement_diff(
     return accuracy.restatements(Tables(spark, folder), published_at)
 
 
+def evaluation_clock_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How each group's day-ahead error would change if the clock quirks were switched off."""
+    tables = Tables(spark, folder)
+    return accuracy.compare_by_group(evaluate(tables), evaluate(tables, TRUE_CLOCKS))
+
+
 def provider_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly league table of each group's providers."""
     return providers.weekly_ranking(provider_pairs(Tables(spark, folder), [MEDIAN]))

@@ -7,7 +7,8 @@ WITH usable AS (
     SELECT bounds.*, first(pct ORDER BY modified DESC, event_id DESC) AS pct
     FROM bounds
     LEFT JOIN usable
-        ON usable.id_mp = bounds.id_mp AND start_validity <= valid_from AND valid_from < end_validity
+        ON usable.id_mp = bounds.id_mp
+        AND start_validity <= valid_from AND valid_from < end_validity
     GROUP BY ALL
 ), changes AS (
     FROM winners QUALIFY pct IS DISTINCT FROM lag(pct) OVER (PARTITION BY id_mp ORDER BY valid_from)

@@ -89,9 +89,10 @@ class FeedHealth(StreamJob):
 
         # A window may begin the day before a message, and end the day after it begins.
         days = _widened(self._messages.last_written(), by=-1)
+        window = F.window("published_at", WINDOW_LENGTH, slideDuration="1 hour")
         windows = (
             self._messages.read(_widened(days, by=1))
-            .groupBy(F.window("published_at", WINDOW_LENGTH, "1 hour")["start"].alias("window_start"))
+            .groupBy(window["start"].alias("window_start"))
             .agg(
                 deliveries,
                 F.count("*").alias("n_messages"),

@@ -45,16 +45,18 @@ class DayAheadAvailability(StreamJob):
 
         with cached(self._group_days_in_reach(batch)) as touched:
             dates = self._days.partitions_of(touched)
-            days = lookup(self._days.read(dates), touched, _GROUP_DAY, "left_semi")
-            events = lookup(self._events.read(), days.select("id_mp").distinct(), ["id_mp"], "left_semi")
-            renewed = gate_rows(known_by_group(days, with_plan_span(events), [DAY_AHEAD])).drop("gate")
+            renewed = self._known_on(lookup(self._days.read(dates), touched, _GROUP_DAY, "semi"))
             stored = self._known.read(dates).withColumn("origin", day_origin("ts_h"))
-            untouched = lookup(stored, touched, _GROUP_DAY, "left_anti").drop("origin")
+            untouched = lookup(stored, touched, _GROUP_DAY, "anti").drop("origin")
             self._known.replace_partitions(dates, untouched.unionByName(renewed), batch)
 
     def result(self) -> DataFrame:
         return self._known.read()
 
+    def _known_on(self, days: DataFrame) -> DataFrame:
+        events = lookup(self._events.read(), days.select("id_mp").distinct(), ["id_mp"], "semi")
+        return gate_rows(known_by_group(days, with_plan_span(events), [DAY_AHEAD])).drop("gate")
+
     def _group_days_in_reach(self, batch: int) -> DataFrame:
         bounds = ("start_validity", "end_validity", "start_reference", "end_reference")
         changed_plans = (

@@ -40,7 +40,8 @@ def spelled(instant: datetime) -> str:
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     """Write all input tables. Documents and events without an id are numbered from 1."""
     for name, schema in SCHEMAS.items():
-        numbered = [{"doc_id": n, "event_id": n} | row for n, row in enumerate(rows.get(name, []), 1)]
+        given = enumerate(rows.get(name, []), start=1)
+        numbered = [{"doc_id": n, "event_id": n} | row for n, row in given]
         table = pa.Table.from_pylist(numbered, to_arrow_schema(StructType.fromDDL(schema)))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -38,7 +38,7 @@ CASES = {
     },
     "filed in the same second": {"events": [event(1, 9, 10), event(0, 9, 30), event(0, 9, 20)]},
     "news at every gate": {
-        "events": [event(0, 23, 90), *(event(0, 23, hour, filed=hour) for hour in (6, 8, 12, 16, 18))]
+        "events": [event(0, 23, 90), *(event(0, 23, h, filed=h) for h in (6, 8, 12, 16, 18))]
     },
     "known only intraday": {"events": [event(0, 23, 40, filed=3)]},
     "withdrawn intraday": {"events": [event(0, 23, 80), event(0, 23, None, filed=10)]},
@@ -64,7 +64,9 @@ def case_tables(make_tables):
             document(9, [[70]] * 24, id_fg=n, id_mp=n, **case.get("clock", {}))
             for n, case in numbered.items()
         ],
-        outage_events=[e | {"id_series": n} for n, case in numbered.items() for e in case["events"]],
+        outage_events=[
+            outage | {"id_series": n} for n, case in numbered.items() for outage in case["events"]
+        ],
         **master_data(*numbered),
     )
 

@@ -115,7 +115,8 @@ def test_a_restarted_backfill_redoes_only_unrecorded_weeks(make_tables, tmp_path
 
     second = Backfill(tables, str(tmp_path), attempt=2)
     second.run()
-    assert listed(second.results.read(), "ts_h", "attempt") == [(0, 1), (167, 1), (168, 2), (600, 2)]
+    attempts = listed(second.results.read(), "ts_h", "attempt")
+    assert attempts == [(0, 1), (167, 1), (168, 2), (600, 2)]
     assert second.pending_weeks() == []
 
 

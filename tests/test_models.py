@@ -44,7 +44,8 @@ def test_robust_factors_reach_the_least_loss(spark, folder):
     assert sorted((row.id_fg, row.id_pr) for row in result) == sorted(feeds)
     for row in result:
         rows = feeds[row.id_fg, row.id_pr]
-        assert (row.n_hours, row.delta) == pytest.approx((len(rows), rows.v_metered.abs().mean() / 10))
+        assert row.n_hours == len(rows)
+        assert row.delta == pytest.approx(rows.v_metered.abs().mean() / 10)
         assert row.mean_loss == pytest.approx(huber_loss(rows, row.delta, row.factor))
         # The loss is convex, so a factor that its neighbours cannot beat is the best of all.
         nearby = min(huber_loss(rows, row.delta, row.factor + step) for step in (-1e-6, 1e-6))
@@ -142,12 +143,13 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, make_tables, peaks, clu
 
 def test_the_classifier_equals_newtons_solution(spark, folder):
     rows = rated_consensus(folder)
-    load, spread = ((rows[name] / rows.capacity).clip(0, 1) for name in ("median_kwh", "spread_kwh"))
+    load, spread = ((kwh / rows.capacity).clip(0, 1) for kwh in (rows.median_kwh, rows.spread_kwh))
     features = np.column_stack([np.ones(len(rows)), load, load**2, spread])
     is_large = (10 * (rows.median_kwh - rows.v_metered).abs() > rows.capacity).to_numpy()
     trains = (rows.ts_h < queries.CUTOFF).to_numpy()
 
-    x, y, ridge, weights = features[trains], is_large[trains], np.diag([0, 1e-3, 1e-3, 1e-3]), np.zeros(4)
+    x, y = features[trains], is_large[trains]
+    ridge, weights = np.diag([0, 1e-3, 1e-3, 1e-3]), np.zeros(4)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * p * (1 - p)) @ x / len(x) + ridge

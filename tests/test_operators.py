@@ -24,7 +24,9 @@ def dice() -> random.Random:
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_blocked_window_equals_a_plain_window(spark, dice, block_size):
-    values = [(key, n, dice.randrange(-5, 9), dice.choice([None, n])) for key in (1, 2) for n in range(60)]
+    values = [
+        (key, n, dice.randrange(-5, 9), dice.choice([None, n])) for key in (1, 2) for n in range(60)
+    ]
     rows = spark.createDataFrame(dice.sample(values, 80), "key int, n int, value int, maybe int")
     blocked = ordered.blocked_window(
         rows,
@@ -62,7 +64,8 @@ def test_median_is_exact_for_small_and_large_groups(spark, dice, crowded):
     groups = {n: [dice.randrange(-9, 9) / 2 for _ in range(n)] for n in (1, 2, 3, 4, 5, 6, 50, 51)}
     groups[0] = [3.0] * 20
     rows = spark.createDataFrame(
-        [(key, value) for key, values in groups.items() for value in values], "key int, value double"
+        [(key, value) for key, values in groups.items() for value in values],
+        "key int, value double",
     )
     summary = summarize_with_median(rows, ["key"], "value", F.count("*"), crowded=crowded)
     assert listed(summary) == [
@@ -141,7 +144,8 @@ def test_sweep_counts_touching_intervals_as_one_at_a_time(spark):
 
 
 def test_runs_of_hours(spark):
-    rows = spark.createDataFrame([(1, at(h)) for h in (0, 0.5, 1, 2, 5, 9)], "key int, ts_h timestamp")
+    hours = [(1, at(hour)) for hour in (0, 0.5, 1, 2, 5, 9)]
+    rows = spark.createDataFrame(hours, "key int, ts_h timestamp")
     shape = ("first_hour", "last_hour", "n_hours")
     exact = runs.consecutive_hours(rows, ["key"])
     assert listed(exact, *shape) == [(0, 2, 3), (0.5, 0.5, 1), (5, 5, 1), (9, 9, 1)]

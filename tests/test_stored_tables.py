@@ -56,8 +56,9 @@ def test_a_reversed_range_removes_nothing(table, labelled, start, end):
 def test_a_failed_replacement_loses_nothing(table, labelled):
     before = listed(table.read())
     label = F.when(F.col("ts_h") > at(24), F.raise_error("made-up failure")).otherwise("new")
+    failing = labelled("", 1, 30).withColumn("label", label)
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace_range(TimeRange(at(0), at(99)), labelled("", 1, 30).withColumn("label", label))
+        table.replace_range(TimeRange(at(0), at(99)), failing)
     assert listed(table.read()) == before
 
 

@@ -54,11 +54,11 @@ def test_crashes_between_writes_lose_and_double_nothing(
 ):
     job_type, source = JOBS[name]
     tables = Tables(spark, awkward_folder)
-    rows = source(tables)
+    rows, half = source(tables), F.pmod(F.hash("*"), 2)
 
     def survives(batch: int) -> bool:
         try:
-            job_type(tables, str(tmp_path)).apply(rows.where(F.pmod(F.hash("*"), 2) == batch), batch)
+            job_type(tables, str(tmp_path)).apply(rows.where(half == batch), batch)
         except Crash:
             return False
         return True
@@ -69,7 +69,9 @@ def test_crashes_between_writes_lose_and_double_nothing(
     assert_same_rows(job_type(tables, str(tmp_path)).result(), defined_rows(awkward_folder, name))
 
 
-def test_a_stream_resumes_with_the_batch_it_died_in(spark, make_tables, tmp_path, crash_after_each_write):
+def test_a_stream_resumes_with_the_batch_it_died_in(
+    spark, make_tables, tmp_path, crash_after_each_write
+):
     tables = make_tables(metered_series=[meter_document([[4]])], **master_data(1))
     tables.metered_series.write.parquet(f"{tmp_path}/arrived")
     stream = follow_folder(spark, f"{tmp_path}/arrived", tables.metered_series.schema)
