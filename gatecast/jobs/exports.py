@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import GROUP_LEVEL, METERED_ENERGY
-from gatecast.functions.hoursets import hourly_list
 from gatecast.functions.instants import utc_day, utc_hour, utc_midnight
 from gatecast.functions.ranges import TimeRange
 from gatecast.operators.documents import all_slots, with_reading_totals
+from gatecast.operators.hoursets import hourly_list
 from gatecast.sources import schemas, text
 
 _GROUP_DOCUMENTS = f"""

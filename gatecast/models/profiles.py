@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.domain import POINT_HOUR
-from gatecast.functions.hoursets import HOURS_PER_DAY, hourly_list
 from gatecast.functions.instants import utc_hour
+from gatecast.operators.hoursets import HOURS_PER_DAY, hourly_list
 from gatecast.operators.joins import lookup
 
 # Clustering starts this many times, since a single start can settle far from the best division.

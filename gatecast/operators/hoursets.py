@@ -5,9 +5,9 @@ shuffle days instead of hours. Such a row has a column `origin`, the instant of
 is midnight UTC, except in series whose hours do not begin on the full hour.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.instants import DAY, HOUR, shift
@@ -51,6 +51,17 @@ def each_hour(days: DataFrame, hours: str = "hours") -> DataFrame:
     )
 
 
+def first_claims(claims: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each hour of a key to the first row that has it in `hours`; drop rows left with none."""
+    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        claims.withColumn("_taken", F.bit_or("hours").over(earlier))
+        .withColumn("hours", F.expr("hours & ~coalesce(_taken, 0)"))
+        .where("hours != 0")
+        .drop("_taken")
+    )
+
+
 def has_hour(hours: str) -> Column:
     """Whether the row's `hour_of_day` is in a set."""
     return F.expr(f"getbit({hours}, hour_of_day) = 1")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import GROUP_HOUR, GROUP_POINT_HOUR, INSTALLED_CAPACITY
-from gatecast.functions.hoursets import (
+from gatecast.functions.instants import utc_hour
+from gatecast.functions.nulls import present
+from gatecast.operators.documents import of_points, unnest_hours
+from gatecast.operators.hoursets import (
     collect_hours,
     day_origin,
     each_hour,
     hourly_list,
     hours_between,
 )
-from gatecast.functions.instants import utc_hour
-from gatecast.functions.nulls import present
-from gatecast.operators.documents import of_points, unnest_hours
 from gatecast.operators.joins import day_join
 from gatecast.plans.points import validity_steps
 from gatecast.sources.tables import Tables

@@ -7,21 +7,23 @@ Only the winning announcements are unnested to hours, straight into the aggregat
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import GATES, GROUP_HOUR, GROUP_POINT_HOUR
-from gatecast.functions.instants import HOUR, MILLISECOND, seconds_between
+from gatecast.functions.instants import HOUR, MILLISECOND
+from gatecast.operators.hoursets import first_claims
+from gatecast.operators.joins import lookup
 from gatecast.plans.outages import spoken_hours
 from gatecast.plans.spine import SERVED_HOURS, Closure, clocked_hours, closures_of
 
 _POINT_DAY = ("id_fg", "id_mp", "origin")
+_SCHEDULE = ("id_mp", "origin", "closings")
 
-# Of the events filed by a closure, the least of these wins. The flags sort nulls last.
-_PRECEDENCE = """struct(
-    lead_s,
+# Of events filed equally long before a closure, the least wins. The flags sort nulls last.
+_TIE_BREAK = """struct(
     start_validity IS NULL, start_validity, end_validity IS NULL, end_validity, pct IS NULL, pct,
-    event_id, doc_id, clock_minutes, offset_ms
+    event_id
 )"""
 
 
@@ -30,33 +32,27 @@ def last_announcements(
 ) -> DataFrame:
     """For each point, day and closure, the events filed last by then and the `hours` they win.
 
-    `closure` is a position in `closures`. Filing times count in whole seconds.
-
-    Events that speak about the same hours, like the versions of a plan, compete before the
-    shuffle. The window thus sees one row per set of hours, however many events a point has.
+    `closure` is a position in `closures`, and `lead_s` the whole seconds from filing to closing.
+    Copies of documents and events that cannot win are removed before the two meet, so a point
+    with very many of both does not multiply them.
     """
-    same_day = [column for column in days.columns if column != "doc_id"]
-    first_copies = days.groupBy(*same_day).agg(F.min("doc_id").alias("doc_id"))
-    closing_times = F.array(*(closure.instant() for closure in closures))
-    finalists = (
-        spoken_hours(first_copies, enveloped)
-        .select("*", F.posexplode(closing_times).alias("closure", "closes"))
-        .withColumn("lead_s", seconds_between("modified", "closes"))
-        .where("lead_s >= 0")
-        .groupBy(*_POINT_DAY, "closure", "hours")
-        .agg(F.min(F.expr(_PRECEDENCE)).alias("event"))
-    )
-    better = (
-        Window.partitionBy(*_POINT_DAY, "closure")
-        .orderBy("event")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    closings = F.array(*(F.unix_seconds(closure.instant()) for closure in closures))
+    documents = (
+        days.withColumn("closings", closings)
+        .groupBy("id_fg", *_SCHEDULE, "hours", "clock_minutes", "offset_ms")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
-    return (
-        finalists.repartition(*_POINT_DAY)
-        .withColumn("taken", F.bit_or("hours").over(better))
-        .selectExpr(*_POINT_DAY, "closure", "hours & ~coalesce(taken, 0) AS hours", "event.*")
-        .where("hours != 0")
+    contenders = _contenders(documents.select(*_SCHEDULE).distinct(), enveloped)
+    claims = (
+        lookup(documents, contenders.withColumnRenamed("hours", "spoken"), _SCHEDULE)
+        .withColumn("hours", F.expr("hours & spoken"))
+        .repartition(*_POINT_DAY)
+        .selectExpr("*", "posexplode(closings) AS (closure, closes)")
+        .selectExpr("*", "closes - filed AS lead_s")
+        .where("lead_s >= 0")
     )
+    winners = first_claims(claims, [*_POINT_DAY, "closure"], ["lead_s", "event", "doc_id"])
+    return winners.select("*", "event.event_id", "event.pct")
 
 
 def known_by_point(days: DataFrame, enveloped: DataFrame) -> DataFrame:
@@ -113,6 +109,24 @@ def serves(closure: Closure) -> str:
     return f"({closure.name}_hour BETWEEN {first} AND {last})"
 
 
+def _contenders(schedules: DataFrame, enveloped: DataFrame) -> DataFrame:
+    """The events that can win an hour under a point's closing times of a day.
+
+    Events filed between the same two closings are known together, so only the last of them to
+    speak about an hour counts. Those that speak about the same hours, like the versions of a
+    plan, compete before the shuffle. At most 24 per closing remain.
+    """
+    filings = (
+        spoken_hours(schedules, enveloped)
+        .selectExpr("*", "unix_seconds(modified) AS filed", f"{_TIE_BREAK} AS event")
+        .selectExpr("*", "size(filter(closings, closes -> closes >= filed)) AS known_by")
+        .groupBy(*_SCHEDULE, "known_by", F.col("spoken").alias("hours"))
+        .agg(F.expr("min(struct(-filed AS age, event, filed)) AS last"))
+    )
+    contenders = first_claims(filings, [*_SCHEDULE, "known_by"], ["last"])
+    return contenders.select(*_SCHEDULE, "hours", "last.filed", "last.event")
+
+
 def _group_view(closure: Closure, position: int) -> tuple[Column, Column]:
     known = f"FILTER (WHERE closures & {1 << position} != 0)"
     local_hour = f"max(clock_hour) {known} + max(offset_ms) {known} / {HOUR // MILLISECOND}"

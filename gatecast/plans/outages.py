@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import OUTAGE_EVENTS
-from gatecast.functions.hoursets import each_hour, has_hour, hours_between
+from gatecast.operators.hoursets import each_hour, has_hour, hours_between
 from gatecast.operators.joins import day_join, lookup
 
 PLAN_KEY = ("id_series", "start_reference", "end_reference")
@@ -45,9 +45,9 @@ def envelopes(events: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def spoken_hours(days: DataFrame, enveloped: DataFrame) -> DataFrame:
-    """Pair reported days with their point's events, and narrow `hours` to what each speaks about.
+    """Pair days of points with their events, and add the set of hours `spoken` about by each.
 
-    The sets `before`, `inside` and `after` tell why. The narrowed set may be empty.
+    It may be empty. The sets `before`, `inside` and `after` make it up.
     """
     reaching = enveloped.selectExpr(
         "*",
@@ -62,13 +62,13 @@ def spoken_hours(days: DataFrame, enveloped: DataFrame) -> DataFrame:
     return (
         day_join(days, reaching, ["id_mp"], "origin", "reach_start", "reach_end")
         .withColumns(parts)
-        .withColumn("hours", F.expr("hours & (before | inside | after)"))
+        .withColumn("spoken", F.expr("before | inside | after"))
     )
 
 
 def candidates(days: DataFrame, enveloped: DataFrame) -> DataFrame:
     """One row per document hour and event that speaks about it."""
     reasons = (has_hour(part).alias(f"is_{part}") for part in ("before", "inside", "after"))
-    return each_hour(spoken_hours(days, enveloped)).select(
+    return each_hour(spoken_hours(days, enveloped), "hours & spoken").select(
         "doc_id", "ts_h", "event_id", "id_fg", "id_mp", *reasons, "pct", "modified"
     )

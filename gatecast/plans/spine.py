@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import AVAILABILITY, DAY_AHEAD, GATES, INTRADAY_GATE_HOURS, Clocks
-from gatecast.functions.hoursets import day_origin, each_hour, hours_between
 from gatecast.functions.instants import DAY, HOUR, MILLISECOND, MINUTE, shift, utc_hour
 from gatecast.functions.nulls import present
 from gatecast.operators.documents import of_points
+from gatecast.operators.hoursets import day_origin, each_hour, hours_between
 
 # The local hours, ends included and not wrapped at 24, that each closure number serves.
 SERVED_HOURS = {1: (0, 23), 2: (24, 48)}

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import DAY_AHEAD
-from gatecast.functions.hoursets import day_origin
 from gatecast.functions.nulls import present
+from gatecast.operators.hoursets import day_origin
 from gatecast.operators.joins import day_join, lookup
 from gatecast.plans.gates import gate_rows, known_by_group
 from gatecast.plans.outages import PLAN_KEY, point_events, with_plan_span
@@ -69,5 +69,8 @@ class DayAheadAvailability(StreamJob):
             )
             .where(F.col("batch") == batch)
         )
-        in_reach = day_join(self._days.read(), changed_plans, ["id_mp"], "origin", "first", "last")
+        reach = changed_plans.groupBy("id_mp").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
+        in_reach = day_join(self._days.read(), reach, ["id_mp"], "origin", "first", "last")
         return in_reach.select(*_GROUP_DAY).distinct()

@@ -7,9 +7,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from gatecast.functions import hoursets, instants
+from gatecast.functions import instants
 from gatecast.functions.measures import capped
 from gatecast.functions.ranges import TimeRange, parse_instant
+from gatecast.operators import hoursets
 from tests.rows import at, listed
 
 NOT_INSTANTS = [
