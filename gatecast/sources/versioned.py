@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.instants import utc_day
 from gatecast.functions.ranges import TimeRange
 from gatecast.sources import files
-from gatecast.sources.workspace import PARQUET_OPTIONS, cached, no_rows
+from gatecast.sources.workspace import PARQUET_OPTIONS, materialize, no_rows
 
 _PARTITION = "part"
 _BUCKETS = 16
@@ -113,9 +113,9 @@ class VersionedTable:
         if not self.partitions():
             self.append(combine(rows), batch)
             return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
+        rows = materialize(rows, "rows")
+        touched = self.partitions_of(rows)
+        self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, batch: int | None = None

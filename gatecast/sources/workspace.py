@@ -1,8 +1,6 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +39,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, fresh_folder(rows.sparkSession, purpose))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions within a block. What an executor loses is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no tasks."""
     return spark.createDataFrame([], schema).where("false")

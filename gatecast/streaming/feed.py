@@ -10,7 +10,7 @@ from gatecast.functions.instants import HOUR, micros_between
 from gatecast.sources.feed import ACCEPTED, Quarantine, accepted, check_messages
 from gatecast.sources.tables import Tables
 from gatecast.sources.versioned import DailyTable
-from gatecast.sources.workspace import cached
+from gatecast.sources.workspace import materialize
 from gatecast.streaming.job import StreamJob
 
 # The feed is monitored in windows of this length, at most a day, that start every hour.
@@ -44,10 +44,10 @@ class FeedRevisions(StreamJob):
         self._revisions = DailyTable(self.spark, f"{path}/revisions", _REVISIONS, "ts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(check_messages(rows).drop("vals")) as checked:
-            self.quarantine.add_rejected(checked)
-            versions = accepted(checked).select(*DOCUMENT_KEY, "message_id", "last_m", "total_kwh")
-            self._versions.merge(versions, lambda both: both.distinct(), batch)
+        checked = materialize(check_messages(rows).drop("vals"), "checked")
+        self.quarantine.add_rejected(checked)
+        versions = accepted(checked).select(*DOCUMENT_KEY, "message_id", "last_m", "total_kwh")
+        self._versions.merge(versions, lambda both: both.distinct(), batch)
 
         days = self._versions.last_written()
         version = F.struct("last_m", "message_id", "total_kwh")

@@ -12,7 +12,7 @@ from gatecast.plans.outages import PLAN_KEY, point_events, with_plan_span
 from gatecast.plans.spine import REPORTED_DAYS_SCHEMA, reported_days
 from gatecast.sources.tables import Tables
 from gatecast.sources.versioned import BucketedTable, DailyTable
-from gatecast.sources.workspace import cached
+from gatecast.sources.workspace import materialize
 from gatecast.streaming.job import StreamJob
 
 _EVENTS = """
@@ -43,12 +43,12 @@ class DayAheadAvailability(StreamJob):
         arrived = point_events(rows, self.tables.series_definitions).where(present("id_mp"))
         self._events.append(arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
 
-        with cached(self._group_days_in_reach(batch)) as touched:
-            dates = self._days.partitions_of(touched)
-            renewed = self._known_on(lookup(self._days.read(dates), touched, _GROUP_DAY, "semi"))
-            stored = self._known.read(dates).withColumn("origin", day_origin("ts_h"))
-            untouched = lookup(stored, touched, _GROUP_DAY, "anti").drop("origin")
-            self._known.replace_partitions(dates, untouched.unionByName(renewed), batch)
+        touched = materialize(self._group_days_in_reach(batch), "touched")
+        dates = self._days.partitions_of(touched)
+        renewed = self._known_on(lookup(self._days.read(dates), touched, _GROUP_DAY, "semi"))
+        stored = self._known.read(dates).withColumn("origin", day_origin("ts_h"))
+        untouched = lookup(stored, touched, _GROUP_DAY, "anti").drop("origin")
+        self._known.replace_partitions(dates, untouched.unionByName(renewed), batch)
 
     def result(self) -> DataFrame:
         return self._known.read()
