@@ -37,10 +37,12 @@ def lookup(
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows that are not among the known ones, where null equals null."""
-    same = [F.expr(f"fresh.{column} <=> known.{column}") for column in rows.columns]
-    fresh = rows.distinct().alias("fresh")
-    return fresh.join(known.hint("merge").alias("known"), same, "left_anti")
+    """The distinct rows that are not among the known ones, where null equals null.
+
+    This takes one shuffle, ahead of which copies collapse; `subtract` would take three.
+    """
+    both = rows.selectExpr("*", "true AS _new").unionByName(known.selectExpr("*", "false AS _new"))
+    return both.groupBy(*rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
 
 
 def day_join(

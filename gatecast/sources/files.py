@@ -6,6 +6,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

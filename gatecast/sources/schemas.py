@@ -45,3 +45,17 @@ STAMPED_SERIES = _documents("v: double, m: timestamp")
 METERED_SERIES = _documents("v: struct<v: double>")
 STAMPED_METERED_SLOT = "v: struct<v: double>, m: timestamp"
 STAMPED_METERED_SERIES = _documents(STAMPED_METERED_SLOT)
+
+# The input tables with all of their fields.
+TABLES = {
+    "forecasts": FORECASTS,
+    "planned_series": STAMPED_SERIES,
+    "raw_series": STAMPED_SERIES,
+    "metered_series": STAMPED_METERED_SERIES,
+    "metered_feed": METERED_FEED,
+    "outage_events": OUTAGE_EVENTS,
+    "series_definitions": SERIES_DEFINITIONS,
+    "meter_points": METER_POINTS,
+    "meter_point_details": METER_POINT_DETAILS,
+    "job_requests": JOB_REQUESTS,
+}

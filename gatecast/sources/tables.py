@@ -18,17 +18,19 @@ class Tables:
 
     def where(self, **conditions: Column) -> Self:
         """The same tables, with the named ones narrowed to the rows that meet a condition."""
-        unknown = [name for name in conditions if not hasattr(Tables, name)]
+        unknown = sorted(conditions.keys() - schemas.TABLES.keys())
         if unknown:
             raise ValueError(f"no such tables: {unknown}")
         return replace(self, filters=(*self.filters, *conditions.items()))
 
     @property
     def forecasts(self) -> DataFrame:
+        """Hourly forecasts in kWh per group, provider and type, with a value for each market."""
         return self._read("forecasts", schemas.FORECASTS)
 
     @property
     def planned_series(self) -> DataFrame:
+        """Daily documents of the availability that came about, and of grid limits."""
         return self._read("planned_series", schemas.SERIES)
 
     @property
@@ -38,10 +40,12 @@ class Tables:
 
     @property
     def raw_series(self) -> DataFrame:
+        """Daily documents of installed capacity, telemetry power and wind speed."""
         return self._read("raw_series", schemas.SERIES)
 
     @property
     def metered_series(self) -> DataFrame:
+        """Daily documents of metered energy. They come late and may be stored more than once."""
         return self._read("metered_series", schemas.METERED_SERIES)
 
     @property
@@ -51,26 +55,32 @@ class Tables:
 
     @property
     def metered_feed(self) -> DataFrame:
+        """Broker messages whose JSON body is a version of a metered document."""
         return self._read("metered_feed", schemas.METERED_FEED)
 
     @property
     def outage_events(self) -> DataFrame:
+        """Announced availability in percent. Each new version of a plan adds rows."""
         return self._read("outage_events", schemas.OUTAGE_EVENTS)
 
     @property
     def series_definitions(self) -> DataFrame:
+        """The meter point and meter type of each series of events."""
         return self._read("series_definitions", schemas.SERIES_DEFINITIONS)
 
     @property
     def meter_points(self) -> DataFrame:
+        """Each meter point's current group, status and labels."""
         return self._read("meter_points", schemas.METER_POINTS)
 
     @property
     def meter_point_details(self) -> DataFrame:
+        """The periods in which a point counts towards its group's capacity."""
         return self._read("meter_point_details", schemas.METER_POINT_DETAILS)
 
     @property
     def job_requests(self) -> DataFrame:
+        """The scheduler's calls of the evaluation, as positional arguments."""
         return self._read("job_requests", schemas.JOB_REQUESTS)
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -55,6 +55,7 @@ class VersionedTable:
         self.path = path
         self._partition = partition.alias(_PARTITION)
         self._empty = no_rows(spark, schema)
+        self._latest: _Version | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
@@ -113,7 +114,7 @@ class VersionedTable:
         if not self.partitions():
             self.append(combine(rows), batch)
             return
-        rows = materialize(rows, "rows")
+        rows = materialize(rows, "merging")
         touched = self.partitions_of(rows)
         self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
 
@@ -125,7 +126,7 @@ class VersionedTable:
             return
         current = self._current()
         version = current.successor(self._write(rows), partitions, batch)
-        file = f"{self.path}/versions/{version.number:012d}.json"
+        file = self._version_file(version.number)
         files.create_text(self.spark, file, json.dumps(asdict(version)))
 
     def superseded_folders(self) -> list[str]:
@@ -154,11 +155,19 @@ class VersionedTable:
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
 
     def _current(self) -> _Version:
-        folder = f"{self.path}/versions"
-        names = files.list_names(self.spark, folder)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        """The latest version. Its folder is listed only once, since streams make it long."""
+        if self._latest is None:
+            names = files.list_names(self.spark, f"{self.path}/versions")
+            self._latest = self._load(int(names[-1].removesuffix(".json"))) if names else _Version()
+        while files.exists(self.spark, self._version_file(self._latest.number + 1)):
+            self._latest = self._load(self._latest.number + 1)
+        return self._latest
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
 
 class BucketedTable(VersionedTable):

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while their inputs stream in.
 
 Meter documents come up to weeks late and none may be dropped, so no watermark could ever expire
-state held by Spark. The jobs keep their state in partitioned tables instead. A batch opens only
-the partitions it touches, and the rest of the history costs neither memory nor time.
+state held by Spark. The jobs keep their state in partitioned tables instead. It costs no memory,
+and a batch rewrites only the partitions it touches.
 """

@@ -27,7 +27,10 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "series_definitions": [dice.definition(n) for n in range(12)],
         "meter_points": [dice.point(n) for n in POINTS[:-1]],
         "meter_point_details": dice.with_repeats([dice.validity() for _ in range(30)]),
-        "job_requests": [{"request_id": 1, "args": arguments(0, 48)}],
+        "job_requests": [
+            {"request_id": 2, "args": arguments(24, 72, since=48)},
+            {"request_id": 1, "args": arguments(0, 48)},
+        ],
     }
 
 

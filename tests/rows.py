@@ -15,19 +15,6 @@ from gatecast.sources import schemas
 START = datetime(2024, 3, 25, tzinfo=UTC)
 HOUR_MS = 3_600_000
 
-SCHEMAS = {
-    "forecasts": schemas.FORECASTS,
-    "planned_series": schemas.STAMPED_SERIES,
-    "raw_series": schemas.STAMPED_SERIES,
-    "metered_series": schemas.STAMPED_METERED_SERIES,
-    "metered_feed": schemas.METERED_FEED,
-    "outage_events": schemas.OUTAGE_EVENTS,
-    "series_definitions": schemas.SERIES_DEFINITIONS,
-    "meter_points": schemas.METER_POINTS,
-    "meter_point_details": schemas.METER_POINT_DETAILS,
-    "job_requests": schemas.JOB_REQUESTS,
-}
-
 
 def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
@@ -39,7 +26,7 @@ def spelled(instant: datetime) -> str:
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     """Write all input tables. Documents and events without an id are numbered from 1."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in schemas.TABLES.items():
         given = enumerate(rows.get(name, []), start=1)
         numbered = [{"doc_id": n, "event_id": n} | row for n, row in given]
         table = pa.Table.from_pylist(numbered, to_arrow_schema(StructType.fromDDL(schema)))

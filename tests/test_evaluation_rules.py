@@ -5,7 +5,7 @@ Each case is a group of its own, whose only meter point and outage series have t
 
 import pytest
 
-from gatecast.domain import TRUE_CLOCKS
+from gatecast.domain import GATES, TRUE_CLOCKS
 from gatecast.plans import queries
 from gatecast.plans.evaluation import evaluate
 from gatecast.sources.workspace import materialize
@@ -177,3 +177,14 @@ def test_a_document_changed_at_the_very_instant_is_read(spark, make_tables):
     changes = [at(5 - SECOND), at(5), None]
     tables = make_tables(metered_series=[meter_document([[1]], last_m=when) for when in changes])
     assert listed(queries.metered_changed_slots(spark, tables.folder, at(5)), "doc_id") == [(2,)]
+
+
+def test_a_point_in_many_groups_with_many_events_stays_cheap(spark, make_tables):
+    """Pairing each of these documents with each event and closure would make 12 billion rows."""
+    tables = make_tables(
+        planned_series=[document(9, [[]] * 2, id_fg=n) for n in range(10_000)],
+        outage_events=[event(0, 1, n, filed=-13 - n * SECOND) for n in range(100_000)],
+        **master_data(1),
+    )
+    known = queries.gate_availability(spark, tables.folder)
+    assert listed(known.groupBy("availability").count()) == [(0, 10_000 * 2 * len(GATES))]

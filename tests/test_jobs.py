@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from gatecast import cli
-from gatecast.functions.ranges import TimeRange
+from gatecast import cli, definitions
+from gatecast.functions.ranges import TimeRange, parse_instant
 from gatecast.jobs import exports, queries, requests
 from gatecast.jobs.backfill import Backfill
 from gatecast.jobs.environment import Environment
 from gatecast.jobs.publish import publish, result_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import arguments, at, forecast, listed, master_data, meter_document
 
 
@@ -64,6 +64,26 @@ def test_requests_are_handled_in_order_and_logged(spark, tables, caplog):
     assert caplog.text.count("Row(") == 10
 
 
+def test_the_run_log_equals_replaying_the_requests_in_sql(spark, awkward_folder):
+    stored, expected = [], []
+    for request in run_sql(awkward_folder, "FROM job_requests ORDER BY request_id").to_pylist():
+        start, end, first_day, last_day, *_, since = request["args"][4:12]
+        narrowed = f"""
+            WITH forecasts AS (FROM forecasts WHERE ts_h BETWEEN '{start}' AND '{end}'),
+            planned_series AS (FROM planned_series WHERE ts BETWEEN '{first_day}' AND '{last_day}'),
+            raw_series AS (FROM raw_series WHERE ts BETWEEN '{first_day}' AND '{last_day}'),
+            metered_series AS (FROM metered_series WHERE last_m >= '{since}')
+            FROM ({definitions.statement("forecast_evaluation")})
+        """
+        written = run_sql(awkward_folder, narrowed)["ts_h"].to_pylist()
+        kept = [hour for hour in stored if not parse_instant(start) < hour < parse_instant(end)]
+        deleted, stored = len(stored) - len(kept), kept + written
+        expected.append((request["request_id"], deleted, len(written), len(stored)))
+
+    runs = queries.evaluation_entry_point(spark, awkward_folder)
+    assert listed(runs, "request_id", "rows_deleted", "rows_written", "table_rows") == expected
+
+
 def test_a_failure_is_logged_and_raised(spark, tmp_path, monkeypatch):
     environment = Environment.in_folders(spark, f"{tmp_path}/input", f"{tmp_path}/output")
 

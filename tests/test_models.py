@@ -1,5 +1,7 @@
 """The models that SQL cannot state, against dense solutions and on held-out hours."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -29,6 +31,12 @@ def rated_consensus(folder: str) -> pd.DataFrame:
     return run_sql(folder, f"FROM {joined} WHERE capacity > 0 ORDER BY id_fg, ts_h").to_pandas()
 
 
+def day_profiles(readings: pd.DataFrame) -> pd.DataFrame:
+    hours = readings.ts_h.dt.tz_convert("UTC").dt.hour
+    means = readings.v.clip(lower=0).groupby([readings.id_mp, hours]).mean().unstack(fill_value=0)
+    return means.div(means.sum(axis=1), axis=0).dropna()
+
+
 def huber_loss(rows: pd.DataFrame, delta: float, factor: float) -> float:
     miss = (rows.v_metered - factor * rows.v_at).abs()
     return np.where(miss <= delta, miss**2 / 2, delta * (miss - delta / 2)).mean()
@@ -118,9 +126,7 @@ def test_market_weights_of_equal_and_of_perfectly_mixable_forecasts(make_tables)
 
 def test_every_point_lies_nearest_to_its_own_cluster(spark, folder):
     readings = frame(folder, "metered_point_hours")
-    hours = readings.ts_h.dt.tz_convert("UTC").dt.hour
-    means = readings.v.clip(lower=0).groupby([readings.id_mp, hours]).mean().unstack(fill_value=0)
-    profiles = means.div(means.sum(axis=1), axis=0).dropna()
+    profiles = day_profiles(readings)
 
     result = queries.production_profile_clusters(spark, folder).toPandas()
     result = result.set_index("id_mp").sort_index()
@@ -133,6 +139,17 @@ def test_every_point_lies_nearest_to_its_own_cluster(spark, folder):
     assert list(result.distance) == pytest.approx(distances.min(axis=1), abs=1e-9)
 
 
+def test_clusters_come_close_to_the_best_of_all_divisions(spark, awkward_folder):
+    profiles = day_profiles(frame(awkward_folder, "metered_point_hours")).to_numpy()
+    members = np.eye(4)[list(product(range(4), repeat=len(profiles)))]
+    totals = np.einsum("dpc,ph->dch", members, profiles)
+    explained = ((totals**2).sum(axis=2) / members.sum(axis=1).clip(min=1)).sum(axis=1)
+    least_squares = (profiles**2).sum() - explained.max()
+
+    result = queries.production_profile_clusters(spark, awkward_folder).toPandas()
+    assert (result.distance**2).sum() <= 2 * least_squares
+
+
 @pytest.mark.parametrize("peaks, clusters", [([3, 3], [0, 0]), ([3, 9, 3, 9, 5], [0, 1, 0, 1, 4])])
 def test_few_distinct_profiles_get_a_cluster_each(spark, make_tables, peaks, clusters):
     days = [meter_document([[0]] * peak + [[n + 1]], id_mp=n) for n, peak in enumerate(peaks)]

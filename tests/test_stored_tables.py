@@ -68,6 +68,12 @@ def test_a_reader_keeps_the_version_it_opened(table, labelled):
     assert (opened.count(), table.read().count()) == (7, 0)
 
 
+def test_an_open_table_sees_what_another_job_writes(spark, table, labelled):
+    for hour in (2, 3):
+        DailyTable(spark, table.path, SCHEMA).append(labelled("new", hour))
+    assert hours_of(table, "new") == [2, 3]
+
+
 def test_a_recorded_batch_is_skipped(table, labelled):
     for batch in (0, 0, 1, 0):
         table.append(labelled("new", batch), batch)
