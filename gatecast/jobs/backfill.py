@@ -73,4 +73,4 @@ class Backfill:
 
     def _forecast_hours(self) -> DataFrame:
         forecast = median_forecasts(self._tables.forecasts).select(*GROUP_HOUR).distinct()
-        return side_by_side([metered_hours(self._tables), forecast], GROUP_HOUR, "left_semi")
+        return side_by_side([metered_hours(self._tables), forecast], GROUP_HOUR, "semi")

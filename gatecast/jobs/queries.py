@@ -73,7 +73,7 @@ def evaluation_range_republish(
     early_hours = hours.where("early IS NOT NULL").withColumn("v_metered", F.col("early"))
     results.append(score(tables.forecasts, early_hours).withColumn("load_no", F.lit(1)))
     for _ in range(2):
-        republish(tables.forecasts, hours, results, period, load_no=2)
+        republish(tables, results, period, load_no=2, hours=hours)
     return results.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.instants import HOUR, shift
+from gatecast.functions.ranges import TimeRange
 
 
 def of_points(documents: DataFrame, meter_type: int | None = None) -> DataFrame:
@@ -15,6 +16,12 @@ def of_points(documents: DataFrame, meter_type: int | None = None) -> DataFrame:
     return points if meter_type is None else points.where(F.col("id_mt") == meter_type)
 
 
+def may_reach(period: TimeRange) -> Column:
+    """Whether a document can have a value in a time range, however long its lists are."""
+    hours = F.expr("size(vals.v) + array_max(transform(vals.v, hour -> greatest(size(hour.v), 0)))")
+    return (F.col("ts") <= period.end) & (shift("ts", hours, HOUR) > period.start)
+
+
 def unnest_hours(documents: DataFrame) -> DataFrame:
     """One row per hour entry, with `hour_index`, its `slots` and its start `ts_h`."""
     hours = documents.select("*", F.posexplode("vals.v.v").alias("hour_index", "slots"))

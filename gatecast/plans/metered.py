@@ -38,7 +38,7 @@ def sum_by_group(
     A reading counts for the group its document names, since points move between groups.
     """
     usable = of_points(documents).where(present("id_fg", "ts"))
-    counted = usable.join(active_points(points).select("id_mp"), "id_mp", "left_semi")
+    counted = usable.join(active_points(points).select("id_mp"), "id_mp", "semi")
     readings = unnest_readings(counted, hours_per_slot=1 if clocks.slot_per_hour else 0)
     return readings.groupBy(*GROUP_HOUR).agg(F.sum("v").alias("v_metered"), *measures)
 

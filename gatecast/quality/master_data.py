@@ -12,14 +12,13 @@ from gatecast.operators.documents import of_points
 from gatecast.operators.intervals import with_stretch_start
 from gatecast.operators.joins import lookup, side_by_side
 from gatecast.plans.points import validity_steps
+from gatecast.sources.schemas import DOCUMENT_TABLES
 from gatecast.sources.tables import Tables
 from gatecast.sources.workspace import materialize
 
-_DOCUMENT_TABLES = ("planned_series", "raw_series", "metered_series")
-
 # Each id column with its master table and the tables that use it.
 _FOREIGN_KEYS = (
-    ("id_mp", "meter_points", (*_DOCUMENT_TABLES, "series_definitions", "meter_point_details")),
+    ("id_mp", "meter_points", (*DOCUMENT_TABLES, "series_definitions", "meter_point_details")),
     ("id_series", "series_definitions", ("outage_events",)),
     ("id_fg", "meter_points", ("forecasts",)),
 )
@@ -74,6 +73,6 @@ def _without_master(tables: Tables, column: str, master: str, users: Sequence[st
     uses = (getattr(tables, name).selectExpr(f"'{name}' AS source_table", column) for name in users)
     counts = reduce(DataFrame.unionByName, uses).groupBy("source_table", column).count()
     known = getattr(tables, master).select(column).distinct()
-    return side_by_side([counts.where(present(column)), known], [column], "left_anti").selectExpr(
+    return side_by_side([counts.where(present(column)), known], [column], "anti").selectExpr(
         "source_table", f"{column} AS missing_id", f"'{column}' AS id_column", "count AS n_rows"
     )

@@ -40,7 +40,7 @@ def gaps(readings: DataFrame, points: DataFrame, period: TimeRange) -> DataFrame
     seen = (
         readings.where(period.contains("ts_h") & is_whole_hour("ts_h"))
         .select(*POINT_HOUR)
-        .join(active, "id_mp", "left_semi")
+        .join(active, "id_mp", "semi")
     )
     return gaps_between(seen.unionByName(markers), ["id_mp"])
 

@@ -59,3 +59,4 @@ TABLES = {
     "meter_point_details": METER_POINT_DETAILS,
     "job_requests": JOB_REQUESTS,
 }
+DOCUMENT_TABLES = ("planned_series", "raw_series", "metered_series")

@@ -102,7 +102,7 @@ class VersionedTable:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key their partition does not hold yet."""
         if self.partitions():
-            rows = rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti")
+            rows = rows.join(self.read(self.partitions_of(rows)), list(key), "anti")
         self.append(rows)
 
     def merge(
@@ -114,7 +114,7 @@ class VersionedTable:
         if not self.partitions():
             self.append(combine(rows), batch)
             return
-        rows = materialize(rows, "merging")
+        rows = materialize(self._conformed(rows), "merging")
         touched = self.partitions_of(rows)
         self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
 
@@ -139,10 +139,15 @@ class VersionedTable:
             if folder not in used
         ]
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in its types. Others are ignored; a missing one is an error."""
+        return rows.select(*self._empty.columns).to(self._empty.schema)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         (
-            rows.select(*self._empty.columns, self._partition)
+            self._conformed(rows)
+            .select("*", self._partition)
             .hint("rebalance", _PARTITION)
             .write.options(**PARQUET_OPTIONS)
             .partitionBy(_PARTITION)
@@ -196,7 +201,7 @@ class DailyTable(VersionedTable):
         days = self._days_in(period)
         ends = days & {period.first_day.isoformat(), period.last_day.isoformat()}
         kept = self.read(ends).where(~period.contains(self._instant))
-        self.replace_partitions(days, kept.unionByName(rows))
+        self.replace_partitions(days, kept.unionByName(self._conformed(rows)))
 
     def _days_in(self, period: TimeRange) -> set[str]:
         first, last = period.first_day.isoformat(), period.last_day.isoformat()

@@ -43,18 +43,22 @@ class DayAheadAvailability(StreamJob):
         arrived = point_events(rows, self.tables.series_definitions).where(present("id_mp"))
         self._events.append(arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
 
-        touched = materialize(self._group_days_in_reach(batch), "touched")
-        dates = self._days.partitions_of(touched)
-        renewed = self._known_on(lookup(self._days.read(dates), touched, _GROUP_DAY, "semi"))
-        stored = self._known.read(dates).withColumn("origin", day_origin("ts_h"))
-        untouched = lookup(stored, touched, _GROUP_DAY, "anti").drop("origin")
-        self._known.replace_partitions(dates, untouched.unionByName(renewed), batch)
+        touched = lookup(self._days.read(), self._group_days_in_reach(batch), _GROUP_DAY, "semi")
+        days = materialize(touched, "days")
+        dates = self._days.partitions_of(days)
+        untouched = (
+            self._known.read(dates)
+            .withColumn("origin", day_origin("ts_h"))
+            .join(days.select(*_GROUP_DAY).distinct(), list(_GROUP_DAY), "anti")
+            .drop("origin")
+        )
+        self._known.replace_partitions(dates, untouched.unionByName(self._known_on(days)), batch)
 
     def result(self) -> DataFrame:
         return self._known.read()
 
     def _known_on(self, days: DataFrame) -> DataFrame:
-        events = lookup(self._events.read(), days.select("id_mp").distinct(), ["id_mp"], "semi")
+        events = self._events.read().join(days.select("id_mp").distinct(), "id_mp", "semi")
         return gate_rows(known_by_group(days, with_plan_span(events), [DAY_AHEAD])).drop("gate")
 
     def _group_days_in_reach(self, batch: int) -> DataFrame:

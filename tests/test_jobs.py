@@ -11,7 +11,8 @@ from gatecast.functions.ranges import TimeRange, parse_instant
 from gatecast.jobs import exports, queries, requests
 from gatecast.jobs.backfill import Backfill
 from gatecast.jobs.environment import Environment
-from gatecast.jobs.publish import publish, result_table
+from gatecast.jobs.publish import publish, republish, result_table
+from gatecast.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import arguments, at, forecast, listed, master_data, meter_document
 
@@ -48,6 +49,14 @@ def test_publishing_reports_counts_and_replaces_everything(spark, tables, tmp_pa
     assert listed(results.read(), "ts_h") == [(1,), (2,)]
 
 
+def test_republishing_finds_documents_that_reach_into_the_range(spark, awkward_folder, tmp_path):
+    results = result_table(spark, str(tmp_path))
+    republish(Tables(spark, awkward_folder), results, TimeRange(at(48), at(96)), load_no=1)
+    whole = definitions.statement("forecast_evaluation")
+    in_range = f"FROM ({whole}) WHERE ts_h BETWEEN '{at(48)}' AND '{at(96)}'"
+    assert_same_rows(results.read(), run_sql(awkward_folder, in_range))
+
+
 def test_requests_are_handled_in_order_and_logged(spark, tables, caplog):
     with caplog.at_level(logging.INFO, "gatecast"):
         runs = queries.evaluation_entry_point(spark, tables.folder)

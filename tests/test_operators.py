@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gatecast.functions.ranges import TimeRange
 from gatecast.operators import intervals, joins, ordered, runs
 from gatecast.operators.components import component_roots
+from gatecast.operators.documents import may_reach
 from gatecast.operators.linear import conjugate_gradients
 from gatecast.operators.ranking import MAX_SORTED_ROWS, has_crowded_group, summarize_with_median
 from tests.compare import assert_same_rows
-from tests.rows import at, listed
+from tests.rows import at, listed, meter_document
 
 
 @pytest.fixture
@@ -103,6 +105,15 @@ def test_day_join_finds_each_overlap_once(spark, dice):
     ]
 
 
+def test_documents_reach_as_far_as_their_hours_and_slots(make_tables):
+    shapes = [[[1]] * 24, [[1]] * 31, [[1] * 31], []]
+    documents = [meter_document(hours) for hours in shapes]
+    documents += [meter_document([[1]], ts=at(start)) for start in (40, 41)]
+    stored = make_tables(metered_series=documents).metered_series
+    reaching = stored.where(may_reach(TimeRange(at(30), at(40))))
+    assert listed(reaching, "doc_id") == [(2,), (3,), (5,)]
+
+
 def test_new_rows_treats_nulls_as_equal(spark):
     rows = spark.createDataFrame([(1, None), (1, 2), (1, 2), (None, None)], "a int, b int")
     known = spark.createDataFrame([(1, None), (2, 2)], "a int, b int")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gatecast.functions.ranges import TimeRange
@@ -62,6 +63,13 @@ def test_a_failed_replacement_loses_nothing(table, labelled):
     assert listed(table.read()) == before
 
 
+def test_rows_take_the_columns_and_types_of_the_table(table, labelled):
+    table.append(labelled("", 2).withColumns({"label": F.lit(7), "surplus": F.lit(1)}))
+    assert hours_of(table, "7") == [2]
+    with pytest.raises(AnalysisException):
+        table.append(labelled("", 3).drop("label"))
+
+
 def test_a_reader_keeps_the_version_it_opened(table, labelled):
     opened = table.read()
     table.replace_range(TimeRange(at(0), at(99)), labelled("new"))
