@@ -84,7 +84,10 @@ def provider_pairs(tables: Tables, types: Sequence[int] | None = None) -> DataFr
 
 
 def consensus(forecasts: DataFrame) -> DataFrame:
-    """Per group and hour, the mean, exact median and spread of the providers' plain medians."""
+    """Per group and hour, the mean, exact median and spread of the providers' plain medians.
+
+    Unlike the other plans this one runs a job at once, to choose how to find the medians.
+    """
     deliveries = forecasts.where((F.col("id_ft") == MEDIAN) & present(*GROUP_HOUR))
     summary = summarize_with_median(
         day_ahead_values(deliveries),

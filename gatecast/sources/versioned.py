@@ -73,11 +73,12 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the given rows belong in."""
-        return sorted(str(name) for (name,) in rows.select(self._partition).distinct().collect())
+        names = rows.select(self._partition).distinct().select(F.col(_PARTITION).cast("string"))
+        return sorted(name for (name,) in names.collect())
 
     def lies_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs in one of the named partitions."""
-        return self._partition.cast("string").isin(*partitions)
+        return self._partition.isin(*partitions)
 
     def last_written(self) -> list[str]:
         """The names of the partitions that the latest change wrote rows to."""

@@ -27,6 +27,7 @@ def tables(make_tables):
         [*arguments(0, 47)[:11], "2024-02-30T00:00:00.000Z", "1"],
         [],
         arguments(40, 35, 0, None),
+        [None] * 4 + ["0001-01-01T00:00:00.000Z", "9999-12-31T23:59:59.999Z"] * 4,
     ]
     return make_tables(
         forecasts=[forecast(hour, 10) for hour in (0, *range(48))],
@@ -67,6 +68,7 @@ def test_requests_are_handled_in_order_and_logged(spark, tables, caplog):
         (4, "nightly", True, "failed", 0, 0, 36),
         (5, None, False, "failed", 0, 0, 36),
         (6, "nightly", False, "ok", 0, 0, 36),
+        (7, None, False, "ok", 36, 0, 0),
     ]
     assert listed(runs.where("error_text != ''"), "request_id") == [(2,), (4,), (5,)]
     assert "26 forecasts, 26 of them medians" in caplog.messages
