@@ -23,6 +23,9 @@ from gatecast.sources.workspace import PARQUET_OPTIONS, materialize, no_rows
 _PARTITION = "part"
 _BUCKETS = 16
 
+# The most folders, one per append, that a partition is spread over.
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -84,16 +87,21 @@ class VersionedTable:
         """The names of the partitions that the latest change wrote rows to."""
         return self._current().last_written
 
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that has been recorded."""
+        return self._current().last_batch
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch, or a later one, has been recorded."""
-        if batch is None:
-            return False
-        last_batch = self._current().last_batch
-        return last_batch is not None and batch <= last_batch
+        latest = self.last_batch()
+        return batch is not None and latest is not None and batch <= latest
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows."""
-        self.replace_partitions((), rows, batch)
+        """Add rows. Partitions that many appends have scattered are written anew with them."""
+        folders = self._current().folders
+        scattered = [name for name in folders if len(folders[name]) >= MAX_FOLDERS]
+        both = self.read(scattered).unionByName(self._conformed(rows))
+        self.replace_partitions(scattered, both, batch)
 
     def fill_once(self, compute: Callable[[], DataFrame]) -> None:
         """Compute and add the first rows, unless the table has been written before."""

@@ -76,6 +76,11 @@ def published(case_tables):
     return materialize(evaluate(case_tables), "cases")
 
 
+@pytest.fixture(scope="module")
+def corrected(case_tables):
+    return materialize(evaluate(case_tables, TRUE_CLOCKS), "cases")
+
+
 def curve(evaluation, case: str, market: str = "at") -> list[float]:
     rows = evaluation.where(f"id_fg = {list(CASES).index(case)}")
     return [value for _, value in listed(rows, "ts_h", f"availability_{market}")]
@@ -121,10 +126,15 @@ def test_no_gate_serves_half_past_eleven_at_night(published):
     assert curve(published, "between two local days") == [80] * 23 + [100]
 
 
-def test_hourly_documents_run_an_hour_ahead_unless_clocks_are_true(published, case_tables):
+def test_hourly_documents_run_an_hour_ahead_unless_clocks_are_true(published, corrected):
     case = "hourly availability"
     assert curve(published, case, "i2") == [80] * 11 + [30] * 12 + [80]
-    assert curve(evaluate(case_tables, TRUE_CLOCKS), case, "i2") == [80] * 12 + [30] * 12
+    assert curve(corrected, case, "i2") == [80] * 12 + [30] * 12
+
+
+def test_true_clocks_change_nothing_else(published, corrected):
+    others = f"id_fg != {list(CASES).index('hourly availability')}"
+    assert listed(published.where(others)) == listed(corrected.where(others))
 
 
 def test_adjusting_capping_and_scoring(make_tables):

@@ -1,8 +1,6 @@
-"""Time arithmetic, parameters and sets of hours."""
+"""Time arithmetic, parameters and measures."""
 
-import operator
 from datetime import UTC, date, datetime
-from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +8,6 @@ from pyspark.sql import functions as F
 from gatecast.functions import instants
 from gatecast.functions.measures import capped
 from gatecast.functions.ranges import TimeRange, parse_instant
-from gatecast.operators import hoursets
 from tests.rows import at, listed
 
 NOT_INSTANTS = [
@@ -75,24 +72,3 @@ def test_cap_keeps_null_values_and_ignores_null_limits(spark):
     rows = spark.createDataFrame([(9, 7), (5, 7), (9, None), (None, 7)], "value int, most int")
     result = rows.select(capped(F.col("value"), F.col("most")).alias("capped"))
     assert listed(result) == [(5,), (7,), (9,), (None,)]
-
-
-@pytest.mark.parametrize("bounds", ["[]", "[)", "(]", "()"])
-def test_hour_sets_match_plain_comparisons(spark, bounds):
-    ends = [None, -700_000, -1, 0, 0.5, 1e-9, 7, 23, 23.5, 24, 700_000]
-    cases = list(product([0, 0.5], ends, ends))
-    rows = spark.createDataFrame(
-        [(n, *(None if h is None else at(h) for h in case)) for n, case in enumerate(cases)],
-        "n int, origin timestamp, since timestamp, till timestamp",
-    )
-    days = rows.withColumn("hours", hoursets.hours_between("since", "till", bounds))
-
-    starts_by, ends_by = (operator.le if bound in "[]" else operator.lt for bound in bounds)
-    assert listed(hoursets.each_hour(days), "n", "ts_h") == [
-        (n, origin + hour)
-        for n, (origin, since, till) in enumerate(cases)
-        for hour in range(24)
-        if None not in (since, till)
-        and starts_by(since, origin + hour)
-        and ends_by(origin + hour, till)
-    ]

@@ -11,6 +11,7 @@ from gatecast.functions.ranges import TimeRange, parse_instant
 from gatecast.jobs import exports, queries, requests
 from gatecast.jobs.backfill import Backfill
 from gatecast.jobs.environment import Environment
+from gatecast.jobs.incremental import IncrementalEvaluation
 from gatecast.jobs.publish import publish, republish, result_table
 from gatecast.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
@@ -130,6 +131,20 @@ def test_the_command_line_lists_and_stores_queries(spark, tables, tmp_path, monk
     assert listed(spark.read.parquet(f"{tmp_path}/out"), "ts_h", "n_rows") == [(0, 2)]
 
 
+def test_the_next_load_finishes_one_that_was_cut_short(tables, tmp_path, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("made-up failure")
+
+    interrupted = IncrementalEvaluation(tables, str(tmp_path))
+    monkeypatch.setattr(interrupted.results, "replace_partitions", fail)
+    with pytest.raises(OSError):
+        interrupted.apply(tables.metered_series.where("doc_id = 1"), load=1)
+
+    resumed = IncrementalEvaluation(tables, str(tmp_path))
+    resumed.apply(tables.metered_series.where("doc_id = 2"), load=2)
+    assert listed(resumed.results.read().groupBy("last_load").count()) == [(1, 24), (2, 24)]
+
+
 def test_a_restarted_backfill_redoes_only_unrecorded_weeks(make_tables, tmp_path):
     hours = [0, 167, 168, 600]
     tables = make_tables(

@@ -1,8 +1,9 @@
 """The general operators against brute force."""
 
+import operator
 import random
 import statistics
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.ranges import TimeRange
-from gatecast.operators import intervals, joins, ordered, runs
+from gatecast.operators import hoursets, intervals, joins, ordered, runs
 from gatecast.operators.components import component_roots
 from gatecast.operators.documents import may_reach
 from gatecast.operators.linear import conjugate_gradients
@@ -81,6 +82,27 @@ def test_only_a_group_beyond_the_limit_is_crowded(spark):
     assert not has_crowded_group(rows.where("id > 0"), ["key"])
 
 
+@pytest.mark.parametrize("bounds", ["[]", "[)", "(]", "()"])
+def test_hour_sets_match_plain_comparisons(spark, bounds):
+    ends = [None, -700_000, -1, 0, 0.5, 1e-9, 7, 23, 23.5, 24, 700_000]
+    cases = list(product([0, 0.5], ends, ends))
+    rows = spark.createDataFrame(
+        [(n, *(None if h is None else at(h) for h in case)) for n, case in enumerate(cases)],
+        "n int, origin timestamp, since timestamp, till timestamp",
+    )
+    days = rows.withColumn("hours", hoursets.hours_between("since", "till", bounds))
+
+    starts_by, ends_by = (operator.le if bound in "[]" else operator.lt for bound in bounds)
+    assert listed(hoursets.each_hour(days), "n", "ts_h") == [
+        (n, origin + hour)
+        for n, (origin, since, till) in enumerate(cases)
+        for hour in range(24)
+        if None not in (since, till)
+        and starts_by(since, origin + hour)
+        and ends_by(origin + hour, till)
+    ]
+
+
 def test_day_join_finds_each_overlap_once(spark, dice):
     days = [(key, 24 * day + 5) for key in (1, 2, None) for day in range(-20, 40)]
     lengths = [-30, 0, 7, 24 * 15, 24 * 16, 24 * 17, 700_000]

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gatecast.functions.ranges import TimeRange
-from gatecast.sources import files, workspace
+from gatecast.sources import files, versioned, workspace
 from gatecast.sources.versioned import DailyTable
 from tests.rows import at, listed
 
@@ -88,6 +88,14 @@ def test_a_recorded_batch_is_skipped(table, labelled):
     assert hours_of(table, "new") == [0, 1]
 
 
+def test_many_appends_do_not_scatter_a_day(table, labelled, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    for hour in (2, 3):
+        table.append(labelled("new", hour))
+    first_day = table.read(["2024-03-25"])
+    assert (first_day.count(), len(first_day.inputFiles())) == (5, 1)
+
+
 def test_a_merge_rewrites_only_the_days_it_touches(table, labelled):
     table.merge(labelled("old", 30, 31), lambda both: both.distinct())
     assert hours_of(table, "old") == [1, 6, 12, 30, 31, 54, 60, 80]
