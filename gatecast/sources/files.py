@@ -32,12 +32,17 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """`create_bytes` for UTF-8 text."""
+    create_bytes(spark, file, text.encode())
+
+
+def create_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all; raise FileExistsError if it exists."""
     draft = f"{file.rpartition('/')[0]}/_draft-{uuid4().hex}"
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, file)
