@@ -5,14 +5,50 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.llm import block_naming, quality_rules, streaming_bpe
+from gatecast.llm import block_naming, packing, quality_rules, streaming_bpe
 from gatecast.llm.corpus import distinct_documents, read_table
+from gatecast.llm.line_dedup import remove_similar_lines
+from gatecast.llm.near_dedup import Similarity, near_copy_classes
+from gatecast.llm.pii import pseudonymize
+from gatecast.llm.substring_dedup import remove_repeats
 from gatecast.llm.token_counts import count_tokens
 from gatecast.llm.vocabulary import tokenizer_file
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+END_ID = 0
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.gatecast.surrogates.secret"
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of 35 words or more that occurs twice, and digest what is left."""
+    return remove_repeats(_texts(spark, folder), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with look-alikes in place of its personal data and secrets."""
+    return pseudonymize(_texts(spark, folder), surrogate_key(spark)).select(
+        "doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced"
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the lines that share 80% of their words with an earlier line."""
+    return remove_similar_lines(_texts(spark, folder)).select(
+        "doc_id", "text", "n_lines", "n_removed"
+    )
+
+
+def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in as few training sequences as can be found."""
+    pieces = context_pieces(_texts(spark, folder), tokenizers)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digested, CONTEXT_TOKENS)
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,5 +93,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents that share 80% of their word pairs, and the one that stays."""
+    return near_copy_classes(_texts(spark, folder), Similarity(shingle_words=2))
+
+
+def context_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents' ids in pieces that fit the model's context."""
+    path = tokenizer_file(BYTE_VOCABULARY, tokenizers)
+    return packing.token_pieces(docs, path, CONTEXT_TOKENS, END_ID)
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key that the session's settings give for surrogates, if any."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -36,7 +36,7 @@ def add_columns(
 
     Only the inputs leave the JVM.
     """
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     result_type = StructType.fromDDL(fields)
     schema = to_arrow_schema(result_type)
 
@@ -74,7 +74,7 @@ def map_groups(
 
 
 def _map_parts(rows: DataFrame, function: Callable, fields: str, cut: Callable) -> DataFrame:
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, unless it came to them as an archive."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
