@@ -33,10 +33,15 @@ def has_both_classes(training: DataFrame) -> bool:
     return training.select("is_large").distinct().count() == 2
 
 
-def fit_classifier(training: DataFrame) -> LogisticRegressionModel:
-    """The ridge logistic regression on the unscaled features."""
-    regression = LogisticRegression(regParam=RIDGE, standardization=False, tol=0.0, maxIter=300)
-    return regression.fit(training.withColumn("label", F.col("is_large").cast("double")))
+def fit_classifier(training: DataFrame, max_passes: int = 1000) -> LogisticRegressionModel:
+    """The ridge logistic regression on the unscaled features; ArithmeticError if unfinished."""
+    regression = LogisticRegression(
+        regParam=RIDGE, standardization=False, tol=0.0, maxIter=max_passes
+    )
+    classifier = regression.fit(training.withColumn("label", F.col("is_large").cast("double")))
+    if classifier.summary.totalIterations >= max_passes:
+        raise ArithmeticError(f"the regression has not converged after {max_passes} passes")
+    return classifier
 
 
 def probabilities(classifier: LogisticRegressionModel, hours: DataFrame) -> DataFrame:

@@ -37,15 +37,23 @@ def day_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_clusters(shapes: DataFrame, count: int) -> DataFrame:
-    """Add the k-means `cluster` of each profile. `shapes` are read many times."""
+def with_clusters(shapes: DataFrame, count: int, max_passes: int = 1000) -> DataFrame:
+    """Add the k-means `cluster` of each profile. `shapes` are read many times.
+
+    Raises ArithmeticError if the centres still move after `max_passes`.
+    """
     count = min(count, shapes.select("profile").distinct().count())
     if count < 2:
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=count, predictionCol="cluster", initSteps=count, maxIter=300, tol=0.0)
+    # The tolerance only covers rounding, which varies with the order in which tasks end.
+    k_means = KMeans(
+        k=count, predictionCol="cluster", initSteps=count, maxIter=max_passes, tol=1e-14
+    )
     models = (k_means.setSeed(seed).fit(vectors) for seed in range(CLUSTER_STARTS))
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
+    if best.summary.numIter >= max_passes:
+        raise ArithmeticError(f"the clusters have not settled after {max_passes} passes")
     return best.transform(vectors).drop("features")
 
 

@@ -5,11 +5,14 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gatecast import definitions
 from gatecast.models import blending, calibration, production, queries
 from gatecast.models.history import split
+from gatecast.models.misses import fit_classifier
+from gatecast.models.profiles import with_clusters
 from gatecast.plans.metered import group_production
 from gatecast.sources.tables import Tables
 from gatecast.sources.workspace import materialize
@@ -203,3 +206,13 @@ def test_a_stored_production_model_predicts_without_the_answers(spark, awkward_f
     blind = loaded.predict(test.withColumn("v_metered", F.lit(0.0)))
     assert_same_rows(blind.drop("v_metered"), fitted.predict(test).drop("v_metered"))
     assert blind.where("predicted_kwh >= 0").count() == test.count()
+
+
+def test_unfinished_fits_are_refused(spark):
+    points = spark.range(200).selectExpr(
+        "array(sin(id), cos(3 * id)) AS profile", "sin(id) > 0 AS is_large"
+    )
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_classifier(points.withColumn("features", array_to_vector(points.profile)), max_passes=2)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        with_clusters(points, 5, max_passes=1)
