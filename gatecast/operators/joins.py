@@ -7,7 +7,7 @@ low. These joins therefore never leave it to broadcast a side on such an estimat
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.instants import day_number
@@ -17,6 +17,13 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 # The most bins that `day_join` files one interval under.
 _MAX_BINS = 16
 
+SALT = "_salt"
+
+# `salted_lookup` splits this many of the busiest keys into parts of about this many facts.
+_SALTED_KEYS = 10_000
+_FACTS_PER_SALT = 1_000
+_MAX_SALTS = 100_000
+
 
 def side_by_side(frames: Sequence[DataFrame], key: Sequence[str], how: str) -> DataFrame:
     """Join aggregates that were grouped by `key`, reusing the partitioning they already share."""
@@ -36,6 +43,30 @@ def lookup(
     return facts.join(details.hint("merge"), list(key), how)
 
 
+def salted_lookup(
+    facts: DataFrame, details: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join the distinct facts, with their `count`, to details, for an aggregate that follows.
+
+    Spark splits no crowded partition of a join whose partitioning an aggregate reuses. So busy
+    keys are split here, by a `SALT` drawn from the columns `spread_by`; group by it as well.
+    The list of those keys is broadcast, and so is of fixed length. A key that misses it holds
+    at most a ten-thousandth of the facts.
+    """
+    n_salts = F.least(F.ceil(F.col("count") / _FACTS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
+    census = facts.groupBy(*key).count().where(F.col("count") > _FACTS_PER_SALT)
+    busiest = census.orderBy(F.desc("count"), *key).limit(_SALTED_KEYS)
+    busy = F.broadcast(busiest.select(*key, n_salts))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(busy, list(key), "left").withColumn(SALT, salt).drop("_salts")
+
+    spread = salted(facts.groupBy(*facts.columns).count(), F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(details, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*key, SALT])
+
+
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that are not among the known ones, where null equals null.
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCKS_PER_E_FOLD = 4096
+# Values share a block only if they agree in about six digits.
+_BLOCKS_PER_E_FOLD = 2**20
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gatecast.domain import FORECAST_KEY, FORECAST_VALUES, GROUP_HOUR, VARIANTS, Clocks
-from gatecast.operators.joins import lookup
+from gatecast.domain import FORECAST_KEY, VARIANTS, Clocks
+from gatecast.operators.joins import SALT
 from gatecast.plans.conditions import with_conditions
-from gatecast.plans.forecasts import median_forecasts, with_adjusted, with_capped
+from gatecast.plans.forecasts import (
+    distinct_deliveries,
+    median_forecasts,
+    with_adjusted,
+    with_capped,
+)
 from gatecast.plans.metered import group_production
 from gatecast.sources.schemas import figures_by_forecast
 from gatecast.sources.tables import Tables
@@ -49,12 +54,12 @@ def score(
 
     The first action on the result reports `rows_scored` and `rows_distinct` to `counts`.
     """
-    deliveries = median_forecasts(forecasts).groupBy(*FORECAST_KEY, *FORECAST_VALUES).count()
-    volumes = with_capped(with_adjusted(lookup(deliveries, hours, GROUP_HOUR)))
+    volumes = with_capped(with_adjusted(distinct_deliveries(median_forecasts(forecasts), hours)))
 
     # The errors follow from the other columns, so they need not take part in the comparison.
     compared = [*_HOUR_FIGURES, *(column for variant in VARIANTS for column in variant.columns)]
-    rows = volumes.groupBy(*FORECAST_KEY, *compared, *carried).agg(F.sum("count").alias("copies"))
+    copies = F.sum("count").alias("copies")
+    rows = volumes.groupBy(*FORECAST_KEY, SALT, *compared, *carried).agg(copies)
     if counts is not None:
         rows = rows.observe(
             counts,

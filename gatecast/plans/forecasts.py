@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatecast.domain import (
     FORECAST_KEY,
+    FORECAST_VALUES,
     FULLY_AVAILABLE,
     GROUP_HOUR,
     MARKET_FORECASTS,
@@ -15,8 +16,8 @@ from gatecast.domain import (
 )
 from gatecast.functions.measures import capped
 from gatecast.functions.nulls import present
-from gatecast.operators.joins import lookup
-from gatecast.operators.ranking import has_crowded_group, summarize_with_median
+from gatecast.operators.joins import lookup, salted_lookup
+from gatecast.operators.ranking import summarize_with_median
 from gatecast.plans.metered import group_production
 from gatecast.sources.schemas import figures_by_forecast
 from gatecast.sources.tables import Tables
@@ -33,6 +34,12 @@ def median_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(F.col("id_ft").isin(*MEDIAN_TYPES) & present("ts_h"))
 
 
+def distinct_deliveries(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
+    """The `salted_lookup` of forecasts in `hours`. Rows that adjusting makes equal share a salt."""
+    deliveries = forecasts.select(*FORECAST_KEY, *FORECAST_VALUES)
+    return salted_lookup(deliveries, hours, GROUP_HOUR, ["id_pr", "id_ft", "v_baf"])
+
+
 def with_adjusted(rows: DataFrame) -> DataFrame:
     """Add `adjusted_<market>`: plain medians scaled by availability, which is full if unknown."""
     adjusted = (
@@ -84,19 +91,14 @@ def provider_pairs(tables: Tables, types: Sequence[int] | None = None) -> DataFr
 
 
 def consensus(forecasts: DataFrame) -> DataFrame:
-    """Per group and hour, the mean, exact median and spread of the providers' plain medians.
-
-    Unlike the other plans this one runs a job at once, to choose how to find the medians.
-    """
-    deliveries = forecasts.where((F.col("id_ft") == MEDIAN) & present(*GROUP_HOUR))
+    """Per group and hour, the mean, exact median and spread of the providers' plain medians."""
     summary = summarize_with_median(
-        day_ahead_values(deliveries),
+        day_ahead_values(forecasts, [MEDIAN]),
         GROUP_HOUR,
         "v_at",
         F.count("*").alias("n_providers"),
         F.avg("v_at").alias("mean_kwh"),
         F.expr("max(v_at) - min(v_at) AS spread_kwh"),
-        crowded=has_crowded_group(deliveries, GROUP_HOUR),
     )
     return summary.selectExpr(
         *GROUP_HOUR, "n_providers", "mean_kwh", "median AS median_kwh", "spread_kwh"

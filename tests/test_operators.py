@@ -15,7 +15,8 @@ from gatecast.operators import hoursets, intervals, joins, ordered, runs
 from gatecast.operators.components import component_roots
 from gatecast.operators.documents import may_reach
 from gatecast.operators.linear import conjugate_gradients
-from gatecast.operators.ranking import MAX_SORTED_ROWS, has_crowded_group, summarize_with_median
+from gatecast.operators.ranking import summarize_with_median
+from gatecast.plans.forecasts import consensus
 from tests.compare import assert_same_rows
 from tests.rows import at, listed, meter_document
 
@@ -62,24 +63,31 @@ def test_ties_share_a_rank_across_magnitudes(spark):
     assert listed(ranked, "value", "place") == [(v, values.index(v) + 1) for v in values]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_median_is_exact_for_small_and_large_groups(spark, dice, crowded):
+def test_median_is_exact_for_small_and_large_groups(spark, dice):
     groups = {n: [dice.randrange(-9, 9) / 2 for _ in range(n)] for n in (1, 2, 3, 4, 5, 6, 50, 51)}
     groups[0] = [3.0] * 20
     rows = spark.createDataFrame(
         [(key, value) for key, values in groups.items() for value in values],
         "key int, value double",
     )
-    summary = summarize_with_median(rows, ["key"], "value", F.count("*"), crowded=crowded)
+    summary = summarize_with_median(rows, ["key"], "value", F.count("*"))
     assert listed(summary) == [
         (key, len(values), statistics.median(values)) for key, values in sorted(groups.items())
     ]
 
 
-def test_only_a_group_beyond_the_limit_is_crowded(spark):
-    rows = spark.range(MAX_SORTED_ROWS + 1).withColumn("key", F.lit(1))
-    assert has_crowded_group(rows, ["key"])
-    assert not has_crowded_group(rows.where("id > 0"), ["key"])
+def test_the_consensus_of_very_many_close_votes_is_exact_and_lazy(spark):
+    votes = spark.range(120_002).selectExpr(
+        "1L AS id_fg", "timestamp_seconds(0) AS ts_h", "id AS id_pr", "3 AS id_ft"
+    )
+    forecasts = votes.withColumn("v_at", 1000 + F.col("id_pr") / 2**20)
+    spark.sparkContext.setJobGroup("building", "the consensus")
+    summary = consensus(forecasts)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    assert listed(summary, "n_providers", "median_kwh") == [(120_002, 1000 + 60_000.5 / 2**20)]
+    blocks = forecasts.groupBy(ordered.magnitude_block("v_at")).count()
+    assert blocks.agg(F.max("count")).first()[0] < 2000
 
 
 @pytest.mark.parametrize("bounds", ["[]", "[)", "(]", "()"])

@@ -4,12 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatecast.catalog import QUERIES
+from gatecast.domain import FORECAST_VALUES, GROUP_HOUR
 from gatecast.jobs.queries import WEEKLY_RUN
 from gatecast.operators.joins import lookup
-from gatecast.plans.evaluation import evaluate
+from gatecast.plans.evaluation import evaluate, score
+from gatecast.plans.forecasts import AVAILABILITIES
 from gatecast.sources.tables import Tables
+from tests.rows import at
 
 LAZY_QUERIES = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
 
@@ -29,15 +33,34 @@ def test_nothing_is_paired_up_gathered_or_sent_to_python(spark, sample_folder, p
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
 
 
-def test_the_evaluation_reads_the_forecasts_once(spark, sample_folder, plan_of):
+def test_the_evaluation_reads_the_forecast_values_once(spark, sample_folder, plan_of):
     plan = plan_of(evaluate(Tables(spark, sample_folder)))
-    assert plan.count("forecasts.parquet") == 1
+    schemas = re.findall(r"forecasts\.parquet\]\n.*\nReadSchema: (.*)", plan)
+    census = "struct<id_fg:bigint,ts_h:timestamp,id_ft:int>"
+    assert len([schema for schema in schemas if schema != census]) == 1
 
 
-def test_the_evaluation_forces_no_broadcast(spark, sample_folder, plan_of):
+def test_the_evaluation_broadcasts_only_its_busiest_keys(spark, sample_folder, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert "Broadcast" not in plan_of(evaluate(Tables(session, sample_folder)))
+    plan = plan_of(evaluate(Tables(session, sample_folder)))
+    sources = re.findall(r"BroadcastExchange \(\d+\)\n(?:\W*Filter.*\n)?\W*(\w+)", plan)
+    assert set(sources) == {"TakeOrderedAndProject"}
+
+
+@pytest.mark.parametrize("differing", ["id_pr", "v_baf", None])
+def test_half_of_all_forecasts_in_one_hour_overload_no_task(spark, differing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    columns = {"id_fg": F.expr("id % 2 * id"), "ts_h": F.lit(at(0)), "id_ft": F.lit(3)}
+    columns |= {"id_pr": F.lit(1), **dict.fromkeys(FORECAST_VALUES, F.lit(5.0))}
+    forecasts = session.range(60_000).withColumns(columns | {differing or "unused": F.col("id")})
+    figures = dict.fromkeys([*AVAILABILITIES, "v_metered", "capacity", "grid_limit"], F.lit(9.0))
+    scored = score(forecasts, forecasts.select(*GROUP_HOUR).distinct().withColumns(figures))
+    sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == (60_000 if differing else 30_001)
+    assert max(sizes) < 3 * sum(sizes) / 20
 
 
 def test_the_filters_and_columns_of_a_run_reach_the_scans(spark, sample_folder, plan_of):
