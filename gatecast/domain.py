@@ -40,6 +40,7 @@ MARKET_FORECASTS = {"at": "v_at", "i2": "v_iint2", "i3": "v_iint3", "i4": "v_iin
 FORECAST_VALUES = (*MARKET_FORECASTS.values(), "v_baf")
 
 GROUP_HOUR = ("id_fg", "ts_h")
+GROUP_DAY = ("id_fg", "utc_day")
 POINT_HOUR = ("id_mp", "ts_h")
 GROUP_POINT_HOUR = ("id_fg", "id_mp", "ts_h")
 GROUP_PROVIDER = ("id_fg", "id_pr")

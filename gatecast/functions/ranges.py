@@ -1,6 +1,7 @@
 """Instants and time ranges as job parameters."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 from typing import Self
@@ -48,6 +49,17 @@ class TimeRange:
         """All of the UTC days from `first` to `last`."""
         return cls(datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC))
 
+    @classmethod
+    def around(cls, days: Iterable[str]) -> Self:
+        """The shortest range that holds the days, named as Spark does; empty if there are none."""
+        dates = [date.max if day.startswith("+") else date.fromisoformat(day) for day in days]
+        return cls.of_days(min(dates, default=date.max), max(dates, default=date.min))
+
+    def days_among(self, days: Iterable[str]) -> list[str]:
+        """Those of the named UTC days that the range reaches into."""
+        first, last = self.first_day.isoformat(), self.last_day.isoformat()
+        return [day for day in days if first <= day <= last]
+
     @property
     def first_day(self) -> date:
         return self.start.astimezone(UTC).date()

@@ -16,10 +16,8 @@ from pyspark.sql import SparkSession
 from gatecast.jobs.publish import result_table
 from gatecast.jobs.runlog import RunLog
 from gatecast.jobs.scheduled import Results
-from gatecast.plans.evaluation import SCHEMA
 from gatecast.sources.database import Database, DatabaseResults, DatabaseTables
 from gatecast.sources.tables import Tables
-from gatecast.sources.workspace import no_rows
 
 RESULT_TABLE = "evaluation"
 
@@ -40,9 +38,8 @@ class Environment:
 
     @classmethod
     def in_database(cls, database: Database, source: str, output: str) -> Self:
-        """The flat tables and the result table, which is created if need be, in a database."""
+        """The flat tables and the result table, which the first run creates, in a database."""
         spark = database.spark
-        database.append(RESULT_TABLE, no_rows(spark, SCHEMA))
         results = DatabaseResults(database, RESULT_TABLE)
         return cls(DatabaseTables(spark, source, database), results, RunLog(spark, f"{output}/log"))
 

@@ -6,7 +6,7 @@ reruns and stops included, and returns what is stored at the end.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.domain import Clocks
@@ -15,11 +15,12 @@ from gatecast.jobs import exports, requests, scheduled
 from gatecast.jobs.backfill import Backfill
 from gatecast.jobs.environment import Environment
 from gatecast.jobs.feed_loads import DocumentStore, ReadingStore, land, validate
-from gatecast.jobs.incremental import IncrementalEvaluation
+from gatecast.jobs.incremental import FollowingEvaluation, IncrementalEvaluation
 from gatecast.jobs.publish import publish, republish, result_table
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.evaluation import score
 from gatecast.plans.metered import group_production, known_before
+from gatecast.sources.schemas import DOCUMENT_TABLES
 from gatecast.sources.tables import Tables
 from gatecast.sources.workspace import fresh_folder, materialize
 
@@ -31,6 +32,11 @@ WEEKLY_RUN = scheduled.RunParameters(
 FIRST_PUBLICATION = utc(2024, 4, 1)
 REPUBLISHED_PERIOD = TimeRange(utc(2024, 3, 27, 6), utc(2024, 4, 3, 18))
 LOAD_DEADLINES = (utc(2024, 3, 28), utc(2024, 4, 4))
+ARRIVAL_TIMES = {
+    **dict.fromkeys(DOCUMENT_TABLES, "last_m"),
+    "outage_events": "modified",
+    "forecasts": "ts_h",
+}
 
 
 def forecast_evaluation(spark: SparkSession, folder: str, clocks: Clocks = Clocks()) -> DataFrame:
@@ -83,14 +89,24 @@ def evaluation_incremental_upsert(
     """Merge meter documents into the published evaluation load by load, the last one twice."""
     tables = Tables(spark, folder)
     evaluation = IncrementalEvaluation(tables, fresh_folder(spark, "incremental"))
-    last_load = len(deadlines) + 1
-    in_time = (F.when(F.col("last_m") < due, load) for load, due in enumerate(deadlines, start=1))
-    arrives_in = F.coalesce(*in_time, F.lit(last_load))
-    for load in (*range(1, last_load + 1), last_load):
-        evaluation.apply(tables.metered_series.where(arrives_in == load), load)
+    for load in _loads(deadlines):
+        evaluation.apply(tables.metered_series.where(_load_of("last_m", deadlines) == load), load)
     return evaluation.results.read()
 
 
+def evaluation_conditions_refresh(
+    spark: SparkSession, folder: str, deadlines: tuple[datetime, ...] = LOAD_DEADLINES
+) -> DataFrame:
+    """Follow five growing inputs load by load, stopping after each, and return control totals."""
+    tables, path = Tables(spark, folder), fresh_folder(spark, "following")
+    arrival = {name: _load_of(instant, deadlines) for name, instant in ARRIVAL_TIMES.items()}
+    for load in _loads(deadlines):
+        so_far = tables.where(**{name: number <= load for name, number in arrival.items()})
+        arrived = tables.where(**{name: number == load for name, number in arrival.items()})
+        FollowingEvaluation(so_far, path).apply(arrived, load)
+    return FollowingEvaluation(tables, path).totals.read()
+
+
 def evaluation_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill week by week across a stop at the worst moment, and return daily control totals."""
     tables, path = Tables(spark, folder), fresh_folder(spark, "backfill")
@@ -147,3 +163,14 @@ def metered_group_documents(spark: SparkSession, folder: str) -> DataFrame:
     production = group_production(Tables(spark, folder))
     path = fresh_folder(spark, "group-documents")
     return exports.hourly_totals(exports.export_group_documents(production, path))
+
+
+def _load_of(instant: str, deadlines: tuple[datetime, ...]) -> Column:
+    """The first load whose deadline a row meets; one more load brings all the others."""
+    in_time = (F.when(F.col(instant) < due, load) for load, due in enumerate(deadlines, start=1))
+    return F.coalesce(*in_time, F.lit(len(deadlines) + 1))
+
+
+def _loads(deadlines: tuple[datetime, ...]) -> list[int]:
+    """The numbers of the loads, with the last one a second time."""
+    return [*range(1, len(deadlines) + 2), len(deadlines) + 1]

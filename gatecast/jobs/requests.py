@@ -50,14 +50,13 @@ def handle(environment: Environment, request_id: int, args: Arguments) -> None:
     entry = RunEntry(request_id, process_id=args[0] if args else None, debug=_wants_debug(args))
     run_log.record(entry)
     try:
-        entry = replace(entry, table_rows=environment.results.read().count())
-        counts = run(environment.tables, environment.results, parse_arguments(args))
+        parameters = parse_arguments(args)
+        counts = run(environment.tables, environment.results, parameters)
     except Exception as error:
         run_log.record_error(entry, error)
-        run_log.record(replace(entry, status="failed", error_text=repr(error), ended=now()))
+        _close(environment, replace(entry, status="failed", error_text=repr(error)))
         raise
-    total = entry.table_rows - counts.rows_deleted + counts.rows_written
-    run_log.record(replace(entry, status="ok", table_rows=total, ended=now(), **asdict(counts)))
+    _close(environment, replace(entry, status="ok", **asdict(counts)))
 
 
 def handle_queue(environment: Environment) -> None:
@@ -69,6 +68,14 @@ def handle_queue(environment: Environment) -> None:
             log.warning("request %d was refused: %s", request_id, error)
 
 
+def _close(environment: Environment, entry: RunEntry) -> None:
+    """Log the end of a run, even if the result table cannot say how many rows it has."""
+    try:
+        entry = replace(entry, table_rows=environment.results.count())
+    finally:
+        environment.run_log.record(replace(entry, ended=now()))
+
+
 def _wants_debug(args: Arguments) -> bool:
     flag = args[REQUIRED_ARGUMENTS] if len(args) > REQUIRED_ARGUMENTS else None
     return flag is not None and flag.lower() in ("1", "true")

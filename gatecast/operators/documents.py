@@ -16,10 +16,15 @@ def of_points(documents: DataFrame, meter_type: int | None = None) -> DataFrame:
     return points if meter_type is None else points.where(F.col("id_mt") == meter_type)
 
 
+def reach_end() -> Column:
+    """The last hour in which a document can have a value, if each slot counts an hour later."""
+    slots = "array_max(transform(vals.v, hour -> greatest(size(hour.v), 1)))"
+    return shift("ts", F.expr(f"greatest(size(vals.v) + {slots} - 2, 0)"), HOUR)
+
+
 def may_reach(period: TimeRange) -> Column:
     """Whether a document can have a value in a time range, however long its lists are."""
-    hours = F.expr("size(vals.v) + array_max(transform(vals.v, hour -> greatest(size(hour.v), 0)))")
-    return (F.col("ts") <= period.end) & (shift("ts", hours, HOUR) > period.start)
+    return (F.col("ts") <= period.end) & (reach_end() >= period.start)
 
 
 def unnest_hours(documents: DataFrame) -> DataFrame:

@@ -29,9 +29,10 @@ def with_conditions(hours: DataFrame, tables: Tables, clocks: Clocks = Clocks())
     return side_by_side([hours, *_parts(tables, clocks)], GROUP_HOUR, "left")
 
 
+def plant_limits(tables: Tables) -> list[DataFrame]:
+    """The hourly capacity and the hourly grid limit of the groups. No clock affects them."""
+    return [group_capacity(tables), grid_limit_by_group(tables.planned_series)]
+
+
 def _parts(tables: Tables, clocks: Clocks) -> list[DataFrame]:
-    return [
-        group_capacity(tables),
-        grid_limit_by_group(tables.planned_series),
-        market_availability(tables, clocks),
-    ]
+    return [*plant_limits(tables), market_availability(tables, clocks)]

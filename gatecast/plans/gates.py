@@ -81,12 +81,20 @@ def known_by_group(
     that hour. Usually one closure of a gate does, but both can where the points' clocks differ.
     """
     closures = closures_of(*gates)
-    # Most closures of a day know the same, so they are unnested together, as a set of bits.
-    outcomes = (
+    return outcomes_by_group(point_outcomes(days, enveloped, closures), closures)
+
+
+def point_outcomes(days: DataFrame, enveloped: DataFrame, closures: Sequence[Closure]) -> DataFrame:
+    """The `last_announcements`, with the `closures` that know the same as one set of bits."""
+    return (
         last_announcements(days, enveloped, closures)
         .groupBy(*_POINT_DAY, "hours", "pct", "clock_minutes", "offset_ms")
         .agg(F.expr("bit_or(shiftleft(1, closure)) AS closures"))
     )
+
+
+def outcomes_by_group(outcomes: DataFrame, closures: Sequence[Closure]) -> DataFrame:
+    """Unnest `point_outcomes` into the rows of `known_by_group`."""
     views = (_group_view(closure, position) for position, closure in enumerate(closures))
     return clocked_hours(outcomes).groupBy(*GROUP_HOUR).agg(*chain.from_iterable(views))
 

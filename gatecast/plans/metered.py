@@ -30,16 +30,20 @@ def point_hours(stamped_documents: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_group(
-    documents: DataFrame, points: DataFrame, *measures: Column, clocks: Clocks = Clocks()
+def counted_readings(
+    documents: DataFrame, points: DataFrame, clocks: Clocks = Clocks()
 ) -> DataFrame:
-    """Sum the readings of active points to `v_metered`, with any further aggregates of them.
-
-    A reading counts for the group its document names, since points move between groups.
-    """
+    """The readings of active points. Each counts for the group that its document names."""
     usable = of_points(documents).where(present("id_fg", "ts"))
     counted = usable.join(active_points(points).select("id_mp"), "id_mp", "semi")
-    readings = unnest_readings(counted, hours_per_slot=1 if clocks.slot_per_hour else 0)
+    return unnest_readings(counted, hours_per_slot=1 if clocks.slot_per_hour else 0)
+
+
+def sum_by_group(
+    documents: DataFrame, points: DataFrame, *measures: Column, clocks: Clocks = Clocks()
+) -> DataFrame:
+    """Sum the `counted_readings` to `v_metered`, with any further aggregates of them."""
+    readings = counted_readings(documents, points, clocks)
     return readings.groupBy(*GROUP_HOUR).agg(F.sum("v").alias("v_metered"), *measures)
 
 

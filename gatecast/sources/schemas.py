@@ -18,6 +18,10 @@ METER_POINTS = """
 METER_POINT_DETAILS = "id_mp bigint, start_validity timestamp, end_validity timestamp"
 METERED_FEED = "message_id bigint, published_at timestamp, body string"
 JOB_REQUESTS = "request_id bigint, args array<string>"
+IMBALANCE_PRICES = """
+    price_id bigint, country string, ts_h timestamp, price_day_ahead double, price_short double,
+    price_long double, published_at timestamp
+"""
 
 
 def figures_by_forecast(figures: Iterable[str]) -> str:
@@ -58,5 +62,6 @@ TABLES = {
     "meter_points": METER_POINTS,
     "meter_point_details": METER_POINT_DETAILS,
     "job_requests": JOB_REQUESTS,
+    "imbalance_prices": IMBALANCE_PRICES,
 }
 DOCUMENT_TABLES = ("planned_series", "raw_series", "metered_series")

@@ -1,12 +1,16 @@
 """The input tables of a data folder, read with their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from operator import methodcaller
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatecast.sources import schemas
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Tables:
@@ -14,14 +18,18 @@ class Tables:
 
     spark: SparkSession
     folder: str
-    filters: tuple[tuple[str, Column], ...] = field(default=(), kw_only=True)
+    steps: tuple[tuple[str, Step], ...] = field(default=(), kw_only=True)
 
     def where(self, **conditions: Column) -> Self:
         """The same tables, with the named ones narrowed to the rows that meet a condition."""
-        unknown = sorted(conditions.keys() - schemas.TABLES.keys())
+        return self.through(**{name: methodcaller("where", c) for name, c in conditions.items()})
+
+    def through(self, **steps: Step) -> Self:
+        """The same tables, with the rows of the named ones passed through a function."""
+        unknown = sorted(steps.keys() - schemas.TABLES.keys())
         if unknown:
             raise ValueError(f"no such tables: {unknown}")
-        return replace(self, filters=(*self.filters, *conditions.items()))
+        return replace(self, steps=(*self.steps, *steps.items()))
 
     @property
     def forecasts(self) -> DataFrame:
@@ -83,11 +91,16 @@ class Tables:
         """The scheduler's calls of the evaluation, as positional arguments."""
         return self._read("job_requests", schemas.JOB_REQUESTS)
 
+    @property
+    def imbalance_prices(self) -> DataFrame:
+        """Prices per MWh by country and hour. Each correction adds a row."""
+        return self._read("imbalance_prices", schemas.IMBALANCE_PRICES)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         rows = self._open(name, schema)
-        for table, condition in self.filters:
+        for table, step in self.steps:
             if table == name:
-                rows = rows.where(condition)
+                rows = step(rows)
         return rows
 
     def _open(self, name: str, schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ see the table as it was. A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from gatecast.functions.instants import utc_day
 from gatecast.functions.ranges import TimeRange
 from gatecast.sources import files
-from gatecast.sources.workspace import PARQUET_OPTIONS, materialize, no_rows
+from gatecast.sources.workspace import PARQUET_OPTIONS, no_rows
 
 _PARTITION = "part"
-_BUCKETS = 16
 
 # The most folders, one per append, that a partition is spread over.
 MAX_FOLDERS = 64
 
+# A reader can use the version it opened while a running job makes up to this many more.
+RETAINED_VERSIONS = 200
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -34,6 +37,9 @@ class _Version:
     last_written: list[str] = field(default_factory=list)
     last_batch: int | None = None
 
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
+
     def successor(self, added: dict[str, str], dropped: Collection[str], batch: int | None) -> Self:
         folders = {name: list(paths) for name, paths in self.folders.items() if name not in dropped}
         for name, path in added.items():
@@ -59,16 +65,34 @@ class VersionedTable:
         self._partition = partition.alias(_PARTITION)
         self._empty = no_rows(spark, schema)
         self._latest: _Version | None = None
+        self._own_folders: dict[str, int] = {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
-        paths = [
-            f"{self.path}/{folder}"
-            for name, folders in self._current().folders.items()
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        return self._read(partitions, slice(None))
+
+    def read_additions(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, without the rows with which each partition was begun or last replaced."""
+        return self._read(partitions, slice(1, None))
+
+    def last_rows(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self._read(self.last_written(), slice(-1, None))
+
+    def count(self) -> int:
+        """The number of rows. Files never change, so those of each write are counted only once."""
+        folders = [(name, f) for name, paths in self._current().folders.items() for f in paths]
+        writes = {folder: folder.rpartition("/")[0] for _, folder in folders}
+        counts = {write: self._row_counts(write) for write in set(writes.values())}
+        return sum(counts[writes[folder]][name] for name, folder in folders)
+
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return self._current().number
+
+    def scattered(self, n_folders: int) -> list[str]:
+        """The partitions that appends have spread over at least this many folders."""
+        return [name for name, paths in self._current().folders.items() if len(paths) >= n_folders]
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
@@ -79,10 +103,6 @@ class VersionedTable:
         names = rows.select(self._partition).distinct().select(F.col(_PARTITION).cast("string"))
         return sorted(name for (name,) in names.collect())
 
-    def lies_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs in one of the named partitions."""
-        return self._partition.isin(*partitions)
-
     def last_written(self) -> list[str]:
         """The names of the partitions that the latest change wrote rows to."""
         return self._current().last_written
@@ -98,14 +118,13 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. Partitions that many appends have scattered are written anew with them."""
-        folders = self._current().folders
-        scattered = [name for name in folders if len(folders[name]) >= MAX_FOLDERS]
+        scattered = self.scattered(MAX_FOLDERS)
         both = self.read(scattered).unionByName(self._conformed(rows))
         self.replace_partitions(scattered, both, batch)
 
     def fill_once(self, compute: Callable[[], DataFrame]) -> None:
         """Compute and add the first rows, unless the table has been written before."""
-        if not self._current().number:
+        if not self.version():
             self.append(compute())
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -114,33 +133,34 @@ class VersionedTable:
             rows = rows.join(self.read(self.partitions_of(rows)), list(key), "anti")
         self.append(rows)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Rewrite the partitions that rows belong in as `combine` of old and new rows together."""
-        if self.has_batch(batch):
-            return
-        if not self.partitions():
-            self.append(combine(rows), batch)
-            return
-        rows = materialize(self._conformed(rows), "merging")
-        touched = self.partitions_of(rows)
-        self.replace_partitions(touched, combine(self.read(touched).unionByName(rows)), batch)
-
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, batch: int | None = None
     ) -> None:
         """Empty the named partitions and add `rows`, in one step."""
         if self.has_batch(batch):
             return
-        current = self._current()
-        version = current.successor(self._write(rows), partitions, batch)
+        current, written = self._current(), self._write(rows)
+        version = current.successor(written, partitions, batch)
         file = self._version_file(version.number)
         files.create_text(self.spark, file, json.dumps(asdict(version)))
+        in_use = version.all_folders() & {*self._own_folders, *written.values()}
+        self._own_folders |= dict.fromkeys(in_use, version.number)
+        self.expire()
+
+    def expire(self, retained_versions: int = RETAINED_VERSIONS) -> None:
+        """Delete the folders that this very object wrote and that no recent version uses.
+
+        What other runs wrote is left alone; `superseded_folders` lists that too.
+        """
+        current = self._current()
+        for folder in self._own_folders.keys() - current.all_folders():
+            if current.number - self._own_folders[folder] > retained_versions:
+                files.remove_folder(self.spark, f"{self.path}/{folder}")
+                del self._own_folders[folder]
 
     def superseded_folders(self) -> list[str]:
         """Folders the current version does not use. With no job running they can be cleared."""
-        used = {folder for folders in self._current().folders.values() for folder in folders}
+        used = self._current().all_folders()
         return [
             f"{self.path}/{folder}"
             for write in files.list_names(self.spark, f"{self.path}/data")
@@ -148,6 +168,24 @@ class VersionedTable:
             if folder not in used
         ]
 
+    def _read(self, partitions: Collection[str] | None, which: slice) -> DataFrame:
+        paths = [
+            f"{self.path}/{folder}"
+            for name, folders in self._current().folders.items()
+            if partitions is None or name in partitions
+            for folder in folders[which]
+        ]
+        return self.spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _row_counts(self, write: str) -> dict[str, int]:
+        file = f"{self.path}/{write}/_row_counts.json"
+        if not files.exists(self.spark, file):
+            rows = self.spark.read.schema(f"{_PARTITION} string").parquet(f"{self.path}/{write}")
+            counts = dict(rows.groupBy(_PARTITION).count().collect())
+            with suppress(FileExistsError):
+                files.create_text(self.spark, file, json.dumps(counts))
+        return json.loads(files.read_text(self.spark, file))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its types. Others are ignored; a missing one is an error."""
         return rows.select(*self._empty.columns).to(self._empty.schema)
@@ -184,11 +222,9 @@ class VersionedTable:
         return f"{self.path}/versions/{number:012d}.json"
 
 
-class BucketedTable(VersionedTable):
-    """A versioned table that keeps all rows of an id in one of a fixed number of partitions."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str) -> None:
-        super().__init__(spark, path, schema, F.pmod(F.xxhash64(id_column), F.lit(_BUCKETS)))
+def bucket_of(id_column: str, buckets: int) -> Column:
+    """A `partition` that keeps all rows of an id together. A table's `buckets` must not change."""
+    return F.pmod(F.xxhash64(id_column), F.lit(buckets))
 
 
 class DailyTable(VersionedTable):
@@ -200,18 +236,18 @@ class DailyTable(VersionedTable):
 
     def read_range(self, period: TimeRange) -> DataFrame:
         """The current rows in a time range. Other days are not opened."""
-        return self.read(self._days_in(period)).where(period.contains(self._instant))
+        return self.read(period.days_among(self.partitions())).where(period.contains(self._instant))
+
+    def count_range(self, period: TimeRange) -> int:
+        """The number of rows in a time range."""
+        return self.read_range(period).count()
 
     def replace_range(self, period: TimeRange, rows: DataFrame) -> None:
         """Remove the stored rows in a time range and add `rows`, in one step.
 
         Only the first and last day of the range are read; those between are simply dropped.
         """
-        days = self._days_in(period)
+        days = set(period.days_among(self.partitions()))
         ends = days & {period.first_day.isoformat(), period.last_day.isoformat()}
         kept = self.read(ends).where(~period.contains(self._instant))
         self.replace_partitions(days, kept.unionByName(self._conformed(rows)))
-
-    def _days_in(self, period: TimeRange) -> set[str]:
-        first, last = period.first_day.isoformat(), period.last_day.isoformat()
-        return {day for day in self.partitions() if first <= day <= last}

@@ -1,6 +1,8 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gatecast-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,3 +43,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no tasks."""
     return spark.createDataFrame([], schema).where("false")
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="gatecast-")).as_uri()

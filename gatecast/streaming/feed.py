@@ -1,19 +1,17 @@
 """Jobs that follow the broker's stream of JSON messages."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.domain import DOCUMENT_KEY
-from gatecast.functions.instants import HOUR, micros_between
+from gatecast.functions.instants import HOUR, micros_between, utc_day
 from gatecast.sources.feed import ACCEPTED, Quarantine, accepted, check_messages
+from gatecast.sources.keyed import AccumulatingTable, KeyedTable
 from gatecast.sources.tables import Tables
-from gatecast.sources.versioned import DailyTable
 from gatecast.sources.workspace import materialize
 from gatecast.streaming.job import StreamJob
 
-# The feed is monitored in windows of this length, at most a day, that start every hour.
+# The feed is monitored in windows of this length that start every hour.
 WINDOW_LENGTH = "6 hours"
 
 # A message is late if it is published more than this after its document changed.
@@ -27,7 +25,7 @@ _REVISIONS = f"""
 """
 _MESSAGES = """
     message_id bigint, published_at timestamp, is_rejected boolean, is_late boolean,
-    n_deliveries bigint
+    n_deliveries bigint, is_new boolean
 """
 _WINDOWS = """
     window_start timestamp, n_deliveries bigint, n_messages bigint, n_rejected bigint, n_late bigint
@@ -40,20 +38,21 @@ class FeedRevisions(StreamJob):
     def __init__(self, tables: Tables, path: str) -> None:
         super().__init__(tables, path)
         self.quarantine = Quarantine(self.spark, f"{path}/quarantine")
-        self._versions = DailyTable(self.spark, f"{path}/versions", _VERSIONS, "ts")
-        self._revisions = DailyTable(self.spark, f"{path}/revisions", _REVISIONS, "ts")
+        day = utc_day("ts")
+        self._versions = AccumulatingTable(
+            self.spark, f"{path}/versions", _VERSIONS, day, lambda versions: versions.distinct()
+        )
+        self._revisions = KeyedTable(self.spark, f"{path}/revisions", _REVISIONS, day, DOCUMENT_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         checked = materialize(check_messages(rows).drop("vals"), "checked")
         self.quarantine.add_rejected(checked)
-        versions = accepted(checked).select(*DOCUMENT_KEY, "message_id", "last_m", "total_kwh")
-        self._versions.merge(versions, lambda both: both.distinct(), batch)
+        self._versions.add(accepted(checked), batch)
 
-        days = self._versions.last_written()
         version = F.struct("last_m", "message_id", "total_kwh")
         first, latest = F.min(version), F.max(version)
         revisions = (
-            self._versions.read(days)
+            self._versions.last_touched(*DOCUMENT_KEY)
             .groupBy(*DOCUMENT_KEY)
             .agg(
                 F.count("*").alias("n_versions"),
@@ -63,7 +62,7 @@ class FeedRevisions(StreamJob):
                 latest["total_kwh"].alias("latest_kwh"),
             )
         )
-        self._revisions.replace_partitions(days, revisions, batch)
+        self._revisions.put(revisions, batch)
 
     def result(self) -> DataFrame:
         return self._revisions.read()
@@ -74,38 +73,50 @@ class FeedHealth(StreamJob):
 
     def __init__(self, tables: Tables, path: str) -> None:
         super().__init__(tables, path)
-        self._messages = DailyTable(self.spark, f"{path}/messages", _MESSAGES, "published_at")
-        self._windows = DailyTable(self.spark, f"{path}/windows", _WINDOWS, "window_start")
+        self._messages = AccumulatingTable(
+            self.spark, f"{path}/messages", _MESSAGES, utc_day("published_at"), _first_arrivals
+        )
+        self._windows = AccumulatingTable(
+            self.spark, f"{path}/windows", _WINDOWS, utc_day("window_start"), _add_up
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        flags = {
-            "is_rejected": F.col("verdict") != ACCEPTED,
-            "is_late": micros_between("last_m", "published_at") > TOLERATED_DELAY,
-        }
-        message = ["message_id", "published_at", *flags]
-        arrived = check_messages(rows).withColumns(flags).select(*message, "n_deliveries")
-        deliveries = F.sum("n_deliveries").alias("n_deliveries")
-        self._messages.merge(arrived, lambda both: both.groupBy(*message).agg(deliveries), batch)
-
-        # A window may begin the day before a message, and end the day after it begins.
-        days = _widened(self._messages.last_written(), by=-1)
+        if not self._messages.log.has_batch(batch):
+            self._messages.add(self._arrivals(rows), batch)
         window = F.window("published_at", WINDOW_LENGTH, slideDuration="1 hour")
-        windows = (
-            self._messages.read(_widened(days, by=1))
+        added = (
+            self._messages.log.last_rows()
             .groupBy(window["start"].alias("window_start"))
             .agg(
-                deliveries,
-                F.count("*").alias("n_messages"),
-                F.count_if("is_rejected").alias("n_rejected"),
-                F.count_if("is_late").alias("n_late"),
+                F.sum("n_deliveries").alias("n_deliveries"),
+                F.expr("count_if(is_new) AS n_messages"),
+                F.expr("count_if(is_new AND is_rejected) AS n_rejected"),
+                F.expr("count_if(is_new AND is_late) AS n_late"),
             )
         )
-        self._windows.replace_partitions(days, windows.where(self._windows.lies_in(days)), batch)
+        self._windows.add(added, batch)
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
+    def _arrivals(self, rows: DataFrame) -> DataFrame:
+        """The messages of a batch, and whether each `is_new` or came in an earlier one too."""
+        arrived = check_messages(rows).select(
+            "message_id",
+            "published_at",
+            "n_deliveries",
+            (F.col("verdict") != ACCEPTED).alias("is_rejected"),
+            (micros_between("last_m", "published_at") > TOLERATED_DELAY).alias("is_late"),
+        )
+        arrived = materialize(arrived, "checked")
+        days, ids = self._messages.log.partitions_of(arrived), arrived.select("message_id")
+        seen = self._messages.read(days, ids).selectExpr("message_id", "false AS is_new")
+        return arrived.join(seen, "message_id", "left").fillna(True, "is_new")
+
+
+def _first_arrivals(messages: DataFrame) -> DataFrame:
+    return messages.where("is_new")
+
 
-def _widened(days: list[str], by: int) -> list[str]:
-    neighbours = (str(date.fromisoformat(day) + timedelta(days=by)) for day in days)
-    return sorted({*days, *neighbours})
+def _add_up(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start").agg(*(F.sum(n).alias(n) for n in windows.columns[1:]))

@@ -1,27 +1,32 @@
 """The job that follows the stream of outage announcements."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import DAY_AHEAD
+from gatecast.domain import DAY_AHEAD, GROUP_DAY
+from gatecast.functions.instants import utc_day
 from gatecast.functions.nulls import present
-from gatecast.operators.hoursets import day_origin
-from gatecast.operators.joins import day_join, lookup
+from gatecast.plans import changes
 from gatecast.plans.gates import gate_rows, known_by_group
-from gatecast.plans.outages import PLAN_KEY, point_events, with_plan_span
+from gatecast.plans.outages import point_events, with_plan_span
 from gatecast.plans.spine import REPORTED_DAYS_SCHEMA, reported_days
+from gatecast.sources.keyed import AccumulatingTable, KeyedTable, among
 from gatecast.sources.tables import Tables
-from gatecast.sources.versioned import BucketedTable, DailyTable
+from gatecast.sources.versioned import DailyTable, bucket_of
 from gatecast.sources.workspace import materialize
 from gatecast.streaming.job import StreamJob
 
 _EVENTS = """
     event_id bigint, id_series bigint, id_mp bigint, pct double, modified timestamp,
     start_validity timestamp, end_validity timestamp,
-    start_reference timestamp, end_reference timestamp, batch bigint
+    start_reference timestamp, end_reference timestamp
+"""
+_KNOWN = """
+    id_fg bigint, ts_h timestamp, closure_no int, availability double, local_hour double,
+    utc_day date
 """
-_KNOWN = "id_fg bigint, ts_h timestamp, closure_no int, availability double, local_hour double"
-_GROUP_DAY = ("id_fg", "origin")
 
 
 class DayAheadAvailability(StreamJob):
@@ -29,52 +34,48 @@ class DayAheadAvailability(StreamJob):
 
     A new event can widen the span of its plan and so change what the plan's other events speak
     about. Each group and day within reach of a changed plan is therefore worked out afresh,
-    which also removes the rows that no event supports any more.
+    which also removes the rows that no event supports any more. Other days are not opened, and
+    of the events, kept in `buckets` by point, only those of the points concerned.
     """
 
-    def __init__(self, tables: Tables, path: str) -> None:
+    def __init__(self, tables: Tables, path: str, buckets: int = 16) -> None:
         super().__init__(tables, path)
-        self._days = DailyTable(self.spark, f"{path}/days", REPORTED_DAYS_SCHEMA, "origin")
-        self._events = BucketedTable(self.spark, f"{path}/events", _EVENTS, "id_mp")
-        self._known = DailyTable(self.spark, f"{path}/known", _KNOWN)
+        spark, by_point = self.spark, bucket_of("id_mp", buckets)
+        self._days = DailyTable(spark, f"{path}/days", REPORTED_DAYS_SCHEMA, "origin")
+        self._events = AccumulatingTable(spark, f"{path}/events", _EVENTS, by_point)
+        self._known = KeyedTable(spark, f"{path}/known", _KNOWN, F.col("utc_day"), GROUP_DAY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._days.fill_once(lambda: reported_days(self.tables.planned_series))
         arrived = point_events(rows, self.tables.series_definitions).where(present("id_mp"))
-        self._events.append(arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
+        self._events.add(arrived, batch)
+
+        log = self._events.log
+        spans = changes.changed_spans(log.read(log.last_written()), log.last_rows())
+        spans = materialize(spans, "spans")
+        in_reach = self._days.read(self._dates_in(spans))
+        group_days = changes.group_days_in(among(in_reach, spans.select("id_mp")), spans)
+        group_days = materialize(group_days, "changes")
+        days = materialize(changes.on_group_days(in_reach, group_days, "origin"), "days")
+        self._known.put(self._known_on(days), batch, keys=group_days)
 
-        touched = lookup(self._days.read(), self._group_days_in_reach(batch), _GROUP_DAY, "semi")
-        days = materialize(touched, "days")
-        dates = self._days.partitions_of(days)
-        untouched = (
-            self._known.read(dates)
-            .withColumn("origin", day_origin("ts_h"))
-            .join(days.select(*_GROUP_DAY).distinct(), list(_GROUP_DAY), "anti")
-            .drop("origin")
-        )
-        self._known.replace_partitions(dates, untouched.unionByName(self._known_on(days)), batch)
+    def refresh(self, since: date | None = None) -> None:
+        if self._days.version():
+            period = changes.days_from(since)
+            reported = reported_days(changes.inputs_in(self.tables, period).planned_series)
+            self._days.replace_range(period, reported.where(period.contains("origin")))
+            known = self._known_on(self._days.read_range(period))
+            self._known.replace_partitions(period.days_among(self._known.log.partitions()), known)
 
     def result(self) -> DataFrame:
-        return self._known.read()
+        return self._known.read().drop("utc_day")
 
     def _known_on(self, days: DataFrame) -> DataFrame:
-        events = self._events.read().join(days.select("id_mp").distinct(), "id_mp", "semi")
-        return gate_rows(known_by_group(days, with_plan_span(events), [DAY_AHEAD])).drop("gate")
+        events = self._events.read(self._events.log.partitions_of(days), days.select("id_mp"))
+        known = gate_rows(known_by_group(days, with_plan_span(events), [DAY_AHEAD]))
+        return known.withColumn("utc_day", utc_day("ts_h"))
 
-    def _group_days_in_reach(self, batch: int) -> DataFrame:
-        bounds = ("start_validity", "end_validity", "start_reference", "end_reference")
-        changed_plans = (
-            self._events.read(self._events.last_written())
-            .groupBy("id_mp", *PLAN_KEY)
-            .agg(
-                F.min(F.least(*bounds)).alias("first"),
-                F.max(F.greatest(*bounds)).alias("last"),
-                F.max("batch").alias("batch"),
-            )
-            .where(F.col("batch") == batch)
-        )
-        reach = changed_plans.groupBy("id_mp").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
-        in_reach = day_join(self._days.read(), reach, ["id_mp"], "origin", "first", "last")
-        return in_reach.select(*_GROUP_DAY).distinct()
+    def _dates_in(self, spans: DataFrame) -> list[str]:
+        stored = F.lit(self._days.partitions()).cast("array<date>")
+        reached = F.filter(stored, lambda day: day.between(utc_day("first"), utc_day("last")))
+        return self._known.log.partitions_of(spans.select(F.explode(reached).alias("utc_day")))

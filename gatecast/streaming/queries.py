@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.sources.tables import Tables
+from gatecast.streaming.corrections import EvaluationCorrections
 from gatecast.streaming.feed import FeedHealth, FeedRevisions
 from gatecast.streaming.forecasts import ForecastLanding, LiveScores, TradableVolumes
 from gatecast.streaming.meters import EvaluationRefresh, GridLimitAlerts, HourlyProduction
@@ -22,6 +23,12 @@ def stream_evaluation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return replay(EvaluationRefresh, tables, tables.metered_series)
 
 
+def stream_evaluation_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry corrected documents from the feed through their store into the evaluation."""
+    tables = Tables(spark, folder)
+    return replay(EvaluationCorrections, tables, tables.metered_feed)
+
+
 def stream_grid_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert per episode in which a meter point exceeds its grid limit."""
     tables = Tables(spark, folder)

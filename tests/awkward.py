@@ -31,6 +31,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             {"request_id": 2, "args": arguments(24, 72, since=48)},
             {"request_id": 1, "args": arguments(0, 48)},
         ],
+        "imbalance_prices": [dice.price(n) for n in range(3000)],
     }
 
 
@@ -130,6 +131,16 @@ class _Dice(random.Random):
         status = 3 if id_mp == 5 else self.pick(1, 2, 4)
         return {"id_mp": id_mp} | self.holed(id_fg=GROUPS[id_mp % 3], id_status=status) | labels
 
+    def price(self, price_id: int) -> dict:
+        return {"price_id": price_id} | self.holed(
+            country=self.pick("NORTH", " north ", "a|b", "", "\u00e9", "E\u0301"),
+            ts_h=at(24 * self.choice(DAYS) + self.randrange(24) + self.mostly(0, 0.5)),
+            price_day_ahead=self.pick(-10, 40),
+            price_short=self.pick(30, 90),
+            price_long=self.pick(0, 50),
+            published_at=at(self.pick(300, 301)),
+        )
+
     def validity(self) -> dict:
         start = self.randrange(-96, 240, 12)
         return self.holed(

@@ -2,14 +2,16 @@
 
 import os
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gatecast.catalog import QUERIES
 from gatecast.session import build_session
 from gatecast.sources.tables import Tables
 from tests.awkward import awkward_rows
-from tests.rows import write_tables
+from tests.rows import START, listed, master_data, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -31,12 +33,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,25 @@ def folder(request) -> str:
 def make_tables(spark, tmp_path_factory) -> Callable[..., Tables]:
     """Write the given rows by table name. All other tables are empty."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), rows))
+
+
+@pytest.fixture(scope="session")
+def ask(spark, make_tables) -> Callable[..., list[tuple]]:
+    """Run a query on the given rows and point 1. Numbers are rounded, and dates count days."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, date):
+            return (value - START.date()).days
+        return round(value, 6) if isinstance(value, float) else value
+
+    def run(name: str, **rows: list[dict]) -> list[tuple]:
+        result = QUERIES[name](spark, make_tables(**master_data(1) | rows).folder)
+        return [tuple(map(plain, row)) for row in listed(result)]
+
+    return run
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -1,6 +1,7 @@
 """Build small input tables. Times are given in hours after `START`."""
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -46,6 +47,10 @@ def forecast(hour: float, value: float | None, **fields) -> dict:
     return {"id_fg": 1, "ts_h": at(hour), "id_pr": 1, "id_ft": 3} | values | fields
 
 
+def hourly(values: Iterable[float | None], start: int = 0, **fields) -> list[dict]:
+    return [forecast(hour, value, **fields) for hour, value in enumerate(values, start)]
+
+
 def document(id_mt: int, hours: list[list], **fields) -> dict:
     """A document with the given slot values per hour. Its day-ahead gate closes at noon."""
     vals = {"v": [{"v": [{"v": value, "m": START} for value in slots]} for slots in hours]}
@@ -57,6 +62,22 @@ def meter_document(hours: list[list], **fields) -> dict:
     return document(2, [[{"v": value} for value in slots] for slots in hours], **fields)
 
 
+def metered(kwh: Iterable[float | None], **fields) -> dict:
+    """A meter document with one slot per hour."""
+    return meter_document([[value] for value in kwh], **fields)
+
+
+def point(id_mp: int, **fields) -> dict:
+    return {"id_mp": id_mp, "id_fg": 1, "id_status": 1} | fields
+
+
+def price(price_id: int, hour: float, short: float | None, published: float = 30, **fields) -> dict:
+    """Prices of 50 a day ahead and 20 for a long position."""
+    prices = {"price_day_ahead": 50, "price_short": short, "price_long": 20}
+    place = {"price_id": price_id, "country": "es", "ts_h": at(hour), "published_at": at(published)}
+    return place | prices | fields
+
+
 def event(start: float, end: float, pct: float | None, filed: float = -100, **fields) -> dict:
     """An outage without a reference window, unless the fields give it one."""
     outage = {"start_validity": at(start), "end_validity": at(end), "pct": pct}
@@ -71,7 +92,7 @@ def master_data(*ids: int) -> dict[str, list[dict]]:
     """Active, always valid points, each with an outage series of its own id."""
     always = {"start_validity": at(-9999), "end_validity": at(9999)}
     return {
-        "meter_points": [{"id_mp": n, "id_fg": 1, "id_status": 1} for n in ids],
+        "meter_points": [point(n) for n in ids],
         "series_definitions": [{"id_series": n, "id_mp": n, "id_mt": 11} for n in ids],
         "meter_point_details": [{"id_mp": n} | always for n in ids],
     }

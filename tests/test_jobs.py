@@ -73,6 +73,7 @@ def test_requests_are_handled_in_order_and_logged(spark, tables, caplog):
     ]
     assert listed(runs.where("error_text != ''"), "request_id") == [(2,), (4,), (5,)]
     assert "26 forecasts, 26 of them medians" in caplog.messages
+    assert "26 forecasts adjusted, 26 capped" in caplog.messages
     assert caplog.text.count("Row(") == 10
 
 
@@ -136,7 +137,7 @@ def test_the_next_load_finishes_one_that_was_cut_short(tables, tmp_path, monkeyp
         raise OSError("made-up failure")
 
     interrupted = IncrementalEvaluation(tables, str(tmp_path))
-    monkeypatch.setattr(interrupted.results, "replace_partitions", fail)
+    monkeypatch.setattr(interrupted.results, "put", fail)
     with pytest.raises(OSError):
         interrupted.apply(tables.metered_series.where("doc_id = 1"), load=1)
 

@@ -96,11 +96,26 @@ def test_many_appends_do_not_scatter_a_day(table, labelled, monkeypatch):
     assert (first_day.count(), len(first_day.inputFiles())) == (5, 1)
 
 
-def test_a_merge_rewrites_only_the_days_it_touches(table, labelled):
-    table.merge(labelled("old", 30, 31), lambda both: both.distinct())
-    assert hours_of(table, "old") == [1, 6, 12, 30, 31, 54, 60, 80]
-    assert table.last_written() == ["2024-03-26"]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2024-03-26"]
+def test_expiry_removes_only_the_superseded_folders_of_its_own_run(spark, table, labelled):
+    running = DailyTable(spark, table.path, SCHEMA)
+    for label in ("first", "second", "third"):
+        running.replace_range(TimeRange(at(24), at(47)), labelled(label, 30))
+    assert [Path(folder).name for folder in running.superseded_folders()] == ["part=2024-03-26"] * 3
+    running.expire(retained_versions=1)
+    left = spark.read.parquet(*running.superseded_folders())
+    assert listed(left) == [(30, "old"), (30, "second")]
+    running.expire(retained_versions=0)
+    assert listed(spark.read.parquet(*running.superseded_folders())) == [(30, "old")]
+    assert (hours_of(table, "third"), table.count()) == ([30], 7)
+
+
+def test_counting_opens_no_file_twice(spark, table, labelled):
+    assert table.count() == 7
+    for file in table.read().inputFiles():
+        # The damage is made up for the test: reading the file again would fail.
+        Path(file.removeprefix("file://")).write_text("damaged")
+    table.append(labelled("new", 2, 200))
+    assert DailyTable(spark, table.path, SCHEMA).count() == 9
 
 
 def test_a_control_file_is_never_replaced(spark, tmp_path):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gatecast.sources.tables import Tables
 from gatecast.sources.versioned import VersionedTable
+from gatecast.streaming.corrections import EvaluationCorrections
 from gatecast.streaming.feed import FeedHealth, FeedRevisions
 from gatecast.streaming.forecasts import ForecastLanding, LiveScores, TradableVolumes
 from gatecast.streaming.meters import EvaluationRefresh, GridLimitAlerts, HourlyProduction
@@ -17,6 +18,7 @@ from tests.rows import at, document, event, forecast, listed, master_data, meter
 JOBS = {
     "stream_metered_hourly": (HourlyProduction, lambda t: t.metered_series),
     "stream_evaluation_refresh": (EvaluationRefresh, lambda t: t.metered_series),
+    "stream_evaluation_corrections": (EvaluationCorrections, lambda t: t.metered_feed),
     "stream_grid_limit_alerts": (GridLimitAlerts, lambda t: t.metered_series),
     "stream_feed_revisions": (FeedRevisions, lambda t: t.metered_feed),
     "stream_feed_health": (FeedHealth, lambda t: t.metered_feed),
