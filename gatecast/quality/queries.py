@@ -10,6 +10,7 @@ from gatecast.jobs.queries import WEEKLY_RUN
 from gatecast.jobs.scheduled import RunParameters
 from gatecast.plans.capacity import group_capacity
 from gatecast.plans.metered import group_production, point_hours
+from gatecast.plans.stages import counts_by_group
 from gatecast.quality import blind_spots, deliveries, master_data, meters, shapes
 from gatecast.sources.tables import Tables
 
@@ -22,6 +23,11 @@ def evaluation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.coverage(tables.forecasts, group_production(tables), group_capacity(tables))
 
 
+def evaluation_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's rows at every stage of the main job, to show where they multiply or vanish."""
+    return counts_by_group(Tables(spark, folder))
+
+
 def forecast_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts delivered more than once, as harmless repeats or as contradictions."""
     return deliveries.conflicts(Tables(spark, folder).forecasts)

@@ -4,15 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.domain import MEDIAN, MEDIAN_TYPES, TRUE_CLOCKS
+from gatecast.domain import MEDIAN, MEDIAN_TYPES
 from gatecast.functions.ranges import utc
 from gatecast.plans.capacity import group_capacity, point_capacity
+from gatecast.plans.clocks import published_and_corrected
 from gatecast.plans.evaluation import evaluate
 from gatecast.plans.forecasts import day_ahead_values, provider_pairs
 from gatecast.plans.metered import group_production
 from gatecast.plans.outages import point_events
 from gatecast.plans.series import grid_limit_by_group
-from gatecast.reports import accuracy, outages, plants, providers
+from gatecast.reports import accuracy, outages, plants, providers, selection, settlement
 from gatecast.sources.tables import Tables
 from gatecast.sources.workspace import fresh_folder, store
 
@@ -55,8 +56,22 @@ def evaluation_restatement_diff(
 
 def evaluation_clock_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How each group's day-ahead error would change if the clock quirks were switched off."""
-    tables = Tables(spark, folder)
-    return accuracy.compare_by_group(evaluate(tables), evaluate(tables, TRUE_CLOCKS))
+    return accuracy.compare_by_group(*published_and_corrected(Tables(spark, folder)))
+
+
+def imbalance_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each provider's day-ahead errors cost per day, at the short and long prices."""
+    return settlement.provider_costs(Tables(spark, folder))
+
+
+def client_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plant owner's daily revenue, and its share of the imbalance cost left after netting."""
+    return settlement.client_statements(Tables(spark, folder))
+
+
+def provider_selection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay each group's daily choice of provider, and compare it with hindsight."""
+    return selection.backtest(Tables(spark, folder))
 
 
 def provider_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
