@@ -48,7 +48,7 @@ def best_fit(counts: Sequence[int]) -> list[Bin]:
 
 
 def lower_bound(counts: Sequence[int]) -> int:
-    """Martello and Toth's bound: room beside large items is wasted unless small ones can fill it."""
+    """Martello and Toth's bound: room beside large items is wasted unless small ones fill it."""
     capacity = len(counts) - 1
     number = np.cumsum([0, *counts])
     volume = np.cumsum([0, *(size * count for size, count in enumerate(counts))])

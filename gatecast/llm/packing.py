@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from gatecast.llm import bin_completion
 from gatecast.llm.corpus import distinct_documents, settle
@@ -73,19 +73,20 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 40_000) -> DataFr
         sequence_id = number * n_shards + key[0].as_py()
         return rows.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return pieces.groupBy(shard).applyInArrow(place, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` in it."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -19,6 +19,7 @@ from gatecast.llm.tasks import Columns, add_columns
 from gatecast.operators.joins import lookup
 
 _ENTITY = ["kind", "value"]
+_SPANS = "array<struct<start: int, end: int, kind: string>>"
 _ATTEMPTS_AT_ONCE = 4
 _MAX_ATTEMPTS = 128
 
@@ -37,23 +38,22 @@ def pseudonymize(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     agree, but only a secret key protects a corpus with so few entities that they can be guessed.
     """
     scanned = with_mentions(docs.select("text", F.struct("*").alias("original"))).drop("text")
-    numbered = scanned.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id())
-    affected = settle(numbered, "mentions")
+    numbered = scanned.withColumn("row", F.monotonically_increasing_id())
+    affected = settle(numbered.where("size(mentions) > 0"), "mentions")
     mentions = affected.select("row", F.inline("mentions"))
     edits = (
         lookup(mentions, surrogate_table(mentions, key), _ENTITY)
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
+        .agg(F.expr("array_sort(collect_list(struct(start, end, kind, surrogate))) AS edits"))
     )
-    spans = "array<struct<start: int, end: int, kind: string>>"
     changed = add_columns(
         affected.join(edits.hint("merge"), "row"),
         ["original.text", "edits"],
         _apply_edits,
-        f"text string, replaced {spans}",
-    ).select("original", "text", "replaced")
-    clean = scanned.where("size(mentions) = 0").select("original", "original.text", F.array().cast(spans))
-    result = F.col("original").withField("text", F.col("text")).withField("replaced", F.col("replaced"))
+        f"text string, replaced {_SPANS}",
+    ).select(F.col("original").withField("text", F.col("text")).alias("result"), "replaced")
+    clean = scanned.where("size(mentions) = 0").select("original", F.array().cast(_SPANS))
+    result = F.col("result").withField("replaced", F.col("replaced"))
     return changed.union(clean).select(result.alias("result")).select("result.*")
 
 
@@ -97,10 +97,10 @@ def _with_more_surrogates(table: DataFrame, key: bytes, first: int) -> DataFrame
         .groupBy("candidate")
         .agg(F.min(F.struct("attempt", *_ENTITY)).alias("winner"))
         .where("winner.attempt >= 0")
-        .select("winner.kind", "winner.value", F.col("candidate").alias("surrogate"), "winner.attempt")
+        .selectExpr("winner.kind", "winner.value", "candidate AS surrogate", "winner.attempt")
     )
-    earlier = table.withColumn("attempt", F.lit(_ATTEMPTS_AT_ONCE))
-    return won.union(earlier).groupBy(_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+    together = won.union(table.withColumn("attempt", F.lit(_ATTEMPTS_AT_ONCE)))
+    return together.groupBy(_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
 
 
 def _apply_edits(texts: pa.Array, edits: pa.Array) -> Columns:

@@ -22,9 +22,14 @@ from gatecast.llm.words import Words, offsets_of
 
 _RUN = "doc_id bigint, start int, n_suffixes int, prefix bigint"
 _STRETCH = "doc_id bigint, start int, end int"
+_RESULT = """
+    text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>
+"""
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 35, group_suffixes: int = 100_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 35, group_suffixes: int = 100_000
+) -> DataFrame:
     """Each document without the words that lie in a repeat of at least `min_words` words.
 
     All occurrences go, also those within one document. `text` becomes the other words joined by
@@ -41,8 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_suffixes: int = 1
         .agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     )
     marked = docs.drop("removed").join(settle(stretches, "repeats").hint("merge"), "doc_id", "left")
-    fields = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
-    return add_columns(marked, ["text", "removed"], _cut_out, fields)
+    return add_columns(marked, ["text", "removed"], _cut_out, _RESULT)
 
 
 def _repeated_stretches(texts: DataFrame, depth: int, capacity: int) -> DataFrame:
@@ -66,16 +70,16 @@ def _repeated_stretches(texts: DataFrame, depth: int, capacity: int) -> DataFram
         f"{_RUN}, text string",
     )
     spelled = settle(spelled, "suffixes")
-
-    def from_subtrees(groups: DataFrame) -> DataFrame:
-        return map_groups(groups, "prefix", partial(suffix_trees.repeated_stretches, depth), _STRETCH)
-
     overfull = settle(branching.where(F.col("n_leaves") > capacity), "prefixes")
     if overfull.isEmpty():
-        return from_subtrees(spelled)
+        return _from_subtrees(spelled, depth)
     split, deep = _lengthen(spelled.join(overfull, "prefix", "left_semi"), depth, capacity)
     fitting = spelled.join(overfull, "prefix", "left_anti").select(split.columns)
-    return from_subtrees(fitting.union(split)).union(deep)
+    return _from_subtrees(fitting.union(split), depth).union(deep)
+
+
+def _from_subtrees(runs: DataFrame, depth: int) -> DataFrame:
+    return map_groups(runs, "prefix", partial(suffix_trees.repeated_stretches, depth), _STRETCH)
 
 
 def _lengthen(runs: DataFrame, depth: int, capacity: int) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +95,8 @@ def _lengthen(runs: DataFrame, depth: int, capacity: int) -> tuple[DataFrame, Da
         partial(suffix_trees.longer_prefixes, lengths),
         "doc_id bigint, start int, step int, prefixes array<bigint>",
     ).select(*suffix, F.posexplode("prefixes").alias("level", "prefix"))
-    overfull = settle(options.groupBy("prefix").count().where(F.col("count") > capacity), "prefixes")
+    sizes = options.groupBy("prefix").count()
+    overfull = settle(sizes.where(F.col("count") > capacity), "prefixes")
     shortest = F.min_by("prefix", F.when(F.col("count").isNull(), F.col("level")))
     chosen = options.join(overfull, "prefix", "left").groupBy(suffix).agg(shortest.alias("prefix"))
     chosen = settle(chosen, "suffixes")
@@ -125,10 +130,12 @@ def _cut_out(texts: pa.Array, stretches: pa.Array) -> Columns:
     opens = np.flatnonzero(np.diff(gone + words.owner[gone], prepend=-2) != 1)
     owner = words.owner[gone[opens]]
     start = gone[opens] - words.offsets[owner]
-    spans = pa.StructArray.from_arrays([start, start + np.diff(opens, append=len(gone))], ["start", "end"])
+    end = start + np.diff(opens, append=len(gone))
+    spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
+    n_spans = np.bincount(owner, minlength=len(texts))
     return {
         "text": words.joined(np.flatnonzero(~covered), words.counts - n_removed),
         "n_words": words.counts,
         "n_removed": n_removed,
-        "removed": pa.LargeListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts))), spans),
+        "removed": pa.LargeListArray.from_arrays(offsets_of(n_spans), spans),
     }

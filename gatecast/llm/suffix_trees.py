@@ -121,7 +121,7 @@ def deep_nodes(symbols: np.ndarray, starts: np.ndarray, subtree: np.ndarray, dep
     return nodes
 
 
-def _suffixes(batch: pa.RecordBatch, depth: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+def _suffixes(batch: pa.RecordBatch, depth: int) -> tuple[Words, *tuple[np.ndarray, ...]]:
     """The words of some runs, and each suffix's first word, run, and step within that run."""
     words = Words(batch["text"])
     starts = np.flatnonzero(words.remaining >= depth)

@@ -97,7 +97,8 @@ def render(kind: str, written: str, surrogate: str) -> str:
         return "".join([*(next(signs) if old.isalnum() else old for old in written), *signs])
     if kind in ("email", "ipv6"):
         pairs = zip_longest(written, surrogate, fillvalue="")
-        return "".join(new.upper() if old.isupper() or written.isupper() else new for old, new in pairs)
+        cased = "".join(new.upper() if old.isupper() else new for old, new in pairs)
+        return cased.upper() if written.isupper() else cased
     return surrogate
 
 

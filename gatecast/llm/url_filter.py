@@ -42,8 +42,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     changes = ranked.groupBy(*key, "valid_from").agg(
         F.max(F.struct("precedence", "expires_at", "action")).alias("entry")
     )
+    day = day_number("valid_from")
     return (
-        blocked_window(changes, key, "valid_from", day_number("valid_from"), next=following("valid_from"))
+        blocked_window(changes, key, "valid_from", day, next=following("valid_from"))
         .selectExpr(*key, "entry.action", "valid_from", "least(next, entry.expires_at) AS valid_to")
         .where("action != 'remove' AND valid_from < valid_to")
     )
@@ -90,8 +91,9 @@ def _covering_patterns(intervals: DataFrame) -> Column:
     labels, segments = _labels("url"), _segments("url")
 
     def with_paths(n: Column) -> Column:
+        host = F.slice(labels, -n, n)
         depths = F.sequence(F.lit(0), F.least(deepest, F.size(segments)))
-        return F.transform(depths, lambda d: _pattern(F.slice(labels, -n, n), F.slice(segments, 1, d)))
+        return F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth)))
 
     lengths = F.filter(F.sequence(fewest, most), lambda n: n.between(1, F.size(labels)))
     return F.flatten(F.transform(lengths, with_paths))

@@ -38,7 +38,8 @@ def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
 
 
 def similar(one: set, other: set, percent: int) -> bool:
-    if not one or not other or 100 * len(min(one, other, key=len)) < percent * len(max(one, other, key=len)):
+    smaller, larger = sorted((len(one), len(other)))
+    if not smaller or 100 * smaller < percent * larger:
         return False
     return 100 * len(one & other) >= percent * len(one | other)
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gatecast.llm import block_naming, line_dedup, near_dedup, pii, quality_rules, queries
+from gatecast.llm import block_naming, line_dedup, near_dedup, pii, quality_rules
 from gatecast.llm.decision_list import DecisionList
+from gatecast.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from gatecast.llm.streaming_bpe import round_trip
 from gatecast.llm.substring_dedup import remove_repeats
 from gatecast.llm.token_counts import count_tokens
@@ -28,8 +29,8 @@ OPERATORS = {
     "surrogates": (pii.pseudonymize, EVERY_ROW),
     "lines": (lambda docs: line_dedup.remove_similar_lines(docs, counters=64, passes=1), EVERY_ID),
     "copies": (block_naming.copy_groups, EVERY_ID),
-    "encoding": (lambda docs: round_trip(docs, tokenizer_file(queries.BYTE_VOCABULARY)), EVERY_ROW),
-    "counting": (lambda docs: count_tokens(docs, tokenizer_file(queries.WORD_VOCABULARY)), EVERY_ROW),
+    "encoding": (lambda docs: round_trip(docs, tokenizer_file(BYTE_VOCABULARY)), EVERY_ROW),
+    "counting": (lambda docs: count_tokens(docs, tokenizer_file(WORD_VOCABULARY)), EVERY_ROW),
     "quality": (lambda docs: quality_rules.judge(docs, DecisionList(())), EVERY_ROW),
     "near_copies": (near_dedup.near_copy_classes, EVERY_ID),
 }
@@ -60,5 +61,6 @@ def test_stages(spark, sample_folder, name, stage):
     rows = result.collect()
     assert ids_of(rows) == STAGE_IDS.get(name, EVERY_ID)
     if name != "packing":
-        assert result.dtypes == docs.dtypes and {cell for row in rows for cell in row[2:]} == {"mine"}
+        assert result.dtypes == docs.dtypes
+        assert {cell for row in rows for cell in row[2:]} == {"mine"}
     assert stage(spark, table(spark, []), sample_folder).collect() == []

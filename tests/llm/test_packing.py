@@ -16,7 +16,7 @@ from tests.llm.texts import documents, prose
 def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = {0: (1, 0)}
     for subset in range(1, 1 << len(sizes)):
-        before = ((best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1)
+        before = ((best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1)
         best[subset] = min(
             (bins, fill + size) if fill + size <= capacity else (bins + 1, size)
             for (bins, fill), size in before

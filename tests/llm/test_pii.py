@@ -50,7 +50,8 @@ def test_a_surrogate_looks_like_its_entity_and_passes_the_same_checks(kind, mark
     [mention] = find_mentions(pa.array([before + written + after]))[0]
     assert mention[:3] == (len(before), len(before + written), kind)
     for attempt in range(8):
-        new = surrogates.render(kind, written, surrogates.propose(KEY, kind, mention.value, attempt))
+        surrogate = surrogates.propose(KEY, kind, mention.value, attempt)
+        new = surrogates.render(kind, written, surrogate)
         assert new != written and mentions_in(before + new + after) == [(kind, new)]
         assert shape(new) == shape(written) or kind == "ipv6"
 
@@ -74,8 +75,8 @@ def test_names_keep_gender_script_and_coreference(spark):
         "Анна Петрова и Иван Петров",
     ]
     found = by_id(pseudonymize(documents(spark, texts), KEY), "text")
-    story = re.fullmatch(r"(\w+) (\w+) met Mr\. \2 and (\w+) (\w+)\. Later \1 thanked (\w+)\.", found[0][0])
-    her, family, him, other, shouted = story.groups()
+    story = r"(\w+) (\w+) met Mr\. \2 and (\w+) (\w+)\. Later \1 thanked (\w+)\."
+    her, family, him, other, shouted = re.fullmatch(story, found[0][0]).groups()
     assert her in GIVEN_NAMES["female_name"] and him in GIVEN_NAMES["male_name"]
     assert len({her, family, him, other, "Mary", "Quill", "John", "Oakes"}) == 8
     assert found[0][0].isascii() and shouted == other.upper()
@@ -106,7 +107,9 @@ def test_a_crowded_format_still_gives_distinct_surrogates_that_nobody_holds(spar
 
 def test_the_query_changes_personal_data_and_nothing_else(spark, corpus, corpus_folder):
     found = by_id(queries.pii_surrogates(spark, corpus_folder), "text", "n_replaced")
-    private = re.compile(r"[\w.]+@[\w.]+|\d{16}|\d+(?:\.\d+){3}|\(\d+\) \d+-\d+|[0-9a-f]{18,}|AKIA\w+")
+    private = re.compile(
+        r"[\w.]+@[\w.]+|\d{16}|\d+(?:\.\d+){3}|\(\d+\) \d+-\d+|[0-9a-f]{18,}|AKIA\w+"
+    )
     assert found.keys() == corpus.keys() and any(count for _, count in found.values())
     for doc_id, text in corpus.items():
         planted = private.findall(text or "") if len(text or "") < 20_000 else []

@@ -21,7 +21,8 @@ def base_counts(text: str) -> tuple:
     n_repeats = len({at + step for at in starts for step in range(3)})
     n_symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * n_repeats > len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_dup_lines, n_repeats, failed
 
 
 def test_the_counts_and_the_fixed_rules(spark, corpus, corpus_folder):
@@ -64,6 +65,6 @@ def test_rules_learned_on_half_of_the_labels_hold_for_the_other_half(spark, larg
     docs, labels = (read_table(spark, larger_folder, name) for name in ("documents", "labels"))
     rules = quality_rules.learn_rules(docs, labels.where("doc_id % 2 = 0"))
     held_out = quality_rules.judge(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
-    outcomes = Counter(map(tuple, held_out.where("NOT base_failed").select("quality", "kept").collect()))
+    outcomes = Counter((row.quality, row.kept) for row in held_out.collect() if not row.base_failed)
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, False] > 3 * outcomes[0, True]

@@ -39,7 +39,7 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize("min_words, group_suffixes", [(12, 1), (35, 20)])
-def test_overfull_prefixes_are_lengthened_without_changing_the_result(spark, min_words, group_suffixes):
+def test_lengthening_overfull_prefixes_changes_no_result(spark, min_words, group_suffixes):
     random = Random(3)
     passage = prose(random, 90)
     texts = [" ".join(prose(random, 9) + edited(random, passage, n % 4)) for n in range(60)]

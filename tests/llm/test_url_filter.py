@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from gatecast import definitions
 from gatecast.llm.url_filter import judge_captures, validity_intervals
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = """
+    list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp
+"""
 CAPTURES = "page_id bigint, url string, fetched_at timestamp"
 
 
@@ -71,7 +73,8 @@ def test_worked_verdicts(spark):
         (None, 13, "invalid"),
     ]
     clashing = dict.fromkeys(["verdict", "pattern", "kept", "action", "valid_to"], F.lit("mine"))
-    judged = judge_captures(captures_of(spark, cases).withColumns(clashing), entries_of(spark, HISTORY))
+    captures = captures_of(spark, cases).withColumns(clashing)
+    judged = judge_captures(captures, entries_of(spark, HISTORY))
     rows = sorted(judged.select("page_id", "verdict", "kept", "action").collect())
     assert [row[1:] for row in rows] == [(v, v in ("allow", "unlisted"), "mine") for *_, v in cases]
 
