@@ -3,13 +3,15 @@
 Documents that agree in a band of registers share a bucket, and no bucket is expanded into its
 pairs. Exact copies enter it through one of them. Every other member is first compared with the
 bucket's lowest document, which connects even a huge group of near copies in linear work. What is
-then still apart within a bucket is compared by its sketches, in tiles of a bounded size. The
-classes are thus the same as if every pair in every bucket had been examined.
+then still apart within a bucket meets in tiles of a bounded size: by its sketches first, and by
+its full sets if they leave a doubt. Tiles return documents and links, never candidate pairs. The
+classes are the same as if every pair in every bucket had been examined.
 """
 
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,16 @@ from gatecast.llm.words import Words, binary_values, distinct_counts, offsets_of
 from gatecast.operators.components import component_roots
 from gatecast.operators.joins import lookup
 
+_SKETCH = """
+    doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, registers binary,
+    bands array<bigint>
+"""
 _PAIR = "one bigint, other bigint"
 _PAIRS_AT_ONCE = 4096
+_SHINGLES_AT_ONCE = 4096
+
+# In a tile of texts, each takes one more place for every so many of its bytes.
+_BYTES_PER_PLACE = 4096
 
 # A pair is confirmed unless its estimate is this many standard errors below the threshold.
 _MARGIN = 5.5
@@ -45,7 +55,7 @@ class Similarity:
     percent: int = 80
     n_bands: int = 64
     band_registers: int = 7
-    tile_documents: int = 256
+    tile_places: int = 256
 
 
 def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,8 +75,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    fields = "doc_id bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
-    sketches = settle(map_batches(texts, partial(_sketch, similarity), fields), "sketches")
+    sketches = settle(map_batches(texts, partial(_sketch, similarity), _SKETCH), "sketches")
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = lookup(sketches.select("doc_id", "n_shingles", "digest"), firsts, ["digest"])
     nodes = settle(nodes.drop("digest"), "nodes")
@@ -76,14 +85,14 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     to_leaders = followers.selectExpr("leader AS one", "doc_id AS other").distinct()
     sketched = _with_both(to_leaders, sketches, "n_shingles", "registers")
     likely = map_batches(sketched, partial(_likely_pairs, similarity), _PAIR)
-    roots = component_roots(_confirmed(likely, texts, similarity), "one", "other")
+    links = map_batches(_with_both(likely, texts, "text"), partial(_confirm, similarity), _PAIR)
+    roots = component_roots(settle(links, "links"), "one", "other")
 
-    tiles = _tiles(followers, roots, sketches, similarity.tile_documents)
-    likely = map_groups(tiles, "tile", partial(_likely_in_tiles, similarity), _PAIR)
-    likely = settle(likely.distinct(), "candidates")
-    if not likely.isEmpty():
-        links = roots.union(_confirmed(likely, texts, similarity))
-        roots = component_roots(links, "node", "root")
+    doubtful = _doubtful(followers, roots, sketches, similarity)
+    if not doubtful.isEmpty():
+        tiles = _tiles(doubtful, texts, similarity.tile_places)
+        links = map_groups(tiles, "tile", partial(_links_in_tiles, similarity), _PAIR)
+        roots = component_roots(roots.union(settle(links, "links")), "node", "root")
 
     component = F.expr("if(n_shingles = 0, doc_id, coalesce(root, node))")
     return nodes.join(roots, "node", "left").select(
@@ -107,54 +116,66 @@ def _followers(banded: DataFrame) -> DataFrame:
 
 def _with_both(pairs: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
     for side in ("one", "other"):
-        renamed = (F.col(column).alias(f"{side}_{column}") for column in columns)
-        pairs = pairs.join(details.select(F.col("doc_id").alias(side), *renamed).hint("merge"), side)
+        renamed = details.select("doc_id", *columns).toDF(side, *(f"{side}_{c}" for c in columns))
+        pairs = pairs.join(renamed.hint("merge"), side)
     return pairs
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    links = map_batches(_with_both(pairs, texts, "text"), partial(_confirm, similarity), _PAIR)
-    return settle(links, "links")
-
+def _doubtful(
+    followers: DataFrame, roots: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The followers whose sketch is close to one of another class, ready for `_tiles`.
 
-def _tiles(followers: DataFrame, roots: DataFrame, sketches: DataFrame, size: int) -> DataFrame:
-    """Deal the followers of each bucket into tiles, in which any two of different classes meet.
-
-    A tile is a pair of blocks. The bucket's main class has blocks of its own, which never meet
-    each other, so a huge class with a few strays costs work in proportion to its size.
+    All buckets with the same main class become one, so a text is not shipped once per band.
     """
-    labelled = (
+    members = (
         followers.where("n_members > 2")
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS root")
+        .selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS root", "1 AS places")
+    )
+    found = map_groups(
+        _tiles(members, sketches.drop("digest", "bands"), similarity.tile_places),
+        "tile",
+        partial(_doubtful_in_tiles, similarity),
+        "main bigint, doc_id bigint, root bigint, n_bytes bigint",
     )
+    places = f"1 + n_bytes div {_BYTES_PER_PLACE} AS places"
+    return settle(found.selectExpr("main AS bucket", "doc_id", "root", places).distinct(), "doubts")
+
+
+def _tiles(members: DataFrame, details: DataFrame, places: int) -> DataFrame:
+    """Deal each bucket's members, with their details, into tiles where all different classes meet.
+
+    A tile is a pair of blocks of about so many `places`. The bucket's main class has blocks of
+    its own, which never meet each other, so with a few strays it costs work in proportion to
+    its size. In a tile, two rows are to be compared if their `side`s add up to 0.
+    """
     mixed = (
-        labelled.groupBy("bucket", "root")
-        .count()
+        members.groupBy("bucket", "root")
+        .agg(F.sum(F.least("places", F.lit(places))).alias("size"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("total"))
-        .where("total > main.count")
+        .agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("total"))
+        .where("total > main.size")
         .selectExpr(
             "bucket",
             "main.root AS main",
-            f"ceil(main.count / {size}) AS main_blocks",
-            f"ceil((total - main.count) / {size}) AS stray_blocks",
+            f"ceil(main.size / {places}) AS main_blocks",
+            f"ceil((total - main.size) / {places}) AS stray_blocks",
         )
     )
     block = """if(root = main, stray_blocks + pmod(xxhash64(doc_id), main_blocks),
         pmod(xxhash64(doc_id), stray_blocks))"""
     partners = "sequence(0, stray_blocks + if(root = main, 0, main_blocks) - 1)"
     return (
-        lookup(labelled, mixed, ["bucket"])
-        .join(sketches.select("doc_id", "n_shingles", "registers").hint("merge"), "doc_id")
+        lookup(members, mixed, ["bucket"])
+        .join(details.hint("merge"), "doc_id")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
             "int(sign(partner - block)) AS side",
-            "doc_id",
+            "main",
             "root",
-            "n_shingles",
-            "registers",
+            *details.columns,
         )
     )
 
@@ -172,11 +193,13 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     n_buckets = n_bands * similarity.band_registers
     words, starts = _shingles(batch["text"], n_words)
     owner, rows = words.owner[starts], np.arange(len(batch) + 1)
-    registers = hyperminhash.sketch(owner, words.gram_hashes(starts, n_words), len(batch), n_buckets)
+    hashes = words.gram_hashes(starts, n_words)
+    registers = hyperminhash.sketch(owner, hashes, len(batch), n_buckets)
     bands = hyperminhash.band_keys(registers, n_bands)
     spaced = words.joined(np.arange(len(words)), words.counts).cast(pa.large_binary())
     return {
         "doc_id": batch["doc_id"],
+        "n_bytes": pc.binary_length(batch["text"]),
         "n_shingles": distinct_counts(owner, words.gram_ids(starts, n_words), len(batch)),
         "digest": [sha256(text).digest() for text in spaced.to_pylist()],
         "registers": binary_values(registers.ravel(), rows * n_buckets),
@@ -204,21 +227,55 @@ def _likely_pairs(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     return batch.select(["one", "other"]).filter(_is_likely(similarity, registers, sizes))
 
 
-def _likely_in_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    names = ("tile", "side", "doc_id", "root", "n_shingles")
-    tile, side, doc_id, root, size = (batch[name].to_numpy() for name in names)
+def _doubtful_in_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    tile, side, root, size = (batch[c].to_numpy() for c in ("tile", "side", "root", "n_shingles"))
     registers = _registers(batch["registers"])
     rows = np.arange(len(batch))
     later = np.searchsorted(tile, tile, "right") - rows - 1
     cuts = np.flatnonzero(np.diff(offsets_of(later)[:-1] // _PAIRS_AT_ONCE)) + 1
-    found = []
+    doubtful = np.zeros(len(batch), bool)
     for some in np.split(rows, cuts):
         pairs = np.stack([np.repeat(some, later[some]), ranges(some + 1, later[some])])
-        pairs = pairs[:, (side[pairs].sum(axis=0) == 0) & np.not_equal(*root[pairs])]
+        wanted = (side[pairs].sum(axis=0) == 0) & np.not_equal(*root[pairs])
+        pairs = pairs[:, wanted & ~doubtful[pairs].all(axis=0)]
         likely = _is_likely(similarity, list(registers[pairs]), list(size[pairs]))
-        found.append(np.sort(doc_id[pairs[:, likely]], axis=0))
-    one, other = np.concatenate(found, axis=1)
-    return {"one": one, "other": other}
+        doubtful[pairs[:, likely]] = True
+    return batch.filter(doubtful)
+
+
+def _links_in_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    """Compare the full sets in each tile, and return at most one link per document."""
+    words, starts = _shingles(batch["text"], similarity.shingle_words)
+    owner, shingles = words.owner[starts], words.gram_ids(starts, similarity.shingle_words)
+    tile, root = batch["tile"].to_numpy(), batch["root"].to_numpy()
+    merged = root.copy()
+    for first, end in pairwise([0, *np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(batch)]):
+        own = slice(*np.searchsorted(owner, [first, end]))
+        common = _overlaps(owner[own] - first, shingles[own], end - first)
+        union = np.add.outer(common.diagonal(), common.diagonal()) - common
+        linked = 100 * common >= similarity.percent * union
+        merged[first:end] = root[first + _lowest_reachable(linked)]
+    return {"one": root[merged != root], "other": merged[merged != root]}
+
+
+def _overlaps(owner: np.ndarray, shingles: np.ndarray, n_sets: int) -> np.ndarray:
+    """The sizes of all intersections, as products of slices of the sets' incidence matrix."""
+    order = np.argsort(shingles)
+    owner, column = owner[order], np.cumsum(np.diff(shingles[order], prepend=-1) != 0) - 1
+    cuts = np.flatnonzero(np.diff(column // _SHINGLES_AT_ONCE)) + 1
+    common = np.zeros((n_sets, n_sets), np.int64)
+    for rows, columns in zip(np.split(owner, cuts), np.split(column, cuts), strict=True):
+        incidence = np.zeros((n_sets, columns[-1] - columns[0] + 1), np.float32)
+        incidence[rows, columns - columns[0]] = 1
+        common += (incidence @ incidence.T).astype(np.int64)
+    return common
+
+
+def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
+    lowest = np.arange(len(linked))
+    while ((lower := np.where(linked, lowest, len(linked)).min(axis=1)) < lowest).any():
+        lowest = lower[lower]
+    return lowest
 
 
 def _confirm(similarity: Similarity, batch: pa.RecordBatch) -> Columns:

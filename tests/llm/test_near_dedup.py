@@ -48,7 +48,7 @@ def test_near_copies_meet_although_every_bucket_is_led_by_a_stranger(spark):
     # Each word is also a document of its own, with a lower id, which leads all its buckets.
     words = [f"w{number}" for number in range(30)]
     texts = [*words, *(" ".join(words[at : at + 9]) for at in (0, 1, 2, 5, 6, 12, 20, 21))]
-    similarity = Similarity(shingle_words=1, band_registers=1, tile_documents=2)
+    similarity = Similarity(shingle_words=1, band_registers=1, tile_places=2)
     found = near_copy_classes(documents(spark, texts), similarity)
     expected = brute_force.near_copy_classes(dict(enumerate(texts)), 1)
     assert by_id(found, "n_shingles", "component_id") == expected
@@ -59,16 +59,14 @@ def test_a_loose_crowd_of_near_copies(spark):
     random = Random(5)
     original = prose(random, 120)
     texts = [" ".join(edited(random, original, random.randint(0, 12))) for _ in range(250)]
-    found = near_copy_classes(documents(spark, texts), Similarity(tile_documents=16))
+    found = near_copy_classes(documents(spark, texts), Similarity(tile_places=16))
     expected = brute_force.near_copy_classes(dict(enumerate(texts)), 5)
     assert by_id(found, "n_shingles", "component_id") == expected
 
 
 def test_a_huge_class_with_one_stray_fills_tiles_in_proportion(spark):
-    followers = spark.range(1, 5001).selectExpr("7L AS bucket", "id AS doc_id", "5001 AS n_members")
-    roots = spark.range(2, 5001).selectExpr("id AS node", "0L AS root")
-    sketches = followers.selectExpr("doc_id", "1 AS n_shingles", "x'' AS registers")
-    tiles = near_dedup._tiles(followers, roots, sketches, 100).groupBy("tile").count()
+    members = spark.range(5000).selectExpr("7 bucket", "id doc_id", "least(id, 1) root", "1 places")
+    tiles = near_dedup._tiles(members, members.select("doc_id"), 100).groupBy("tile").count()
     total, largest = tiles.agg(F.sum("count"), F.max("count")).first()
     assert total == 5050 and largest < 150
 
