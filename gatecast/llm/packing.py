@@ -59,22 +59,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 40_000) -> DataFrame:
     """Add the `sequence_id` of each piece, and its `offset` there, leaving no gaps.
 
-    Pieces need `doc_id`, `piece` and a `length` from 1 to `capacity`. Other columns ride along,
-    so a task holds about `shard_pieces` whole rows. Pieces of equal length go by their ids.
+    Pieces need a unique `doc_id` and `piece`, which also decide between equal lengths, and a
+    `length` from 1 to `capacity`. A task packs about `shard_pieces` of them.
     """
     supply_library(pieces.sparkSession)
     pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
     n_shards = max(1, -(-pieces.count() // shard_pieces))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))
 
-    def place(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def place(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "descending"), ("piece", "descending")])
         number, offset = _places(rows["length"].to_numpy().tolist(), capacity)
-        sequence_id = number * n_shards + key[0].as_py()
+        sequence_id = number * n_shards + group[0].as_py()
         return rows.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return pieces.groupBy(shard).applyInArrow(place, schema)
+    key = ["doc_id", "piece"]
+    lengths = pieces.select(*key, "length")
+    schema = StructType([*lengths.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    places = lengths.groupBy(shard).applyInArrow(place, schema).drop("length")
+    return pieces.join(places.hint("merge"), key)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -54,6 +54,12 @@ def test_operators(spark, name):
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
+@pytest.mark.parametrize("name", ["substrings", "surrogates", "copies", "quality", "near_copies"])
+def test_a_table_without_a_single_word(spark, name):
+    operator, _ = OPERATORS[name]
+    assert ids_of(operator(table(spark, [(1, None), (2, ""), (3, " ")])).collect()) == EVERY_ID
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages(spark, sample_folder, name, stage):
     docs = table(spark, ROWS)
