@@ -12,6 +12,7 @@ from gatecast.jobs.queries import WEEKLY_RUN
 from gatecast.operators.joins import lookup
 from gatecast.plans.evaluation import evaluate, score
 from gatecast.plans.forecasts import AVAILABILITIES
+from gatecast.sources.keyed import among
 from gatecast.sources.tables import Tables
 from tests.rows import at
 
@@ -80,12 +81,21 @@ def test_the_filters_and_columns_of_a_run_reach_the_scans(spark, sample_folder,
         assert not re.search(r"\b(m|remark|client|hour_no):", columns)
 
 
-def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda facts: lookup(facts, facts.groupBy("key").count(), ["key"]),
+        lambda facts: among(facts, facts.select("key")).groupBy("key", "value").count(),
+    ],
+    ids=["lookup", "among"],
+)
+def test_a_key_that_holds_a_third_of_the_rows_is_split(spark, plan_of, join):
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     facts = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(1) AS value")
-    joined = lookup(facts, facts.groupBy("key").count(), ["key"])
+    joined = join(facts)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
