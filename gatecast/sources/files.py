@@ -5,6 +5,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_names: set[str] = set()
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
@@ -64,9 +66,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller has written in this run."""
+def own_name() -> str:
+    """A new folder name, by which `remove_own` knows that this run made the folder."""
+    name = uuid4().hex
+    _own_names.add(name)
+    return name
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder directly inside one with an `own_name`; raise ValueError for any other."""
     file_system, path = _resolve(spark, folder)
+    if path.getParent().getName() not in _own_names:
+        raise ValueError(f"this run did not make {folder}")
     file_system.delete(path, True)
 
 

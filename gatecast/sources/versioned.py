@@ -11,7 +11,6 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +154,7 @@ class VersionedTable:
         current = self._current()
         for folder in self._own_folders.keys() - current.all_folders():
             if current.number - self._own_folders[folder] > retained_versions:
-                files.remove_folder(self.spark, f"{self.path}/{folder}")
+                files.remove_own(self.spark, f"{self.path}/{folder}")
                 del self._own_folders[folder]
 
     def superseded_folders(self) -> list[str]:
@@ -191,7 +190,7 @@ class VersionedTable:
         return rows.select(*self._empty.columns).to(self._empty.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid4().hex}"
+        folder = f"data/{files.own_name()}"
         (
             self._conformed(rows)
             .select("*", self._partition)

@@ -126,6 +126,13 @@ def test_a_control_file_is_never_replaced(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == ["note"]
 
 
+def test_a_folder_of_unknown_origin_is_never_removed(spark, tmp_path):
+    (tmp_path / "kept").mkdir()
+    with pytest.raises(ValueError, match="did not make"):
+        files.remove_own(spark, f"{tmp_path}/{files.own_name()}/../kept")
+    assert files.list_names(spark, str(tmp_path)) == ["kept"]
+
+
 def session_on(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
