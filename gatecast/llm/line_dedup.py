@@ -11,6 +11,7 @@ frequent line thus cost work in proportion to their number.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     if not 0 < percent <= 100 or min(counters, passes) < 1:
         raise ValueError("percent must be from 1 to 100, and counters and passes positive")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    profiles = settle(_profiles(lines.where(F.col("line").rlike(r"\S")), percent, counters), "lines")
+    worded = lines.where(F.col("line").rlike(r"\S"))
+    profiles = settle(_profiles(worded, percent, counters), "lines")
 
     early = _verified(_first_look_alikes(profiles), texts, percent)
     known = early.groupBy(_PLACE).agg(F.bool_or("is_copy").alias("is_copy"))
@@ -96,11 +98,14 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
 
 
 def _words(line: str) -> Column:
-    return F.split(line, r"\s+")
+    """The words of a line that has any. Splitting at a plain space takes a quarter of the time."""
+    irregular = reduce(or_, (F.col(line).contains(blank) for blank in ("  ", *"\t\x0b\x0c\r")))
+    spaced = F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(F.col(line))
+    return F.split(F.trim(spaced), " ")
 
 
 def _frequency_classes(lines: DataFrame, counters: int) -> Column:
-    """An array whose low six bits give the logarithm of each counter's word count."""
+    """An array with the logarithm of each counter's word count in the top bits of a number."""
     counts = (
         lines.select(F.explode(_words("line")).alias("word"))
         .select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"))
@@ -109,7 +114,8 @@ def _frequency_classes(lines: DataFrame, counters: int) -> Column:
         .count()
     )
     entry = F.expr("counter * 64 + least(floor(1.5 * log2(count)), 63)")
-    return counts.agg(F.sort_array(F.collect_list(entry))).scalar()
+    entries = counts.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return entries.selectExpr("transform(entries, entry -> shiftleft(entry & 63, 57))").scalar()
 
 
 def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
@@ -117,12 +123,13 @@ def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
 
     A word is its hash with its frequency class in the top bits, so plain order is rarity order.
     """
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    ranked = f"shiftleft(classes[int(pmod(h, {counters}))] & 63, 57) | shiftrightunsigned(h, 7)"
+    ranked = f"coalesce(classes[int(pmod(h, {counters}))] | shiftrightunsigned(h, 7), 0)"
+    # Spark interprets whatever stands inside `transform`, so the array functions stay outside.
     ordered = (
         lines.withColumn("classes", _frequency_classes(lines, counters))
-        .withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
-        .selectExpr(*_PLACE, f"sort_array(transform(hashes, h -> coalesce({ranked}, 0))) AS words")
+        .withColumn("hashes", F.transform(_words("line"), lambda word: F.xxhash64(word)))
+        .withColumn("ranked", F.expr(f"transform(hashes, h -> {ranked})"))
+        .select(*_PLACE, F.sort_array(F.array_distinct("ranked")).alias("words"))
     )
     flipped = "bits ^ shiftleft(1L, int(w & 63))"
     wide = (
@@ -163,7 +170,8 @@ def _candidates(indexed: DataFrame, percent: int, share: int, passes: int) -> Da
         F.posexplode("prefix").alias("position", "word"),
     ).where(f"pmod(word, {passes}) = {share}")
     # Of two open lines the larger probes, so the smaller needs a shorter prefix in the index.
-    index = postings.where(f"NOT open OR {100 + percent} * (size - position) >= {2 * percent} * size")
+    in_short_prefix = f"{100 + percent} * (size - position) >= {2 * percent} * size"
+    index = postings.where(f"NOT open OR {in_short_prefix}")
 
     y_earlier = "(y.doc_id < x.doc_id OR y.doc_id = x.doc_id AND y.line_no < x.line_no)"
     in_turn = f"if(y.open AND y.size != x.size, y.size < x.size, {y_earlier})"
@@ -205,7 +213,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     lines = texts.join(wanted.hint("merge"), "doc_id").selectExpr(
         "doc_id", rf"inline(transform(array(split(text, '\n')), all -> {picked})[0])"
     )
-    own, other = (F.array_remove(F.array_distinct(_words(c)), "") for c in ("line", "match_line"))
+    own, other = (F.array_distinct(_words(line)) for line in ("line", "match_line"))
     compared = (
         pairs.join(lines.toDF(*_MATCH, "match_line").hint("merge"), _MATCH)
         .join(lines.hint("merge"), _PLACE)
