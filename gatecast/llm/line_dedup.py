@@ -5,9 +5,9 @@ With each line's words ordered from rare to common, two similar lines must share
 few words, early enough in both and with sizes close enough. A bitmap filter (Sandes et al., 2017)
 discards most other pairs within the join, and the rest are verified on the words themselves.
 
-A line needs only one earlier match. So each is first tried against the earliest line that looks
-like it, and only the lines that this leaves open probe the index. Copies and near copies of a
-frequent line thus cost work in proportion to their number.
+A line needs only one earlier match. So each is first tried against a few likely ones, and only
+the lines that this leaves open probe the index. Copies and near copies of a frequent line thus
+cost work in proportion to their number.
 """
 
 from functools import reduce
@@ -26,6 +26,9 @@ _MATCH = ["match_doc_id", "match_line_no"]
 _NARROW_BITMAP_WORDS = 56
 _BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
 
+# Words of this frequency class or a higher one occur over six hundred times.
+_COMMON_CLASS = 14
+
 
 def remove_similar_lines(
     docs: DataFrame, percent: int = 80, counters: int = 2**20, passes: int = 2
@@ -88,10 +91,11 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     worded = lines.where(F.col("line").rlike(r"\S"))
     profiles = settle(_profiles(worded, percent, counters), "lines")
 
-    early = _verified(_first_look_alikes(profiles), texts, percent)
+    early = _verified(_look_alikes(profiles, percent), texts, percent)
     known = early.groupBy(_PLACE).agg(F.bool_or("is_copy").alias("is_copy"))
     # Whatever matches a copy also matches the earlier line with the same words.
-    indexed = profiles.drop("looks").join(known, _PLACE, "left").where("is_copy IS NOT TRUE")
+    marked = profiles.drop("version", "look").join(known, _PLACE, "left")
+    indexed = settle(marked.where("is_copy IS NOT TRUE"), "lines")
     shares = (_candidates(indexed, percent, share, passes) for share in range(passes))
     candidates = reduce(DataFrame.union, (settle(share, "candidates") for share in shares))
     return early.union(_verified(candidates.distinct(), texts, percent))
@@ -142,21 +146,49 @@ def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
         *_PLACE,
         "bigint(size(words)) AS size",
         f"slice(words, 1, {n_prefix}) AS prefix",
+        "xxhash64(words) AS version",
         # Edits bring in rare words, so near copies tend to agree on those just after the prefix.
-        f"array(xxhash64(words), xxhash64(0, slice(words, {n_prefix}, 4))) AS looks",
+        f"xxhash64(slice(words, {n_prefix}, 4)) AS look",
         f"aggregate(words, 0L, (bits, w) -> {flipped}) AS bits0",
         *wide,
     )
 
 
-def _first_look_alikes(profiles: DataFrame) -> DataFrame:
-    looks = profiles.select(F.struct(_PLACE).alias("place"), F.explode("looks").alias("look"))
-    firsts = (
-        looks.groupBy("look")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
-        .where("n_lines > 1")
+def _look_alikes(profiles: DataFrame, percent: int) -> DataFrame:
+    """Pair each line with its first copy, and each first copy with the models of its looks.
+
+    Common words in a prefix count as looks too, since only they can crowd the index. The models
+    are the earliest version, and the commonest, from which the others were likely edited.
+    """
+    looks = f"array_append(filter(prefix, w -> shiftright(w, 57) >= {_COMMON_CLASS}), look)"
+    versions = profiles.groupBy("version", "size", "bits0", F.expr(looks).alias("looks")).agg(
+        F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("n_lines")
+    )
+    versions = settle(versions, "versions")
+    copies = profiles.join(versions.where("n_lines > 1"), "version")
+
+    seen = versions.select("first", "size", "bits0", "n_lines", F.explode("looks").alias("look"))
+    earliest, commonest = (
+        F.min(F.struct(precedence.alias("precedence"), "first", "size", "bits0"))
+        for precedence in (F.lit(0).cast("long"), -F.col("n_lines"))
+    )
+    models = (
+        seen.groupBy("look")
+        .agg(F.array(earliest, commonest).alias("models"), F.count("*").alias("n_versions"))
+        .where("n_versions > 1")
+    )
+    differing = "greatest(abs(size - model.size), bit_count(bits0 ^ model.bits0))"
+    variants = (
+        lookup(seen, models, ["look"])
+        .withColumn("model", F.explode("models"))
+        .where(f"{100 + percent} * {differing} <= {100 - percent} * (size + model.size)")
+    )
+    pairs = (
+        copies.select(F.struct(_PLACE).alias("place"), "first")
+        .union(variants.select("first", "model.first"))
+        .where("first < place")
+        .select("place.*", "first.*")
     )
-    pairs = lookup(looks, firsts, ["look"]).where("place != first").select("place.*", "first.*")
     return settle(pairs.toDF(*_PLACE, *_MATCH).distinct(), "candidates")
 
 

@@ -1,5 +1,6 @@
 """The filtered join finds the same lines as comparing all pairs."""
 
+import re
 from random import Random
 
 import pytest
@@ -45,12 +46,21 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    footer = " ".join(prose(Random(1), 40))
-    docs = documents(spark, (f"{footer} page{number}" for number in range(3000)))
-    assert later_matches(docs, counters=2**16, passes=1).count() == 2999
+    random = Random(1)
+    footer, notice = " ".join(prose(random, 40)), [f"word{number}" for number in range(50)]
+    # Each edited notice matches the original, but few of them match each other.
+    notices = (" ".join(edited(random, notice, 5 * bool(number))) for number in range(3000))
+    docs = documents(spark, (f"{footer} page{n}\n{text}" for n, text in enumerate(notices)))
+    assert later_matches(docs, counters=2**16, passes=1).count() == 2 * 2999
     assert sum(n_pairs) < 5 * 3000
 
 
+def test_the_frequency_table_is_looked_up_in_place_and_never_copied_into_rows(spark, capsys):
+    lines = documents(spark, ["a b"]).selectExpr("doc_id", "0 AS line_no", "text AS line")
+    line_dedup._profiles(lines, 80, 64).explain()
+    assert re.search(r"lambdafunction\(coalesce\(\(Subquery", capsys.readouterr().out)
+
+
 def test_the_query_matches_comparing_all_pairs(spark, corpus, corpus_folder):
     matched = brute_force.matched_lines(corpus, 80)
 
