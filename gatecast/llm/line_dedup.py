@@ -23,7 +23,7 @@ _PLACE = ["doc_id", "line_no"]
 _MATCH = ["match_doc_id", "match_line_no"]
 
 # Lines of more words get three more bitmap words, since one would be nearly full.
-_NARROW_BITMAP_WORDS = 56
+_NARROW_BITMAP_WORDS = 96
 _BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
 
 # Words of this frequency class or a higher one occur over six hundred times.
