@@ -176,12 +176,11 @@ def _look_alikes(profiles: DataFrame, percent: int) -> DataFrame:
         seen.groupBy("look")
         .agg(F.array(earliest, commonest).alias("models"), F.count("*").alias("n_versions"))
         .where("n_versions > 1")
+        .select("look", F.explode(F.array_distinct("models")).alias("model"))
     )
     differing = "greatest(abs(size - model.size), bit_count(bits0 ^ model.bits0))"
-    variants = (
-        lookup(seen, models, ["look"])
-        .withColumn("model", F.explode("models"))
-        .where(f"{100 + percent} * {differing} <= {100 - percent} * (size + model.size)")
+    variants = lookup(seen, models, ["look"]).where(
+        f"{100 + percent} * {differing} <= {100 - percent} * (size + model.size)"
     )
     pairs = (
         copies.select(F.struct(_PLACE).alias("place"), "first")
