@@ -110,12 +110,14 @@ def _words(line: str) -> Column:
 
 def _frequency_classes(lines: DataFrame, counters: int) -> Column:
     """An array with the logarithm of each counter's word count in the top bits of a number."""
+    # Unused counters are added after counting, since a union would make Spark buffer every word.
     counts = (
         lines.select(F.explode(_words("line")).alias("word"))
-        .select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"))
-        .union(lines.sparkSession.range(counters))
-        .groupBy("counter")
+        .groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"))
         .count()
+        .union(lines.sparkSession.range(counters).withColumn("count", F.lit(1)))
+        .groupBy("counter")
+        .agg(F.sum("count").alias("count"))
     )
     entry = F.expr("counter * 64 + least(floor(1.5 * log2(count)), 63)")
     entries = counts.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
