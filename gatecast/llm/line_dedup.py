@@ -88,7 +88,8 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     if not 0 < percent <= 100 or min(counters, passes) < 1:
         raise ValueError("percent must be from 1 to 100, and counters and passes positive")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(r"\S"))
+    # Most lines begin with a word, which a comparison tells without decoding them.
+    worded = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
     profiles = settle(_profiles(worded, percent, counters), "lines")
 
     early = _verified(_look_alikes(profiles, percent), texts, percent)

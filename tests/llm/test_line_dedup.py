@@ -23,6 +23,12 @@ def test_a_worked_example(spark):
     }
 
 
+def test_a_line_has_words_whatever_it_begins_with(spark):
+    text = "\n".join(["\ta b", "\x01", "é", "!", " \r\x0b\x0c"])
+    found = remove_similar_lines(documents(spark, [text, text]), counters=64, passes=1)
+    assert by_id(found, "removed_lines") == {0: ([],), 1: ([0, 1, 2, 3],)}
+
+
 @pytest.mark.parametrize("percent, counters, passes", [(80, 4096, 2), (50, 1, 1), (100, 7, 1)])
 def test_the_filters_lose_no_match(spark, percent, counters, passes):
     random, lines = Random(percent), []
