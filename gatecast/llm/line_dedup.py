@@ -5,9 +5,9 @@ With each line's words ordered from rare to common, two similar lines must share
 few words, early enough in both and with sizes close enough. A bitmap filter (Sandes et al., 2017)
 discards most other pairs within the join, and the rest are verified on the words themselves.
 
-A line needs only one earlier match. So each is first tried against a few likely ones, and only
-the lines that this leaves open probe the index. Copies and near copies of a frequent line thus
-cost work in proportion to their number.
+A line needs only one earlier match. Identical lines find theirs by a SHA-256 digest. The others
+are first tried against a few likely ones, and only those that this leaves open probe the index.
+Copies and near copies of a frequent line thus cost work in proportion to their number.
 """
 
 from functools import reduce
@@ -26,6 +26,10 @@ _MATCH = ["match_doc_id", "match_line_no"]
 _NARROW_BITMAP_WORDS = 96
 _BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
 
+# A word is a number: its frequency class, followed by this many bits of its hash.
+_HASH_BITS = 57
+_DIGEST_BYTES = 16
+
 # Words of this frequency class or a higher one occur over six hundred times.
 _COMMON_CLASS = 14
 
@@ -92,10 +96,16 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     worded = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
     profiles = settle(_profiles(worded, percent, counters), "lines")
 
-    early = _verified(_look_alikes(profiles, percent), texts, percent)
+    versions = profiles.groupBy("digest", "size", "bits0", "looks").agg(
+        F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("n_lines")
+    )
+    versions = settle(versions, "versions")
+    variants = _verified(_look_alikes(versions, percent), texts, percent)
+    early = settle(_copies(profiles, versions).union(variants), "matches")
+
     known = early.groupBy(_PLACE).agg(F.bool_or("is_copy").alias("is_copy"))
     # Whatever matches a copy also matches the earlier line with the same words.
-    marked = profiles.drop("version", "look").join(known, _PLACE, "left")
+    marked = profiles.drop("digest", "looks").join(known, _PLACE, "left")
     indexed = settle(marked.where("is_copy IS NOT TRUE"), "lines")
     shares = (_candidates(indexed, percent, share, passes) for share in range(passes))
     candidates = reduce(DataFrame.union, (settle(share, "candidates") for share in shares))
@@ -122,21 +132,25 @@ def _frequency_classes(lines: DataFrame, counters: int) -> Column:
     )
     entry = F.expr("counter * 64 + least(floor(1.5 * log2(count)), 63)")
     entries = counts.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return entries.selectExpr("transform(entries, entry -> shiftleft(entry & 63, 57))").scalar()
+    classes = f"transform(entries, entry -> shiftleft(entry & 63, {_HASH_BITS}))"
+    return entries.selectExpr(classes).scalar()
 
 
 def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
     """What the filters need of each line: its `size`, `prefix` of rarest words, and bitmaps.
 
     A word is its hash with its frequency class in the top bits, so plain order is rarity order.
+    Near copies tend to share one of their `looks`: the words just after the prefix, since edits
+    bring in rare ones, and each common word in the prefix, since only those can crowd the index.
     """
-    ranked = f"coalesce(classes[int(pmod(h, {counters}))] | shiftrightunsigned(h, 7), 0)"
+    ranked = f"coalesce(classes[pmod(h, {counters})] | shiftrightunsigned(h, {64 - _HASH_BITS}), 0)"
     # Spark interprets whatever stands inside `transform`, so the array functions stay outside.
     ordered = (
         lines.withColumn("classes", _frequency_classes(lines, counters))
         .withColumn("hashes", F.transform(_words("line"), lambda word: F.xxhash64(word)))
         .withColumn("ranked", F.expr(f"transform(hashes, h -> {ranked})"))
-        .select(*_PLACE, F.sort_array(F.array_distinct("ranked")).alias("words"))
+        .withColumn("digest", F.unhex(F.substring(F.sha2("line", 256), 1, 2 * _DIGEST_BYTES)))
+        .select(*_PLACE, "digest", F.sort_array(F.array_distinct("ranked")).alias("words"))
     )
     flipped = "bits ^ shiftleft(1L, int(w & 63))"
     wide = (
@@ -145,31 +159,37 @@ def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
         for part in (1, 2, 3)
     )
     n_prefix = f"size(words) - int(({percent}L * size(words) + 99) div 100) + 1"
+    common = f"{_COMMON_CLASS << _HASH_BITS}L"
+    crowding = (
+        f"if(element_at(words, {n_prefix}) < {common}, array(),"
+        f" filter(slice(words, 1, {n_prefix}), w -> w >= {common}))"
+    )
     return ordered.selectExpr(
         *_PLACE,
+        "digest",
         "bigint(size(words)) AS size",
         f"slice(words, 1, {n_prefix}) AS prefix",
-        "xxhash64(words) AS version",
-        # Edits bring in rare words, so near copies tend to agree on those just after the prefix.
-        f"xxhash64(slice(words, {n_prefix}, 4)) AS look",
+        f"concat({crowding}, array(xxhash64(slice(words, {n_prefix}, 4)))) AS looks",
         f"aggregate(words, 0L, (bits, w) -> {flipped}) AS bits0",
         *wide,
     )
 
 
-def _look_alikes(profiles: DataFrame, percent: int) -> DataFrame:
-    """Pair each line with its first copy, and each first copy with the models of its looks.
-
-    Common words in a prefix count as looks too, since only they can crowd the index. The models
-    are the earliest version, and the commonest, from which the others were likely edited.
-    """
-    looks = f"array_append(filter(prefix, w -> shiftright(w, 57) >= {_COMMON_CLASS}), look)"
-    versions = profiles.groupBy("version", "size", "bits0", F.expr(looks).alias("looks")).agg(
-        F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("n_lines")
+def _copies(profiles: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each line that is identical to an earlier one, matched with the first of them."""
+    return (
+        profiles.join(versions.where("n_lines > 1"), "digest")
+        .where(F.col("first") < F.struct(_PLACE))
+        .select(*_PLACE, "first.*", F.lit(True))
+        .toDF(*_PLACE, *_MATCH, "is_copy")
     )
-    versions = settle(versions, "versions")
-    copies = profiles.join(versions.where("n_lines > 1"), "version")
 
+
+def _look_alikes(versions: DataFrame, percent: int) -> DataFrame:
+    """Pair each distinct line with the models of its looks.
+
+    The models are the earliest line, and the commonest, from which the others were likely edited.
+    """
     seen = versions.select("first", "size", "bits0", "n_lines", F.explode("looks").alias("look"))
     earliest, commonest = (
         F.min(F.struct(precedence.alias("precedence"), "first", "size", "bits0"))
@@ -185,12 +205,7 @@ def _look_alikes(profiles: DataFrame, percent: int) -> DataFrame:
     variants = lookup(seen, models, ["look"]).where(
         f"{100 + percent} * {differing} <= {100 - percent} * (size + model.size)"
     )
-    pairs = (
-        copies.select(F.struct(_PLACE).alias("place"), "first")
-        .union(variants.select("first", "model.first"))
-        .where("first < place")
-        .select("place.*", "first.*")
-    )
+    pairs = variants.where("model.first < first").select("first.*", "model.first.*")
     return settle(pairs.toDF(*_PLACE, *_MATCH).distinct(), "candidates")
 
 
@@ -248,7 +263,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         "doc_id", rf"inline(transform(array(split(text, '\n')), all -> {picked})[0])"
     )
     own, other = (F.array_distinct(_words(line)) for line in ("line", "match_line"))
-    compared = (
+    return (
         pairs.join(lines.toDF(*_MATCH, "match_line").hint("merge"), _MATCH)
         .join(lines.hint("merge"), _PLACE)
         .withColumn("same", F.col("line") == F.col("match_line"))
@@ -258,4 +273,3 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         .where(f"same OR 100 * common >= {percent} * (total - common)")
         .selectExpr(*_PLACE, *_MATCH, "same OR 2 * common = total AS is_copy")
     )
-    return settle(compared, "matches")

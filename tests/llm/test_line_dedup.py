@@ -11,6 +11,19 @@ from tests.llm import brute_force
 from tests.llm.texts import by_id, documents, edited, prose
 
 
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """The number of pairs that each verification is given."""
+    verify, counts = line_dedup._verified, []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
+
+
 def test_a_worked_example(spark):
     texts = ["a b c d\n\nx y\n \nd  c\tb a a", "a b c d e\nb c d e f g\n\nx y z", "x y", "", None]
     found = remove_similar_lines(documents(spark, texts), counters=64, passes=1)
@@ -44,14 +57,17 @@ def test_the_filters_lose_no_match(spark, percent, counters, passes):
         assert row[2:] < row[:2] and brute_force.similar(sets[row[:2]], sets[row[2:]], percent)
 
 
-def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    verify, n_pairs = line_dedup._verified, []
+@pytest.mark.parametrize("percent", [80, 35])
+def test_sizes_as_far_apart_as_the_threshold_allows_still_match(spark, percent):
+    texts = []
+    for size in range(1, 130):
+        words = [f"{size}.{number}" for number in range(100 * size // percent)]
+        texts.append("\n".join(map(" ".join, [words[:size], words][:: (-1) ** size])))
+    found = later_matches(documents(spark, texts), percent, counters=4096, passes=1)
+    assert sorted(map(tuple, found.collect())) == [(at, 1, at, 0) for at in range(len(texts))]
 
-    def counting(pairs, *arguments):
-        n_pairs.append(pairs.count())
-        return verify(pairs, *arguments)
 
-    monkeypatch.setattr(line_dedup, "_verified", counting)
+def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, n_pairs):
     random = Random(1)
     footer, notice = " ".join(prose(random, 40)), [f"word{number}" for number in range(50)]
     # Each edited notice matches the original, but few of them match each other.
@@ -61,6 +77,15 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     assert sum(n_pairs) < 5 * 3000
 
 
+def test_identical_lines_need_no_verification_and_reordered_ones_one_each(spark, n_pairs):
+    random, words = Random(2), [f"word{number}" for number in range(30)]
+    texts = (f"all rights reserved\n{' '.join(random.sample(words, 30))}" for _ in range(1000))
+    found = later_matches(documents(spark, texts), counters=4096, passes=1).collect()
+    expected = [(doc_id, line, 0, line) for doc_id in range(1, 1000) for line in (0, 1)]
+    assert sorted(map(tuple, found)) == expected
+    assert sum(n_pairs) == 999
+
+
 def test_the_frequency_table_is_looked_up_in_place_and_never_copied_into_rows(spark, capsys):
     lines = documents(spark, ["a b"]).selectExpr("doc_id", "0 AS line_no", "text AS line")
     line_dedup._profiles(lines, 80, 64).explain()
