@@ -23,7 +23,7 @@ from gatecast.operators.ranking import top_rows
 from gatecast.plans.availability import market_availability
 from gatecast.plans.conditions import with_conditions
 from gatecast.plans.evaluation import score
-from gatecast.plans.forecasts import distinct_deliveries, with_adjusted
+from gatecast.plans.forecasts import salted_deliveries, with_adjusted
 from gatecast.plans.metered import group_production, known_before
 from gatecast.plans.points import LABELS, active_points
 from gatecast.plans.series import actual_availability, grid_limit_by_group
@@ -133,7 +133,7 @@ def attribution(tables: Tables) -> DataFrame:
     ]
     hours = side_by_side(hourly, GROUP_HOUR, "left").fillna(FULLY_AVAILABLE, "hindsight")
     medians = tables.forecasts.where((F.col("id_ft") == MEDIAN) & present("id_pr", "v_at"))
-    adjusted = with_adjusted(distinct_deliveries(medians, hours))
+    adjusted = with_adjusted(salted_deliveries(medians, hours))
 
     limit = F.col("grid_limit")
     stages = {
@@ -143,7 +143,7 @@ def attribution(tables: Tables) -> DataFrame:
         "mae_hindsight": capped(F.expr("v_at * hindsight / 100"), limit),
     }
     return (
-        adjusted.drop("v_iint2", "v_iint3", "v_iint4", "count")
+        adjusted.drop("v_iint2", "v_iint3", "v_iint4")
         .distinct()
         .groupBy(*GROUP_PROVIDER)
         .agg(
