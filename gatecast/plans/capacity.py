@@ -15,13 +15,15 @@ from gatecast.operators.hoursets import (
     hours_between,
 )
 from gatecast.operators.joins import day_join
+from gatecast.operators.sizing import spread
 from gatecast.plans.points import validity_steps
 from gatecast.sources.tables import Tables
 
 
-def point_capacity(raw: DataFrame) -> DataFrame:
+def point_capacity(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """A point's greatest capacity slot in each hour that has slots; null if all are null."""
-    return _hourly_peaks(raw).groupBy(*GROUP_POINT_HOUR).agg(F.max("peak").alias("capacity"))
+    peaks = spread(_hourly_peaks(raw).select(*GROUP_POINT_HOUR, "peak"), GROUP_POINT_HOUR, tasks)
+    return peaks.groupBy(*GROUP_POINT_HOUR).agg(F.max("peak").alias("capacity"))
 
 
 def valid_capacity(raw: DataFrame, details: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from gatecast.functions.instants import HOUR, MILLISECOND, MINUTE, shift
 from gatecast.functions.measures import sum_or_zero
 from gatecast.functions.nulls import present
 from gatecast.operators.documents import of_points, unnest_slots
+from gatecast.operators.sizing import spread
 
 SLOT_KEY = ("doc_id", "hour_index", "slot_index")
 
@@ -63,7 +64,14 @@ def actual_availability(planned: DataFrame) -> DataFrame:
     return hourly_mean(documents, GROUP_HOUR, "v_av")
 
 
-def hourly_mean(documents: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """The mean non-null slot value for each `key`, which is made of ids and `ts_h`."""
+def hourly_mean(
+    documents: DataFrame, key: Sequence[str], name: str, tasks: int | None = None
+) -> DataFrame:
+    """The mean non-null slot value for each `key`, which is made of ids and `ts_h`.
+
+    A file holds more hours of points than its task should gather, so these are `spread` first.
+    """
     slots = unnest_slots(documents).where(present(*key, "v"))
+    if "id_mp" in key:
+        slots = spread(slots.select(*key, "v"), key, tasks)
     return slots.groupBy(*key).agg(F.avg("v").alias(name))

@@ -18,6 +18,7 @@ from gatecast.operators.documents import of_points, unnest_slots
 from gatecast.operators.joins import lookup, side_by_side
 from gatecast.operators.runs import consecutive_hours
 from gatecast.plans.availability import day_ahead_availability
+from gatecast.operators.sizing import task_count
 from gatecast.plans.capacity import group_capacity, point_capacity
 from gatecast.plans.metered import group_production
 from gatecast.plans.series import actual_availability, hourly_mean
@@ -55,9 +56,10 @@ def unannounced_shortfall(tables: Tables) -> DataFrame:
 
 def weighted_availability(planned: DataFrame, raw: DataFrame) -> DataFrame:
     """A group's actual availability per hour, with each point weighted by its capacity."""
+    tasks = task_count(planned, raw)
     hourly = [
-        hourly_mean(of_points(planned, AVAILABILITY), GROUP_POINT_HOUR, "availability"),
-        point_capacity(raw).where("capacity > 0"),
+        hourly_mean(of_points(planned, AVAILABILITY), GROUP_POINT_HOUR, "availability", tasks),
+        point_capacity(raw, tasks).where("capacity > 0"),
     ]
     return (
         side_by_side(hourly, GROUP_POINT_HOUR, "inner")
