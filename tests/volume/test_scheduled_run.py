@@ -1,10 +1,16 @@
 """A scheduled run moves neither its new rows nor those it keeps."""
 
+import pytest
+
 from gatecast.functions.ranges import TimeRange
+from gatecast.jobs.publish import publish, result_table
 from gatecast.jobs.queries import evaluation_scheduled_run
-from gatecast.jobs.scheduled import RunParameters
+from gatecast.jobs.scheduled import RunParameters, run
+from gatecast.operators import sizing
+from gatecast.operators.hoursets import hourly_sums
+from gatecast.operators.joins import hour_join
 from tests.rows import at, listed
-from tests.volume.plans import assert_lean_scoring
+from tests.volume.plans import assert_lean_scoring, carrying
 
 
 def test_a_scheduled_run_shuffles_no_results(spark, tables, shuffles):
@@ -12,3 +18,47 @@ def test_a_scheduled_run_shuffles_no_results(spark, tables, shuffles):
     rows = evaluation_scheduled_run(spark, tables.folder, RunParameters(period, period, at(0)))
     assert listed(rows, "ts_h", "error_da") == [(0, 6), (0, 6), (1, 15)]
     assert_lean_scoring(shuffles, times=2)
+
+
+def test_the_hours_of_a_day_are_shuffled_together(spark, tables, tmp_path, shuffles):
+    period = TimeRange(at(0), at(5))
+    run(tables, result_table(spark, str(tmp_path)), RunParameters(period, period, at(0)))
+    scoring = carrying(shuffles, "v_at") + carrying(shuffles, "v_metered")
+    assert ["ts_h" in shuffle.partitioning for shuffle in scoring] == [False, False]
+
+
+def test_a_run_that_ends_at_midnight_keeps_the_files_of_that_day(spark, tables, tmp_path):
+    results, period = result_table(spark, str(tmp_path)), TimeRange(at(-24), at(0))
+    publish(tables, results)
+    before = set(results.read().inputFiles())
+    run(tables, results, RunParameters(period, period, at(0)))
+    assert listed(results.read(), "ts_h", "error_da") == [(0, 6), (0, 6), (1, 15)]
+    assert before < set(results.read().inputFiles())
+
+
+@pytest.mark.parametrize("how", ["left", "full", "semi"])
+def test_summing_and_joining_by_day_equals_doing_so_by_hour(spark, how):
+    def sums(hours, name, by_day):
+        rows = [(key, at(hour), hour or None) for key in (1, None) for hour in map(float, hours)]
+        readings = spark.createDataFrame(rows, "id int, ts_h timestamp, v double")
+        return hourly_sums(readings, ["id"], "v", name, by_day=by_day)
+
+    sides = {"a": [-500_000.25, -1, 0, 0.5, 1, 1, 23, 24], "b": [-500_000.25, 0, 1, 1.5, 24, 25]}
+    daily, hourly = ([sums(sides[name], name, flag) for name in sides] for flag in (True, False))
+    expected = hourly[0].join(hourly[1], ["id", "ts_h"], how)
+    assert listed(hour_join(daily, ["id"], how), *expected.columns) == listed(expected)
+
+
+def test_tasks_are_bounded_only_within_the_block(spark, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1MB")
+    rows, before = session.read.parquet(*tables.forecasts.inputFiles()), session.conf.getAll
+    with pytest.raises(OSError), sizing.bounded_tasks(rows):
+        changed = dict(session.conf.getAll.items() - before.items())
+        raise OSError("made-up failure")
+    assert changed == {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(sizing.MAX_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(sizing.task_count(rows)),
+    }
+    assert session.conf.getAll == before
