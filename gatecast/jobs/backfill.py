@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.domain import GROUP_HOUR
-from gatecast.functions.instants import utc_day
+from gatecast.functions.instants import utc_day, utc_hour
 from gatecast.functions.ranges import TimeRange
-from gatecast.jobs.publish import result_table
+from gatecast.jobs.publish import evaluation_tasks, result_table
+from gatecast.operators.hoursets import as_days, has_hour
 from gatecast.operators.joins import side_by_side
 from gatecast.plans import conditions
 from gatecast.plans.evaluation import metered_hours, score
@@ -31,7 +31,7 @@ class Backfill:
         self._tables = tables
         self._attempt = attempt
         self._finished = f"{path}/finished"
-        self._hours = DailyTable(tables.spark, f"{path}/hours", _HOURS)
+        self._hours = DailyTable(tables.spark, f"{path}/hours", _HOURS, bulk=True)
         self.results = result_table(tables.spark, f"{path}/results", "attempt int")
 
     def run(self) -> None:
@@ -42,7 +42,9 @@ class Backfill:
 
     def pending_weeks(self) -> list[date]:
         """The weeks that have rows and are not finished, earliest first."""
-        self._hours.fill_once(self._forecast_hours)
+        if not self._hours.version():
+            with evaluation_tasks(self._tables):
+                self._hours.fill_once(self._forecast_hours)
         days = map(date.fromisoformat, self._hours.partitions())
         finished = map(date.fromisoformat, files.list_names(self._tables.spark, self._finished))
         return sorted({day - timedelta(days=day.weekday()) for day in days} - set(finished))
@@ -72,5 +74,6 @@ class Backfill:
         )
 
     def _forecast_hours(self) -> DataFrame:
-        forecast = median_forecasts(self._tables.forecasts).select(*GROUP_HOUR).distinct()
-        return side_by_side([metered_hours(self._tables), forecast], GROUP_HOUR, "semi")
+        forecast = as_days(median_forecasts(self._tables.forecasts), ["id_fg"])
+        hours = side_by_side([metered_hours(self._tables), forecast], ["id_fg", "origin"], "inner")
+        return hours.withColumn("hour_of_day", utc_hour("ts_h")).where(has_hour("hours"))

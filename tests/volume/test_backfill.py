@@ -2,7 +2,7 @@
 
 from gatecast.jobs.backfill import Backfill
 from tests.rows import listed
-from tests.volume.plans import assert_lean_scoring
+from tests.volume.plans import assert_lean_scoring, carrying
 
 
 def test_a_backfill_shuffles_no_results(tables, tmp_path, shuffles):
@@ -10,3 +10,8 @@ def test_a_backfill_shuffles_no_results(tables, tmp_path, shuffles):
     backfill.run()
     assert listed(backfill.control_totals(), "n_rows", "sum_abserror_da") == [(2, 21)]
     assert_lean_scoring(shuffles, times=1)
+
+
+def test_the_hourly_figures_are_stored_by_the_tasks_that_join_them(tables, tmp_path, shuffles):
+    assert len(Backfill(tables, str(tmp_path)).pending_weeks()) == 1
+    assert shuffles and carrying(shuffles, "v_metered") == []
