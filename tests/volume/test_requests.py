@@ -1,11 +1,20 @@
 """A requested run writes its rows from the tasks that scored them."""
 
+from gatecast.jobs.environment import Environment
 from gatecast.jobs.queries import evaluation_entry_point
-from tests.rows import listed
-from tests.volume.plans import assert_lean_scoring
+from gatecast.jobs.requests import handle
+from tests.rows import arguments, listed
+from tests.volume.plans import assert_lean_scoring, carrying
 
 
 def test_a_requested_run_shuffles_no_results(spark, tables, shuffles):
     runs = evaluation_entry_point(spark, tables.folder)
     assert listed(runs, "status", "rows_written") == [("ok", 2)]
     assert_lean_scoring(shuffles, times=1)
+
+
+def test_a_debug_run_shuffles_its_conditions_by_day(spark, tables, tmp_path, shuffles):
+    environment = Environment.in_folders(spark, tables.folder, str(tmp_path))
+    handle(environment, 1, arguments(0, 5, 0, "true"))
+    assert listed(environment.results.read(), "ts_h", "error_da") == [(0, 6), (1, 15)]
+    assert {"ts_h" in shuffle.partitioning for shuffle in carrying(shuffles, "capacity")} == {False}
