@@ -11,6 +11,8 @@ Copies and near copies of a frequent line thus cost work in proportion to their
 """
 
 from functools import reduce
+from itertools import pairwise
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gatecast.llm.corpus import distinct_documents, settle
 from gatecast.operators.joins import lookup
+from gatecast.operators.sieve import sieved
 
 _PLACE = ["doc_id", "line_no"]
 _MATCH = ["match_doc_id", "match_line_no"]
@@ -25,6 +28,7 @@ _MATCH = ["match_doc_id", "match_line_no"]
 # Lines of more words get three more bitmap words, since one would be nearly full.
 _NARROW_BITMAP_WORDS = 96
 _BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
+_QUARTER_BOUNDS = (-(2**62), 0, 2**62)
 
 # A word is a number: its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -33,6 +37,9 @@ _DIGEST_BYTES = 16
 # Words of this frequency class or a higher one occur over six hundred times.
 _COMMON_CLASS = 14
 
+# Counters that share a row share its key, which keeps a task's hash table small.
+_COUNTERS_PER_ROW = 16
+
 
 def remove_similar_lines(
     docs: DataFrame, percent: int = 80, counters: int = 2**20, passes: int = 2
@@ -112,28 +119,39 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     return early.union(_verified(candidates.distinct(), texts, percent))
 
 
-def _words(line: str) -> Column:
-    """The words of a line that has any. Splitting at a plain space takes a quarter of the time."""
-    irregular = reduce(or_, (F.col(line).contains(blank) for blank in ("  ", *"\t\x0b\x0c\r")))
+def _pieces(line: str) -> Column:
+    """A line's words, and empty strings. Splitting at a plain space takes a quarter of the time."""
+    irregular = reduce(or_, (F.col(line).contains(blank) for blank in "\t\x0b\x0c\r"))
     spaced = F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(F.col(line))
-    return F.split(F.trim(spaced), " ")
+    return F.split(spaced, " ")
+
+
+def _counter(hashed: str, counters: int) -> str:
+    """SQL for the counter of a word's hash. For a power of two, a mask saves the division."""
+    is_power = counters.bit_count() == 1
+    return f"{hashed} & {counters - 1}" if is_power else f"pmod({hashed}, {counters})"
 
 
 def _frequency_classes(lines: DataFrame, counters: int) -> Column:
     """An array with the logarithm of each counter's word count in the top bits of a number."""
+    width = _COUNTERS_PER_ROW
+    names = [f"count{at}" for at in range(width)]
+    ones = lines.sparkSession.range(ceil(counters / width)).select("id", *[F.lit(1)] * width)
     # Unused counters are added after counting, since a union would make Spark buffer every word.
     counts = (
-        lines.select(F.explode(_words("line")).alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"))
-        .count()
-        .union(lines.sparkSession.range(counters).withColumn("count", F.lit(1)))
-        .groupBy("counter")
-        .agg(F.sum("count").alias("count"))
+        lines.select(F.explode(_pieces("line")).alias("word"))
+        .where("word != ''")
+        .selectExpr(f"{_counter('xxhash64(word)', counters)} AS counter")
+        .selectExpr(f"counter div {width} AS row", f"shiftleft(1L, int(counter % {width})) AS hit")
+        .groupBy("row")
+        .agg(*(F.expr(f"sum(shiftright(hit, {at}) & 1) AS {names[at]}") for at in range(width)))
+        .union(ones)
     )
-    entry = F.expr("counter * 64 + least(floor(1.5 * log2(count)), 63)")
-    entries = counts.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    classes = f"transform(entries, entry -> shiftleft(entry & 63, {_HASH_BITS}))"
-    return entries.selectExpr(classes).scalar()
+    classes = (F.expr(f"least(floor(1.5 * log2(sum({name}))), 63)") for name in names)
+    placed = F.array(*(F.shiftleft(number, _HASH_BITS) for number in classes))
+    rows = counts.groupBy("row").agg(placed.alias("classes"))
+    table = rows.agg(F.sort_array(F.collect_list(F.struct("row", "classes"))).alias("rows"))
+    return table.select(F.flatten("rows.classes")).scalar()
 
 
 def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
@@ -143,20 +161,23 @@ def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
     Near copies tend to share one of their `looks`: the words just after the prefix, since edits
     bring in rare ones, and each common word in the prefix, since only those can crowd the index.
     """
-    ranked = f"coalesce(classes[pmod(h, {counters})] | shiftrightunsigned(h, {64 - _HASH_BITS}), 0)"
+    counter = _counter("h", counters)
+    ranked = f"coalesce(classes[{counter}] | shiftrightunsigned(h, {64 - _HASH_BITS}), 0)"
     # Spark interprets whatever stands inside `transform`, so the array functions stay outside.
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda word: F.xxhash64(word)))
+    # A shift takes its distance modulo 64, and `hash` yields an integer faster than a cast.
+    flipped = "bits ^ shiftleft(1L, hash(h))"
+    bitmaps = (
+        F.expr(f"aggregate(get(parts, {part}), 0L, (bits, h) -> {flipped}) AS {name}")
+        for part, name in enumerate(_BITMAPS)
+    )
     ordered = (
-        lines.withColumn("classes", _frequency_classes(lines, counters))
-        .withColumn("hashes", F.transform(_words("line"), lambda word: F.xxhash64(word)))
+        lines.withColumn("digest", F.unhex(F.substring(F.sha2("line", 256), 1, 2 * _DIGEST_BYTES)))
+        .withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+        .transform(_with_parts)
+        .withColumn("classes", _frequency_classes(lines, counters))
         .withColumn("ranked", F.expr(f"transform(hashes, h -> {ranked})"))
-        .withColumn("digest", F.unhex(F.substring(F.sha2("line", 256), 1, 2 * _DIGEST_BYTES)))
-        .select(*_PLACE, "digest", F.sort_array(F.array_distinct("ranked")).alias("words"))
-    )
-    flipped = "bits ^ shiftleft(1L, int(w & 63))"
-    wide = (
-        f"if(size(words) > {_NARROW_BITMAP_WORDS}, aggregate(words, 0L,"
-        f" (bits, w) -> if(w & 192 = {64 * part}, {flipped}, bits)), NULL) AS bits{part}"
-        for part in (1, 2, 3)
+        .select(*_PLACE, "digest", F.sort_array("ranked").alias("words"), *bitmaps)
     )
     n_prefix = f"size(words) - int(({percent}L * size(words) + 99) div 100) + 1"
     common = f"{_COMMON_CLASS << _HASH_BITS}L"
@@ -170,11 +191,26 @@ def _profiles(lines: DataFrame, percent: int, counters: int) -> DataFrame:
         "bigint(size(words)) AS size",
         f"slice(words, 1, {n_prefix}) AS prefix",
         f"concat({crowding}, array(xxhash64(slice(words, {n_prefix}, 4)))) AS looks",
-        f"aggregate(words, 0L, (bits, w) -> {flipped}) AS bits0",
-        *wide,
+        "bits0 ^ coalesce(bits1 ^ bits2 ^ bits3, 0) AS bits0",
+        *_BITMAPS[1:],
     )
 
 
+def _with_parts(lines: DataFrame) -> DataFrame:
+    """Add the `hashes` in `parts`, one per bitmap word: all of them, or by quarter of their range.
+
+    The bounds are sorted in among the hashes, which finds the quarters without a test per word.
+    """
+    bounds = [F.lit(bound).cast("long") for bound in _QUARTER_BOUNDS]
+    is_wide = F.size("hashes") > _NARROW_BITMAP_WORDS
+    fenced = F.when(is_wide, F.sort_array(F.concat("hashes", F.array(*bounds))))
+    fences = (F.array_position("fenced", bound) for bound in bounds)
+    gaps = pairwise([F.lit(0), *fences, F.size("fenced") + 1])
+    quarters = F.array(*(F.slice("fenced", low + 1, high - low - 1) for low, high in gaps))
+    parts = F.when(is_wide, quarters).otherwise(F.array("hashes"))
+    return lines.withColumn("fenced", fenced).withColumn("parts", parts).drop("fenced")
+
+
 def _copies(profiles: DataFrame, versions: DataFrame) -> DataFrame:
     """Each line that is identical to an earlier one, matched with the first of them."""
     return (
@@ -252,17 +288,16 @@ def _candidates(indexed: DataFrame, percent: int, share: int, passes: int) -> Da
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs that do match, and whether they have the same words, `is_copy`."""
-    wanted = (
-        pairs.select(_PLACE)
-        .union(pairs.select(_MATCH))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line_no").alias("numbers"))
-    )
+    places = pairs.select(_PLACE).union(pairs.select(_MATCH))
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     picked = "transform(numbers, line_no -> named_struct('line_no', line_no, 'line', all[line_no]))"
+    texts = sieved(texts, ["doc_id"], places.select("doc_id"))
     lines = texts.join(wanted.hint("merge"), "doc_id").selectExpr(
         "doc_id", rf"inline(transform(array(split(text, '\n')), all -> {picked})[0])"
     )
-    own, other = (F.array_distinct(_words(line)) for line in ("line", "match_line"))
+    own, other = (
+        F.array_remove(F.array_distinct(_pieces(line)), "") for line in ("line", "match_line")
+    )
     return (
         pairs.join(lines.toDF(*_MATCH, "match_line").hint("merge"), _MATCH)
         .join(lines.hint("merge"), _PLACE)

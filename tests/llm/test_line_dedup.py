@@ -1,6 +1,8 @@
 """The filtered join finds the same lines as comparing all pairs."""
 
 import re
+from collections import Counter
+from math import log2
 from random import Random
 
 import pytest
@@ -92,6 +94,25 @@ def test_the_frequency_table_is_looked_up_in_place_and_never_copied_into_rows(sp
     assert re.search(r"lambdafunction\(coalesce\(\(Subquery", capsys.readouterr().out)
 
 
+def test_verification_touches_only_the_texts_of_its_pairs(spark):
+    text = "if(id < 2, 'a  b ', raise_error('made-up failure')) AS text"
+    texts = spark.range(50).selectExpr("id AS doc_id", text)
+    columns = "doc_id bigint, line_no int, match_doc_id bigint, match_line_no int"
+    pairs = spark.createDataFrame([(1, 0, 0, 0)], columns)
+    assert line_dedup._verified(pairs, texts, 80).collect() == [(1, 0, 0, 0, True)]
+
+
+@pytest.mark.parametrize("counters", [64, 37])
+def test_every_word_is_counted_in_its_own_counter(spark, counters):
+    words = [f"word{number}" for number in range(40) for _ in range(number)]
+    lines = spark.createDataFrame([(f" {word}  {word}",) for word in words], "line string")
+    hashed = lines.selectExpr("xxhash64(substring_index(line, ' ', -1))").collect()
+    counts = Counter(number % counters for (number,) in hashed)
+    (classes,) = spark.range(1).select(line_dedup._frequency_classes(lines, counters)).first()
+    expected = [int(1.5 * log2(2 * counts[at] + 1)) for at in range(counters)]
+    assert [number >> line_dedup._HASH_BITS for number in classes[:counters]] == expected
+
+
 def test_the_query_matches_comparing_all_pairs(spark, corpus, corpus_folder):
     matched = brute_force.matched_lines(corpus, 80)
 
