@@ -10,11 +10,14 @@ are first tried against a few likely ones, and only those that this leaves open
 Copies and near copies of a frequent line thus cost work in proportion to their number.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import pairwise
 from math import ceil
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,9 @@ _COMMON_CLASS = 14
 # Counters that share a row share its key, which keeps a task's hash table small.
 _COUNTERS_PER_ROW = 16
 
+# Two counters share a double, each with this many of its exact bits. It cannot overflow.
+_COUNT_BITS = 26
+
 
 def remove_similar_lines(
     docs: DataFrame, percent: int = 80, counters: int = 2**20, passes: int = 2
@@ -63,13 +69,14 @@ def remove_similar_lines(
 
     # The array of one element makes Spark split a text once, and not once per line.
     shortened = F.transform(F.array(F.split("text", "\n")), remainder)[0]
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return (
         docs.drop("removed_lines")
         .join(removed.hint("merge"), "doc_id", "left")
         .withColumns(
             {
                 "text": F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(shortened),
-                "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"),
+                "n_lines": F.coalesce(n_breaks + 1, F.lit(0)).cast("long"),
                 "n_removed": F.size(gone).cast("long"),
                 "removed_lines": gone,
             }
@@ -101,24 +108,32 @@ def _matches(texts: DataFrame, percent: int, counters: int, passes: int) -> Data
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Most lines begin with a word, which a comparison tells without decoding them.
     worded = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
-    profiles = settle(_profiles(worded, percent, counters), "lines")
-
-    versions = profiles.groupBy("digest", "size", "bits0", "looks").agg(
-        F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("n_lines")
-    )
-    versions = settle(versions, "versions")
-    variants = _verified(_look_alikes(versions, percent), texts, percent)
-    early = settle(_copies(profiles, versions).union(variants), "matches")
-
-    known = early.groupBy(_PLACE).agg(F.bool_or("is_copy").alias("is_copy"))
-    # Whatever matches a copy also matches the earlier line with the same words.
-    marked = profiles.drop("digest", "looks").join(known, _PLACE, "left")
-    indexed = settle(marked.where("is_copy IS NOT TRUE"), "lines")
+    with _cached(_profiles(worded, percent, counters)) as profiles:
+        versions = settle(_versions(profiles), "versions")
+        variants = _verified(_look_alikes(versions, percent), texts, percent)
+        early = settle(_copies(profiles, versions).union(variants), "matches")
+
+        known = early.groupBy(_PLACE).agg(F.bool_or("is_copy").alias("is_copy"))
+        # Whatever matches a copy also matches the earlier line with the same words.
+        marked = profiles.drop("digest", "looks").join(known, _PLACE, "left")
+        indexed = settle(marked.where("is_copy IS NOT TRUE"), "lines")
     shares = (_candidates(indexed, percent, share, passes) for share in range(passes))
     candidates = reduce(DataFrame.union, (settle(share, "candidates") for share in shares))
     return early.union(_verified(candidates.distinct(), texts, percent))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks. That copies arrays whole; Parquet encodes each element."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled first, since two scans within one query could both compute a partition.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def _pieces(line: str) -> Column:
     """A line's words, and empty strings. Splitting at a plain space takes a quarter of the time."""
     irregular = reduce(or_, (F.col(line).contains(blank) for blank in "\t\x0b\x0c\r"))
@@ -133,21 +148,33 @@ def _counter(hashed: str, counters: int) -> str:
 
 
 def _frequency_classes(lines: DataFrame, counters: int) -> Column:
-    """An array with the logarithm of each counter's word count in the top bits of a number."""
-    width = _COUNTERS_PER_ROW
-    names = [f"count{at}" for at in range(width)]
-    ones = lines.sparkSession.range(ceil(counters / width)).select("id", *[F.lit(1)] * width)
+    """An array with the logarithm of each counter's word count in the top bits of a number.
+
+    Where a row has more words than a counter holds, each of its counters takes the row's total.
+    """
+    width, n_sums, full = _COUNTERS_PER_ROW, _COUNTERS_PER_ROW // 2, 2**_COUNT_BITS
+    names = [f"sum{at}" for at in range(n_sums)]
+    zeros = [F.lit(0)] * (n_sums + 1)
+    unused = lines.sparkSession.range(ceil(counters / width)).select("id", *zeros)
+    # The low bits of a counter pick one of the row's sums, and the next bit its half.
+    bit = f"int(counter & {n_sums - 1}) + {_COUNT_BITS} * bit_count(counter & {n_sums})"
+    sums = (f"sum(double(shiftright(hit, {at}) & {full + 1})) AS sum{at}" for at in range(n_sums))
     # Unused counters are added after counting, since a union would make Spark buffer every word.
     counts = (
         lines.select(F.explode(_pieces("line")).alias("word"))
         .where("word != ''")
         .selectExpr(f"{_counter('xxhash64(word)', counters)} AS counter")
-        .selectExpr(f"counter div {width} AS row", f"shiftleft(1L, int(counter % {width})) AS hit")
+        .selectExpr(f"counter div {width} AS row", f"shiftleft(1L, {bit}) AS hit")
         .groupBy("row")
-        .agg(*(F.expr(f"sum(shiftright(hit, {at}) & 1) AS {names[at]}") for at in range(width)))
-        .union(ones)
+        .agg(F.count("*").alias("total"), *map(F.expr, sums))
+        .union(unused)
     )
-    classes = (F.expr(f"least(floor(1.5 * log2(sum({name}))), 63)") for name in names)
+    halves = (
+        f"if(sum(total) < {full}, bigint(sum({name})) {part} {full}, sum(total))"
+        for part in ("%", "div")
+        for name in names
+    )
+    classes = (F.expr(f"least(floor(1.5 * log2({count} + 1)), 63)") for count in halves)
     placed = F.array(*(F.shiftleft(number, _HASH_BITS) for number in classes))
     rows = counts.groupBy("row").agg(placed.alias("classes"))
     table = rows.agg(F.sort_array(F.collect_list(F.struct("row", "classes"))).alias("rows"))
@@ -211,10 +238,27 @@ def _with_parts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fenced", fenced).withColumn("parts", parts).drop("fenced")
 
 
+def _versions(profiles: DataFrame) -> DataFrame:
+    """A row per distinct line and `look`, with the `first` of its `n_lines` identical lines.
+
+    Most looks belong to one line only and pair it with nothing, so they are sieved out unsorted.
+    Identical lines share all their looks and lose none.
+    """
+    seen = profiles.select("*", F.posexplode("looks").alias("look_no", "look"))
+    shared = seen.groupBy("look").count().where("count > 1").select("look")
+    return (
+        sieved(seen, ["look"], shared)
+        .groupBy("look", "look_no", "digest", "size", "bits0")
+        .agg(F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("n_lines"))
+    )
+
+
 def _copies(profiles: DataFrame, versions: DataFrame) -> DataFrame:
     """Each line that is identical to an earlier one, matched with the first of them."""
+    repeated = versions.where("n_lines > 1 AND look_no = 0")
     return (
-        profiles.join(versions.where("n_lines > 1"), "digest")
+        sieved(profiles, ["digest"], repeated.select("digest"))
+        .join(repeated, "digest")
         .where(F.col("first") < F.struct(_PLACE))
         .select(*_PLACE, "first.*", F.lit(True))
         .toDF(*_PLACE, *_MATCH, "is_copy")
@@ -226,7 +270,7 @@ def _look_alikes(versions: DataFrame, percent: int) -> DataFrame:
 
     The models are the earliest line, and the commonest, from which the others were likely edited.
     """
-    seen = versions.select("first", "size", "bits0", "n_lines", F.explode("looks").alias("look"))
+    seen = versions.select("first", "size", "bits0", "n_lines", "look")
     earliest, commonest = (
         F.min(F.struct(precedence.alias("precedence"), "first", "size", "bits0"))
         for precedence in (F.lit(0).cast("long"), -F.col("n_lines"))
@@ -290,20 +334,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs that do match, and whether they have the same words, `is_copy`."""
     places = pairs.select(_PLACE).union(pairs.select(_MATCH))
     wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
-    picked = "transform(numbers, line_no -> named_struct('line_no', line_no, 'line', all[line_no]))"
     texts = sieved(texts, ["doc_id"], places.select("doc_id"))
-    lines = texts.join(wanted.hint("merge"), "doc_id").selectExpr(
-        "doc_id", rf"inline(transform(array(split(text, '\n')), all -> {picked})[0])"
+    # Exploding an array of one element makes Spark compute it once, and not once per use.
+    lines = (
+        texts.join(wanted.hint("merge"), "doc_id")
+        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        .withColumn("line_no", F.explode("numbers"))
+        .selectExpr(*_PLACE, "lines[line_no] AS line")
     )
     own, other = (
         F.array_remove(F.array_distinct(_pieces(line)), "") for line in ("line", "match_line")
     )
+    n_common = F.expr("bigint(array_size(array_intersect(sets[0], sets[1])))")
     return (
         pairs.join(lines.toDF(*_MATCH, "match_line").hint("merge"), _MATCH)
         .join(lines.hint("merge"), _PLACE)
         .withColumn("same", F.col("line") == F.col("match_line"))
         .withColumn("sets", F.explode(F.array(F.when(~F.col("same"), F.array(own, other)))))
-        .withColumn("common", F.expr("bigint(array_size(array_intersect(sets[0], sets[1])))"))
+        .withColumn("common", F.explode(F.array(n_common)))
         .withColumn("total", F.expr("bigint(array_size(sets[0])) + array_size(sets[1])"))
         .where(f"same OR 100 * common >= {percent} * (total - common)")
         .selectExpr(*_PLACE, *_MATCH, "same OR 2 * common = total AS is_copy")

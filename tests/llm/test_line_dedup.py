@@ -113,6 +113,47 @@ def test_every_word_is_counted_in_its_own_counter(spark, counters):
     assert [number >> line_dedup._HASH_BITS for number in classes[:counters]] == expected
 
 
+def test_a_row_of_counters_that_runs_full_takes_its_total(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COUNT_BITS", 8)
+    lines = spark.createDataFrame([("the " * 256 + "end",)], "line string")
+    (classes,) = spark.range(1).select(line_dedup._frequency_classes(lines, 16)).first()
+    assert [number >> line_dedup._HASH_BITS for number in classes] == [int(1.5 * log2(258))] * 16
+
+
+def test_lines_that_resemble_no_other_are_not_sorted_into_versions(spark, monkeypatch):
+    pair, firsts = line_dedup._look_alikes, set()
+
+    def recording(versions, percent):
+        firsts.update(map(tuple, versions.select("first.*").collect()))
+        return pair(versions, percent)
+
+    monkeypatch.setattr(line_dedup, "_look_alikes", recording)
+    docs = documents(spark, (f"a{n} b{n} c{n}\nall rights reserved" for n in range(200)))
+    assert later_matches(docs, counters=4096, passes=1).count() == 199
+    assert firsts == {(0, 1)}
+
+
+def test_verification_intersects_a_pair_once(spark, capsys):
+    columns = "doc_id bigint, line_no int, match_doc_id bigint, match_line_no int"
+    pairs = spark.createDataFrame([(1, 0, 0, 0)], columns)
+    line_dedup._verified(pairs, documents(spark, ["a b", "b a"]), 80).explain()
+    assert capsys.readouterr().out.count("array_intersect") == 1
+
+
+def test_profiles_are_cached_while_in_use_and_then_released(spark, monkeypatch):
+    match, given = line_dedup._copies, []
+
+    def recording(profiles, versions):
+        given.append((profiles, profiles.storageLevel.useDisk))
+        return match(profiles, versions)
+
+    monkeypatch.setattr(line_dedup, "_copies", recording)
+    found = later_matches(documents(spark, ["a b c d", "a b c d e"]), counters=64, passes=1)
+    ((profiles, was_cached),) = given
+    assert was_cached and not profiles.storageLevel.useDisk
+    assert found.collect() == [(1, 0, 0, 0)]
+
+
 def test_the_query_matches_comparing_all_pairs(spark, corpus, corpus_folder):
     matched = brute_force.matched_lines(corpus, 80)
 
