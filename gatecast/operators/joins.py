evaluation_conditions_refresh: stop rereading in a load

Symptom: Each load scanned the forecasts three times, the planned documents seven times and, from the second load on, the stored results four times for its control totals.
Evidence: Spark's event log at ten times sf0.1 shows 123.3M rows read: 61.2M of forecasts and 40.2M of results for the totals.
Fix: Reuse what the load has already read. One count of the new forecasts gives both the affected and the busy days, the planned documents in reach are picked once, and a bulk keyed table resolves versions from one scan of its keys without testing its newest rows. Totals still come from the whole stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5772 -> 3420 s, shuffle 7.38 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 15.11 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 425 -> 425 MB; at 6 GB of input CPU 18819 -> 14166 s, shuffle 49.71 -> 48.18 GB, spill 5.25 -> 5.26 GB, read 110.39 -> 91.67 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1852 -> 1852 MB; with hot keys, at 1 GB of input CPU 4312 -> 4551 s, shuffle 6.47 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 15.56 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 376 -> 376 MB.

@@ -64,7 +64,12 @@ def lookup(
 
 
 def salted_lookup(
-    facts: DataFrame, details: DataFrame, key: Sequence[str], place: str, spread_by: Sequence[str]
+    facts: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    place: str,
+    spread_by: Sequence[str],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to details in one shuffle, which an aggregate that follows can use as well.
 
@@ -75,10 +80,14 @@ def salted_lookup(
     keys are split here, by a `SALT` drawn from the columns `spread_by`; group by it as well.
     The list of those keys is broadcast, and so is of fixed length. A key that misses it holds
     at most a ten-thousandth of the facts.
+
+    Finding them takes a second pass over the facts, unless a stored `census` has one row per key
+    with its `count`. It only decides how rows are dealt out, so a stale one changes no result.
     """
+    if census is None:
+        census = facts.groupBy(*key).count()
     n_salts = F.least(F.ceil(F.col("count") / _FACTS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
-    census = facts.groupBy(*key).count().where(F.col("count") > _FACTS_PER_SALT)
-    busiest = census.orderBy(F.desc("count"), *key).limit(_SALTED_KEYS)
+    busiest = busy_keys(census).orderBy(F.desc("count"), *key).limit(_SALTED_KEYS)
     busy = F.broadcast(busiest.select(*key, n_salts))
     salts, tasks = F.coalesce("_salts", F.lit(1)), task_count(facts)
 
@@ -92,6 +101,11 @@ def salted_lookup(
     return pairs.where(_equals(place, "_place")).drop("_place")
 
 
+def busy_keys(census: DataFrame) -> DataFrame:
+    """The rows of a census whose keys are worth splitting. `salted_lookup` needs no others."""
+    return census.where(F.col("count") > _FACTS_PER_SALT)
+
+
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that are not among the known ones, where null equals null.
 

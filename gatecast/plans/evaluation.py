@@ -48,13 +48,19 @@ def metered_hours(tables: Tables, clocks: Clocks = Clocks()) -> DataFrame:
 
 
 def score(
-    forecasts: DataFrame, hours: DataFrame, *carried: str, counts: Observation | None = None
+    forecasts: DataFrame,
+    hours: DataFrame,
+    *carried: str,
+    counts: Observation | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct rows of `SCHEMA` for the given hours, with any `carried` columns of theirs.
 
     The first action on the result reports `rows_scored` and `rows_distinct` to `counts`.
+    With a stored `daily_census` of the forecasts, they are read once instead of twice.
     """
-    volumes = with_capped(with_adjusted(salted_deliveries(median_forecasts(forecasts), hours)))
+    deliveries = salted_deliveries(median_forecasts(forecasts), hours, census)
+    volumes = with_capped(with_adjusted(deliveries))
 
     # The errors follow from the other columns, so they need not take part in the comparison.
     compared = [*_HOUR_FIGURES, *(column for variant in VARIANTS for column in variant.columns)]

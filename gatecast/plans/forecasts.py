@@ -18,7 +18,7 @@ from gatecast.domain import (
 from gatecast.functions.instants import HOUR, shift, utc_hour
 from gatecast.functions.measures import capped
 from gatecast.functions.nulls import present
-from gatecast.operators.hoursets import with_origin
+from gatecast.operators.hoursets import day_origin, with_origin
 from gatecast.operators.joins import lookup, salted_lookup
 from gatecast.operators.ranking import summarize_with_median
 from gatecast.operators.sizing import spread
@@ -31,6 +31,7 @@ AVAILABILITIES = ("v_av", *(f"availability_{market}" for market in MARKET_FORECA
 _VOLUMES = tuple(f"forecast_{market}" for market in MARKET_FORECASTS)
 _TRADABLE_FIGURES = ("v_baf", *AVAILABILITIES, "capacity", "grid_limit", *_VOLUMES)
 TRADABLE_SCHEMA = figures_by_forecast(_TRADABLE_FIGURES)
+CENSUS_SCHEMA = "id_fg bigint, ts_h timestamp, count bigint"
 
 
 def median_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -38,14 +39,23 @@ def median_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(F.col("id_ft").isin(*MEDIAN_TYPES) & present("ts_h"))
 
 
-def salted_deliveries(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
+def daily_census(forecasts: DataFrame) -> DataFrame:
+    """The `count` of median forecasts per group and day. `ts_h` is the first hour of that day."""
+    return median_forecasts(forecasts).groupBy("id_fg", day_origin("ts_h").alias("ts_h")).count()
+
+
+def salted_deliveries(
+    forecasts: DataFrame, hours: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """The `salted_lookup` of forecasts in `hours`, partitioned by group, day's `origin` and salt.
 
-    Rows that adjusting makes equal share a salt.
+    Rows that adjusting makes equal share a salt. Any `census` is a stored `daily_census`.
     """
+    if census is not None:
+        census = census.withColumnRenamed("ts_h", "origin")
     deliveries = _by_day(forecasts.select(*FORECAST_KEY, *FORECAST_VALUES), FEED)
     day, spread_by = ["id_fg", "origin"], ["id_pr", "id_ft", "v_baf"]
-    rows = salted_lookup(deliveries, _by_day(hours, ["id_fg"]), day, "_hour", spread_by)
+    rows = salted_lookup(deliveries, _by_day(hours, ["id_fg"]), day, "_hour", spread_by, census)
     return rows.withColumn("ts_h", shift("origin", F.col("_hour"), HOUR)).drop("_hour")
 
 

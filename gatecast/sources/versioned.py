@@ -86,6 +86,14 @@ class VersionedTable:
         """Like `read`, without the rows with which each partition was begun or last replaced."""
         return self._read(partitions, slice(1, None))
 
+    def read_newest(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with only the rows of each partition's latest change."""
+        return self._read(partitions, slice(-1, None))
+
+    def read_older(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, without the rows of each partition's latest change."""
+        return self._read(partitions, slice(-1))
+
     def last_rows(self) -> DataFrame:
         """The rows that the latest change wrote."""
         return self._read(self.last_written(), slice(-1, None))

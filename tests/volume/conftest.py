@@ -1,10 +1,10 @@
-"""Small tables, and a record of what the jobs shuffle on the way to their files."""
+"""Small tables, and a record of what the jobs scan and shuffle on the way to their files."""
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.rows import arguments, hourly, master_data, message, message_body, metered
-from tests.volume.plans import Shuffle, shuffles_of
+from tests.rows import arguments, at, forecast, hourly, master_data, message, message_body, metered
+from tests.volume.plans import Shuffle, inputs_of, shuffles_of
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,29 @@ def tables(make_tables):
     )
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(make_tables):
+    """3,000 providers in hour 0 and an unnamed one in hour 1, among null keys and repeated rows."""
+    odd = [forecast(1, None, id_pr=None), forecast(0, 1, id_fg=None), forecast(0, 1, ts_h=None)]
+    return make_tables(
+        forecasts=[forecast(0, 10, id_pr=n) for n in range(3000)] + odd * 2,
+        metered_series=[metered([4, 5]), metered([2], last_m=at(100)), metered([1], id_fg=None)],
+        **master_data(1),
+    )
+
+
+@pytest.fixture
+def scans(monkeypatch) -> list[str]:
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        seen.extend(inputs_of(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
 @pytest.fixture
 def shuffles(monkeypatch) -> list[Shuffle]:
     seen, write = [], DataFrameWriter.parquet

@@ -1,4 +1,4 @@
-"""Read the shuffles off a plan."""
+"""Read the shuffles and scans off a plan."""
 
 import re
 from contextlib import redirect_stdout
@@ -18,10 +18,19 @@ class Shuffle(NamedTuple):
         return "REPARTITION_BY_NUM" in self.partitioning
 
 
-def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as plan:
-        rows.explain("formatted")
-    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan.getvalue())
+        rows.explain(mode)
+    return plan.getvalue()
+
+
+def inputs_of(rows: DataFrame) -> list[str]:
+    """The name of the input table behind each scan."""
+    return re.findall(r"Location: .*/(\w+)\.parquet\]", plan_of(rows))
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan_of(rows))
     return [Shuffle(set(re.findall(r"(\w+)#", columns)), how) for columns, how in found]
 
 
