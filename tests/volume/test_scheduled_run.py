@@ -1,5 +1,7 @@
 """A scheduled run moves neither its new rows nor those it keeps."""
 
+import logging
+
 import pytest
 
 from gatecast.functions.ranges import TimeRange
@@ -9,6 +11,7 @@ from gatecast.jobs.scheduled import RunParameters, run
 from gatecast.operators import sizing
 from gatecast.operators.hoursets import hourly_sums
 from gatecast.operators.joins import hour_join
+from gatecast.sources.versioned import DailyTable
 from tests.rows import at, listed
 from tests.volume.plans import assert_lean_scoring, carrying
 
@@ -20,6 +23,22 @@ def test_a_scheduled_run_shuffles_no_results(spark, tables, shuffles):
     assert_lean_scoring(shuffles, times=2)
 
 
+def test_publishing_and_the_run_share_one_count(spark, crowded_tables, scans, caplog, monkeypatch):
+    for name in ("count", "count_range"):
+        monkeypatch.setattr(DailyTable, name, lambda *_: pytest.fail("stored rows were counted"))
+    period = TimeRange(at(0), at(5))
+    parameters = RunParameters(period, period, metered_since=at(100))
+    with caplog.at_level(logging.INFO, "gatecast"):
+        rows = evaluation_scheduled_run(spark, crowded_tables.folder, parameters)
+    assert scans.count("forecasts") == 1 + 2
+    assert listed(rows.groupBy("ts_h", "error_da").count()) == [(0, 4, 3000), (0, 8, 3000)]
+    assert "3002 rows scored, 3001 without repeats" in caplog.messages
+    assert "3000 rows scored, 3000 without repeats" in caplog.messages
+
+    files = rows.selectExpr("error_da", "input_file_name()").distinct().groupBy("error_da").count()
+    assert all(n_files > 1 for _, n_files in listed(files))
+
+
 def test_the_hours_of_a_day_are_shuffled_together(spark, tables, tmp_path, shuffles):
     period = TimeRange(at(0), at(5))
     run(tables, result_table(spark, str(tmp_path)), RunParameters(period, period, at(0)))
